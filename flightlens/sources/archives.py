@@ -15,16 +15,22 @@ for large archives so that one Arrow batch holds only a few of them.
 from __future__ import annotations
 
 import io
+import sys
 import zipfile
 from collections.abc import Iterator
 
 import pyarrow as pa
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from flightlens.schema import RAW_FIELDS
 
+# Ship this module's functions to the executors by value, so the Python
+# workers can run them without the package being installed there.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 LINE_BATCH_ROWS = 65_536
 
 MEMBER_SCHEMA = T.StructType(
