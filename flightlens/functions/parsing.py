@@ -17,9 +17,13 @@ DECIMAL_PATTERN = r"^[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)([eE][+-]?[0-9]+)?$"
 DATE_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
 
 
+# The white-space characters trimmed around values: space, tab, LF, VT, FF, CR.
+WHITESPACE = " \t\n\u000b\f\r"
+
+
 def strip_whitespace(c: Column) -> Column:
-    """Remove leading and trailing white space (space, tab, CR, LF, FF, VT)."""
-    return F.regexp_replace(c, r"^\s+|\s+$", "")
+    """Remove leading and trailing white space (space, tab, LF, VT, FF, CR)."""
+    return F.btrim(c, F.lit(WHITESPACE))
 
 
 def nullif_empty(c: Column) -> Column:

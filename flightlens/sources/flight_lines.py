@@ -4,68 +4,80 @@ A message is ``(day_of_week,flight_date,carrier,flight_num,dest,origin,
 dep_time,dep_delay,arr_delay)``: nine comma-separated fields inside one pair of
 brackets, destination before origin, null as an empty field. The same parser
 serves the batch table and the stream, so both sides apply identical rules.
+
+Parsing runs as three projections (trim and split, typed fields, reason).
+Each step's result is referenced several times by the next, so Catalyst keeps
+them as separate columns instead of inlining the split into every field, and
+the generated code stays small.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from flightlens.functions.parsing import is_text_valid, nullif_empty, strip_whitespace, typed_value
+from flightlens.functions.parsing import nullif_empty, strip_whitespace, typed_value
 from flightlens.schema import FIELD_KINDS, FLIGHT_FIELDS
 
+_TEXT = "_text"
+_PARTS = "_parts"
+
+
+def _raw(name: str) -> str:
+    return f"_raw_{name}"
 
-def parse_line_columns(value: Column) -> dict[str, Column]:
-    """Expressions that parse one message.
 
-    Returns the typed fields, a ``reason`` that is null for accepted lines and
-    otherwise the first of ``'empty'``, ``'shape'`` or ``'bad_value'``.
+def parse_messages(lines: DataFrame, keep: list[str]) -> DataFrame:
+    """``keep`` columns, a ``reason`` and the nine typed fields of every message.
+
+    ``reason`` is null for an accepted line, otherwise the first that applies:
+    ``'empty'`` (null or only white space), ``'shape'`` (not one pair of
+    brackets around exactly nine fields) or ``'bad_value'`` (a non-empty
+    number or date that does not convert, which covers header lines).
     """
-    text = strip_whitespace(value)
+    step1 = lines.select(*keep, F.col("value").alias("_value"), strip_whitespace(F.col("value")).alias(_TEXT))
+    text = F.col(_TEXT)
     inner = F.substring(text, F.lit(2), F.length(text) - 2)
-    parts = F.split(inner, ",", -1)
+    step2 = step1.select(*keep, "_value", _TEXT, F.split(inner, ",", -1).alias(_PARTS))
+    parts = F.col(_PARTS)
     shaped = text.startswith("(") & text.endswith(")") & (F.length(text) >= 2) & (F.size(parts) == 9)
-    raw = {name: nullif_empty(F.get(parts, i)) for i, name in enumerate(FLIGHT_FIELDS)}
-    all_valid = F.lit(True)
-    for name in FLIGHT_FIELDS:
-        all_valid = all_valid & is_text_valid(raw[name], FIELD_KINDS[name])
-    reason = (
-        F.when(value.isNull() | (text == ""), F.lit("empty"))
-        .when(~shaped, F.lit("shape"))
-        .when(~all_valid, F.lit("bad_value"))
+    step3 = step2.select(
+        *keep,
+        F.when(F.col("_value").isNull() | (text == ""), F.lit("empty")).when(~shaped, F.lit("shape")).alias("_shape"),
+        *[nullif_empty(F.get(parts, i)).alias(_raw(name)) for i, name in enumerate(FLIGHT_FIELDS)],
     )
-    typed = {name: typed_value(raw[name], FIELD_KINDS[name]) for name in FLIGHT_FIELDS}
-    return {"reason": reason, **typed}
-
-
-def _parsed(lines: DataFrame) -> DataFrame:
-    cols = parse_line_columns(F.col("value"))
-    return lines.select(
-        "msg_id",
-        "value",
-        cols["reason"].alias("reason"),
-        *[cols[name].alias(name) for name in FLIGHT_FIELDS],
+    step4 = step3.select(
+        *keep,
+        "_shape",
+        *[_raw(n) for n in FLIGHT_FIELDS if FIELD_KINDS[n] != "text"],
+        *[typed_value(F.col(_raw(n)), FIELD_KINDS[n]).alias(n) for n in FLIGHT_FIELDS],
     )
+    all_valid = F.lit(True)
+    for name in FLIGHT_FIELDS:
+        if FIELD_KINDS[name] != "text":
+            all_valid = all_valid & (F.col(_raw(name)).isNull() | F.col(name).isNotNull())
+    reason = F.coalesce(F.col("_shape"), F.when(~all_valid, F.lit("bad_value")))
+    return step4.select(*keep, reason.alias("reason"), *FLIGHT_FIELDS)
 
 
 def parse_flight_lines(lines: DataFrame) -> DataFrame:
     """Typed flights from messages, one row per distinct accepted ``msg_id``.
 
-    Rows sharing a ``msg_id`` are copies of one message, so the first is kept;
+    Rows sharing a ``msg_id`` are copies of one message, so one is kept;
     different ids with equal text stay separate flights. Filtering happens
     before the de-duplication so that the shuffle on ``msg_id`` only carries the
     columns a consumer needs (Catalyst prunes the rest through the aggregate).
     """
-    parsed = _parsed(lines).where(F.col("reason").isNull())
+    parsed = parse_messages(lines, ["msg_id"]).where(F.col("reason").isNull())
     return parsed.select("msg_id", *FLIGHT_FIELDS).dropDuplicates(["msg_id"])
 
 
 def flight_line_rejects(lines: DataFrame) -> DataFrame:
-    """Messages the parser rejects, one row per distinct ``msg_id``, with the reason."""
-    parsed = _parsed(lines).where(F.col("reason").isNotNull())
+    """Messages the parser rejects, one row per distinct ``msg_id``, with the stored text and the reason."""
+    parsed = parse_messages(lines, ["msg_id", "value"]).where(F.col("reason").isNotNull())
     return parsed.select("msg_id", "value", "reason").dropDuplicates(["msg_id"])
 
 
 def line_outcomes(lines: DataFrame) -> DataFrame:
     """Every distinct message with its reason (null when accepted) and typed fields."""
-    return _parsed(lines).drop("value").dropDuplicates(["msg_id"])
+    return parse_messages(lines, ["msg_id"]).dropDuplicates(["msg_id"])
