@@ -30,7 +30,10 @@ def lookup_results_by_origin_job(spark: SparkSession, data_dir: str, origin: str
     rows = _current(spark, data_dir).where(
         (F.col("result_table") == "airport_carrier") & (F.col("origin") == origin)
     )
-    ranked = rows.withColumn("rank", F.row_number().over(Window.partitionBy("origin").orderBy("carrier")))
+    # A write without a carrier is listed after the named carriers.
+    ranked = rows.withColumn(
+        "rank", F.row_number().over(Window.partitionBy("origin").orderBy(F.asc_nulls_last("carrier")))
+    )
     return ranked.select("rank", "origin", "carrier", "mean_delay")
 
 
