@@ -2,12 +2,19 @@
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flightlens.operators import metrics, quality, rankings, sketch
 from flightlens.plans.common import flights, table, watched_airports, watched_routes, workspace
-from flightlens.sources.flight_lines import flight_line_rejects, line_outcomes, parse_flight_lines
+from flightlens.sources.flight_lines import (
+    accepted_messages,
+    flight_line_rejects,
+    line_outcomes,
+    message_outcomes,
+    rejected_messages,
+)
 from flightlens.sources.results import load_results, lookup_results
 from flightlens.sources.text_formats import key_value_report, read_report, write_flights, write_report
 from flightlens.schema import FLIGHT_FIELDS
@@ -24,10 +31,15 @@ def parse_flight_lines_job(spark: SparkSession, data_dir: str) -> DataFrame:
     Stores the flights partitioned by year and the rejected lines with their
     reason, then returns the stored flights.
     """
-    lines = table(spark, data_dir, "flight_lines")
     out = workspace(spark, "flights_from_lines")
-    write_flights(parse_flight_lines(lines), f"{out}/flights", mode="overwrite")
-    flight_line_rejects(lines).write.mode("overwrite").parquet(f"{out}/quarantine")
+    # Both outputs come from one parse; the persisted outcomes are recomputed
+    # from the messages if an executor holding them is lost.
+    outcomes = message_outcomes(table(spark, data_dir, "flight_lines")).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        write_flights(accepted_messages(outcomes), f"{out}/flights", mode="overwrite")
+        rejected_messages(outcomes).write.mode("overwrite").parquet(f"{out}/quarantine")
+    finally:
+        outcomes.unpersist()
     stored = spark.read.parquet(f"{out}/flights")
     return stored.select("msg_id", *FLIGHT_FIELDS)
 

@@ -2,13 +2,20 @@
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flightlens.plans.common import flights, table, workspace
 from flightlens.schema import FLIGHT_FIELDS
 from flightlens.sources import archives
-from flightlens.sources.ontime import clean_ontime_records, raw_record_rejects
+from flightlens.sources.ontime import (
+    accepted_records,
+    clean_ontime_records,
+    raw_record_rejects,
+    record_outcomes,
+    rejected_records,
+)
 from flightlens.sources.text_formats import (
     read_flight_csv,
     to_flight_messages,
@@ -23,10 +30,14 @@ ARCHIVE_KEYS = ("path", "member", "line_number")
 
 def clean_ontime_records_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clean the extracted records; store flights by year and quarantine the rejects."""
-    raw = table(spark, data_dir, "ontime_raw")
     out = workspace(spark, "flights_from_extracts")
-    write_flights(clean_ontime_records(raw, RAW_KEYS), f"{out}/flights", mode="overwrite")
-    raw_record_rejects(raw, RAW_KEYS).write.mode("overwrite").parquet(f"{out}/quarantine")
+    # Both outputs come from one pass; lost cached blocks are recomputed from the extracts.
+    outcomes = record_outcomes(table(spark, data_dir, "ontime_raw"), RAW_KEYS).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        write_flights(accepted_records(outcomes, RAW_KEYS), f"{out}/flights", mode="overwrite")
+        rejected_records(outcomes, RAW_KEYS).write.mode("overwrite").parquet(f"{out}/quarantine")
+    finally:
+        outcomes.unpersist()
     return spark.read.parquet(f"{out}/flights").select(*RAW_KEYS, *FLIGHT_FIELDS)
 
 
@@ -55,9 +66,12 @@ def clean_ontime_archives_job(spark: SparkSession, data_dir: str) -> DataFrame:
     staged = f"{out}/members"
     records.write.mode("overwrite").parquet(staged)
     records = spark.read.parquet(staged)
-    raw_record_rejects(records, ARCHIVE_KEYS).write.mode("overwrite").parquet(f"{out}/quarantine")
-    cleaned = clean_ontime_records(records, ARCHIVE_KEYS)
-    write_flights(cleaned, f"{out}/flights", mode="overwrite")
+    outcomes = record_outcomes(records, ARCHIVE_KEYS).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        rejected_records(outcomes, ARCHIVE_KEYS).write.mode("overwrite").parquet(f"{out}/quarantine")
+        write_flights(accepted_records(outcomes, ARCHIVE_KEYS), f"{out}/flights", mode="overwrite")
+    finally:
+        outcomes.unpersist()
     stored = spark.read.parquet(f"{out}/flights").select(*ARCHIVE_KEYS, *FLIGHT_FIELDS)
     write_flight_lines(stored, f"{out}/lines", mode="overwrite")
     return stored

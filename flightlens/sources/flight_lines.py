@@ -60,24 +60,48 @@ def parse_messages(lines: DataFrame, keep: list[str]) -> DataFrame:
     return step4.select(*keep, reason.alias("reason"), *FLIGHT_FIELDS)
 
 
+def message_outcomes(lines: DataFrame) -> DataFrame:
+    """Every distinct message: ``msg_id``, ``reason``, ``value`` and the nine typed fields.
+
+    ``reason`` is null for an accepted message. ``value`` keeps the stored text
+    of a rejected message and is null for accepted ones, so the shuffle of the
+    de-duplication carries the text only for the few lines that need it.
+
+    The de-duplication sits between the parser and any filter on ``reason``.
+    A filter placed directly on the parser's output would be pushed down
+    through its projections and inline the split of the line into every
+    field test; above the aggregate it tests one computed column.
+    """
+    parsed = parse_messages(lines, ["msg_id", "value"])
+    rejected_text = F.when(F.col("reason").isNotNull(), F.col("value"))
+    return parsed.select("msg_id", "reason", rejected_text.alias("value"), *FLIGHT_FIELDS).dropDuplicates(["msg_id"])
+
+
+def accepted_messages(outcomes: DataFrame) -> DataFrame:
+    """The typed flights of the accepted outcomes."""
+    return outcomes.where(F.col("reason").isNull()).select("msg_id", *FLIGHT_FIELDS)
+
+
+def rejected_messages(outcomes: DataFrame) -> DataFrame:
+    """The rejected outcomes with their stored text and reason."""
+    return outcomes.where(F.col("reason").isNotNull()).select("msg_id", "value", "reason")
+
+
 def parse_flight_lines(lines: DataFrame) -> DataFrame:
     """Typed flights from messages, one row per distinct accepted ``msg_id``.
 
     Rows sharing a ``msg_id`` are copies of one message, so one is kept;
-    different ids with equal text stay separate flights. Filtering happens
-    before the de-duplication so that the shuffle on ``msg_id`` only carries the
-    columns a consumer needs (Catalyst prunes the rest through the aggregate).
+    different ids with equal text stay separate flights. Catalyst prunes the
+    shuffle on ``msg_id`` to the fields a consumer reads.
     """
-    parsed = parse_messages(lines, ["msg_id"]).where(F.col("reason").isNull())
-    return parsed.select("msg_id", *FLIGHT_FIELDS).dropDuplicates(["msg_id"])
+    return accepted_messages(message_outcomes(lines))
 
 
 def flight_line_rejects(lines: DataFrame) -> DataFrame:
     """Messages the parser rejects, one row per distinct ``msg_id``, with the stored text and the reason."""
-    parsed = parse_messages(lines, ["msg_id", "value"]).where(F.col("reason").isNotNull())
-    return parsed.select("msg_id", "value", "reason").dropDuplicates(["msg_id"])
+    return rejected_messages(message_outcomes(lines))
 
 
 def line_outcomes(lines: DataFrame) -> DataFrame:
     """Every distinct message with its reason (null when accepted) and typed fields."""
-    return parse_messages(lines, ["msg_id"]).dropDuplicates(["msg_id"])
+    return message_outcomes(lines).drop("value")

@@ -9,53 +9,77 @@ pruning right at the scan.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from flightlens.functions.parsing import is_text_valid, nullif_empty, strip_whitespace, typed_value
+from flightlens.functions.parsing import nullif_empty, strip_whitespace, typed_value
 from flightlens.schema import CHECK_ORDER, FIELD_KINDS, FLIGHT_FIELDS
 
 HEADER_DATE = "FlightDate"
 
 
-def record_columns(fields: dict[str, Column]) -> dict[str, Column]:
-    """Typed fields plus ``reason`` and ``field`` for a record given as raw text fields."""
-    text = {name: nullif_empty(strip_whitespace(fields[name])) for name in FLIGHT_FIELDS}
-    header = F.coalesce(text["flight_date"] == F.lit(HEADER_DATE), F.lit(False))
-    first_bad = F.coalesce(
-        *[F.when(~is_text_valid(text[name], FIELD_KINDS[name]), F.lit(name)) for name in CHECK_ORDER]
-    )
-    reason = F.when(header, F.lit("header")).when(first_bad.isNotNull(), F.lit("bad_value"))
-    field = F.when(~header, first_bad)
-    typed = {name: typed_value(text[name], FIELD_KINDS[name]) for name in FLIGHT_FIELDS}
-    return {"reason": reason, "field": field, **typed}
+def _text(name: str) -> str:
+    return f"_text_{name}"
 
 
 def _checked(raw: DataFrame, keys: list[str]) -> DataFrame:
-    cols = record_columns({name: F.col(name) for name in FLIGHT_FIELDS})
-    return raw.select(
+    """``keys``, ``reason``, ``field`` and the nine typed fields of every record.
+
+    Three projections: trimmed text, typed values, then the verdict. Each
+    step's columns are referenced several times by the next, so Catalyst keeps
+    the steps apart and trims and converts every field once.
+    """
+    texts = raw.select(
+        *keys, *[nullif_empty(strip_whitespace(F.col(name))).alias(_text(name)) for name in FLIGHT_FIELDS]
+    )
+    typed_kinds = [name for name in FLIGHT_FIELDS if FIELD_KINDS[name] != "text"]
+    typed = texts.select(
         *keys,
-        cols["reason"].alias("reason"),
-        cols["field"].alias("field"),
-        *[cols[name].alias(name) for name in FLIGHT_FIELDS],
+        *[F.col(_text(name)) for name in typed_kinds],
+        *[typed_value(F.col(_text(name)), FIELD_KINDS[name]).alias(name) for name in FLIGHT_FIELDS],
+    )
+    header = F.coalesce(F.col(_text("flight_date")) == F.lit(HEADER_DATE), F.lit(False))
+    first_bad = F.coalesce(
+        *[
+            F.when(F.col(_text(name)).isNotNull() & F.col(name).isNull(), F.lit(name))
+            for name in CHECK_ORDER
+        ]
+    )
+    reason = F.when(header, F.lit("header")).when(first_bad.isNotNull(), F.lit("bad_value"))
+    return typed.select(
+        *keys,
+        reason.alias("reason"),
+        F.when(~header, first_bad).alias("field"),
+        *FLIGHT_FIELDS,
     )
 
 
-def clean_ontime_records(raw: DataFrame, keys: tuple[str, ...] = ("source_file", "line_number")) -> DataFrame:
-    """Accepted records, one per distinct key, reduced to the nine typed flight fields.
+def record_outcomes(raw: DataFrame, keys: tuple[str, ...] = ("source_file", "line_number")) -> DataFrame:
+    """Every distinct record: ``keys``, ``reason`` (null when accepted), ``field`` and the typed fields.
 
     Rows equal in ``keys`` are copies of one extract line, so one is kept.
+    De-duplicating before any filter on ``reason`` keeps that filter above the
+    aggregate, so it tests one computed column instead of having the field
+    checks inlined into the filter again.
     """
-    accepted = _checked(raw, list(keys)).where(F.col("reason").isNull())
-    return accepted.select(*keys, *FLIGHT_FIELDS).dropDuplicates(list(keys))
+    return _checked(raw, list(keys)).dropDuplicates(list(keys))
 
 
-def raw_record_rejects(raw: DataFrame, keys: tuple[str, ...] = ("source_file", "line_number")) -> DataFrame:
-    """Rejected records, one per distinct key, with ``reason`` and the first failing ``field``."""
-    rejected = _checked(raw, list(keys)).where(F.col("reason").isNotNull())
-    return rejected.select(*keys, "reason", "field").dropDuplicates(list(keys))
+def accepted_records(outcomes: DataFrame, keys: tuple[str, ...] = ("source_file", "line_number")) -> DataFrame:
+    """The nine typed flight fields of the accepted outcomes."""
+    return outcomes.where(F.col("reason").isNull()).select(*keys, *FLIGHT_FIELDS)
 
 
-def record_outcomes(raw: DataFrame, keys: tuple[str, ...] = ("source_file", "line_number")) -> DataFrame:
-    """Every distinct record with its ``reason`` (null when accepted) and typed fields."""
-    return _checked(raw, list(keys)).dropDuplicates(list(keys))
+def rejected_records(outcomes: DataFrame, keys: tuple[str, ...] = ("source_file", "line_number")) -> DataFrame:
+    """The rejected outcomes with ``reason`` and the first failing ``field``."""
+    return outcomes.where(F.col("reason").isNotNull()).select(*keys, "reason", "field")
+
+
+def clean_ontime_records(raw: DataFrame, keys: tuple[str, ...] = ("source_file", "line_number")) -> DataFrame:
+    """Accepted records, one per distinct key, reduced to the nine typed flight fields."""
+    return accepted_records(record_outcomes(raw, keys), keys)
+
+
+def raw_record_rejects(raw: DataFrame, keys: tuple[str, ...] = ("source_file", "line_number")) -> DataFrame:
+    """Rejected records, one per distinct key, with ``reason`` and the first failing ``field``."""
+    return rejected_records(record_outcomes(raw, keys), keys)
