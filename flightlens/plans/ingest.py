@@ -11,6 +11,7 @@ from flightlens.schema import FLIGHT_FIELDS
 from flightlens.sources import archives
 from flightlens.sources.ontime import (
     accepted_records,
+    checked_records,
     clean_ontime_records,
     raw_record_rejects,
     record_outcomes,
@@ -59,14 +60,17 @@ def clean_ontime_archives_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     packed = table(spark, data_dir, "archive_files")
     out = workspace(spark, "flights_from_archives")
-    inventory = archives.archive_member_inventory(packed)
+    inventory = archives.archive_member_inventory(packed, count_lines=False)
     inventory.where(~F.col("readable")).write.mode("overwrite").parquet(f"{out}/unreadable")
     records = archives.read_archive_members(packed)
     # The unpacked lines feed three outputs; store them once instead of unzipping three times.
     staged = f"{out}/members"
     records.write.mode("overwrite").parquet(staged)
     records = spark.read.parquet(staged)
-    outcomes = record_outcomes(records, ARCHIVE_KEYS).persist(StorageLevel.MEMORY_AND_DISK)
+    # Archive lines are unique by (path, member, line_number), so they need no
+    # de-duplication; the persisted checks also keep the two filters from being
+    # pushed into the field checks.
+    outcomes = checked_records(records, list(ARCHIVE_KEYS)).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         rejected_records(outcomes, ARCHIVE_KEYS).write.mode("overwrite").parquet(f"{out}/quarantine")
         write_flights(accepted_records(outcomes, ARCHIVE_KEYS), f"{out}/flights", mode="overwrite")

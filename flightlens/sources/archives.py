@@ -14,6 +14,7 @@ for large archives so that one Arrow batch holds only a few of them.
 
 from __future__ import annotations
 
+import functools
 import io
 import sys
 import zipfile
@@ -82,15 +83,31 @@ def _open(content: bytes) -> zipfile.ZipFile | None:
         return None
 
 
-def _text_lines(data: bytes) -> list[str]:
-    text = data.decode("utf-8", errors="replace")
-    lines = text.split("\n")
-    if lines and lines[-1] == "":
-        lines.pop()
-    return [line[:-1] if line.endswith("\r") else line for line in lines]
+def _member_lines(archive: zipfile.ZipFile, info: zipfile.ZipInfo) -> Iterator[str]:
+    """The lines of one member, decompressed as they are read, without line ends.
+
+    Lines end at LF; a CR before it is dropped. UTF-8 never puts a LF byte
+    inside a character, so decoding line by line equals decoding the whole
+    member, and undecodable bytes become U+FFFD either way.
+    """
+    with archive.open(info) as member:
+        for raw in member:
+            line = raw.decode("utf-8", errors="replace")
+            if line.endswith("\n"):
+                line = line[:-1]
+            if line.endswith("\r"):
+                line = line[:-1]
+            yield line
+
+
+def _data_line_count(archive: zipfile.ZipFile, info: zipfile.ZipInfo) -> int:
+    """Non-blank lines after the first line of a member."""
+    lines = _member_lines(archive, info)
+    next(lines, None)
+    return sum(1 for line in lines if line.strip())
 
 
-def _member_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _member_rows(batches: Iterator[pa.RecordBatch], count_lines: bool) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         rows: dict[str, list] = {name: [] for name in _MEMBER_ARROW.names}
 
@@ -111,20 +128,21 @@ def _member_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                     if info.is_dir():
                         continue
                     csv = _is_csv(info.filename)
-                    count = None
-                    if csv:
-                        lines = _text_lines(archive.read(info))
-                        count = sum(1 for line in lines[1:] if line.strip())
+                    count = _data_line_count(archive, info) if csv and count_lines else None
                     add(path, info.filename, True, csv, count, sizes[i])
         yield pa.RecordBatch.from_pydict(rows, schema=_MEMBER_ARROW)
 
 
-def archive_member_inventory(archives: DataFrame) -> DataFrame:
+def archive_member_inventory(archives: DataFrame, count_lines: bool = True) -> DataFrame:
     """One row per member of every archive that opens, one row with a null member per archive that does not.
 
-    ``data_lines`` counts the non-blank lines after the header of a CSV member.
+    ``data_lines`` counts the non-blank lines after the header of a CSV member;
+    with ``count_lines=False`` it stays null and only the archive directories
+    are read, which is enough to tell which archives open.
     """
-    return archives.select("path", "length", "content").mapInArrow(_member_rows, MEMBER_SCHEMA)
+    return archives.select("path", "length", "content").mapInArrow(
+        functools.partial(_member_rows, count_lines=count_lines), MEMBER_SCHEMA
+    )
 
 
 def _line_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -147,7 +165,7 @@ def _line_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 for info in archive.infolist():
                     if info.is_dir() or not _is_csv(info.filename):
                         continue
-                    for number, line in enumerate(_text_lines(archive.read(info)), start=1):
+                    for number, line in enumerate(_member_lines(archive, info), start=1):
                         if not line.strip():
                             continue
                         out["path"].append(path)

@@ -22,7 +22,7 @@ def _text(name: str) -> str:
     return f"_text_{name}"
 
 
-def _checked(raw: DataFrame, keys: list[str]) -> DataFrame:
+def checked_records(raw: DataFrame, keys: list[str]) -> DataFrame:
     """``keys``, ``reason``, ``field`` and the nine typed fields of every record.
 
     Three projections: trimmed text, typed values, then the verdict. Each
@@ -62,7 +62,7 @@ def record_outcomes(raw: DataFrame, keys: tuple[str, ...] = ("source_file", "lin
     aggregate, so it tests one computed column instead of having the field
     checks inlined into the filter again.
     """
-    return _checked(raw, list(keys)).dropDuplicates(list(keys))
+    return checked_records(raw, list(keys)).dropDuplicates(list(keys))
 
 
 def accepted_records(outcomes: DataFrame, keys: tuple[str, ...] = ("source_file", "line_number")) -> DataFrame:
