@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import tempfile
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -20,12 +22,19 @@ def flights(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def shared_folder(spark: SparkSession) -> str:
-    """The cluster's shared folder for checkpoints and written tables."""
-    base = spark.conf.get("spark.checkpoint.dir", None)
+    """The cluster's shared folder for checkpoints and written tables (``spark.checkpoint.dir``).
+
+    When the setting is missing and Spark runs in local mode, every task runs
+    on this machine, so a fresh folder here serves as the shared one; it is
+    made once and set as the checkpoint folder of the session. On a cluster
+    the setting is required.
+    """
+    base = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not base:
+        if not spark.sparkContext.master.startswith("local"):
+            raise RuntimeError("set spark.checkpoint.dir to a folder on shared storage")
+        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="flightlens-"))
         base = spark.sparkContext.getCheckpointDir()
-    if not base:
-        raise RuntimeError("set spark.checkpoint.dir to a folder on shared storage")
     return base.rstrip("/")
 
 

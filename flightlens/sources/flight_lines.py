@@ -13,7 +13,7 @@ the generated code stays small.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flightlens.functions.parsing import nullif_empty, strip_whitespace, typed_value
@@ -105,3 +105,21 @@ def flight_line_rejects(lines: DataFrame) -> DataFrame:
 def line_outcomes(lines: DataFrame) -> DataFrame:
     """Every distinct message with its reason (null when accepted) and typed fields."""
     return message_outcomes(lines).drop("value")
+
+
+def read_flight_line_files(spark: SparkSession, paths: str | list[str]) -> DataFrame:
+    """Text files of bracketed flight lines, one line per flight: ``source_file`` and ``value``."""
+    lines = spark.read.text(paths)
+    return lines.select(F.col("_metadata.file_path").alias("source_file"), F.col("value"))
+
+
+def flights_from_line_files(spark: SparkSession, paths: str | list[str]) -> DataFrame:
+    """The typed flights of line files: every accepted line is one flight, repeats included.
+
+    Lines in files carry no message id, so nothing is de-duplicated. Without
+    an aggregate to stop it, the filter on ``reason`` is inlined into the field
+    checks and they run twice; for repeated reads store the result with
+    ``write_flights`` and read the Parquet table instead.
+    """
+    parsed = parse_messages(read_flight_line_files(spark, paths), ["source_file"])
+    return parsed.where(F.col("reason").isNull()).select("source_file", *FLIGHT_FIELDS)

@@ -9,14 +9,40 @@ pruning right at the scan.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from flightlens.functions.parsing import nullif_empty, strip_whitespace, typed_value
-from flightlens.schema import CHECK_ORDER, FIELD_KINDS, FLIGHT_FIELDS
+from flightlens.schema import CHECK_ORDER, FIELD_KINDS, FLIGHT_FIELDS, RAW_FIELDS, RAW_SCHEMA
 
 HEADER_DATE = "FlightDate"
 
+# Every extract line ends with a comma; one more text column takes the empty last field.
+_CSV_SCHEMA = T.StructType([*RAW_SCHEMA.fields, T.StructField("_trailing", T.StringType(), True)])
+
+
+def read_ontime_csv(spark: SparkSession, paths: str | list[str]) -> DataFrame:
+    """Extracted on-time CSV files as raw text records: ``source_file`` and the 73 fields.
+
+    Quote-aware: text fields are in double quotes, a doubled quote is a quote,
+    and commas inside quotes (``"Chicago, IL"``) stay in the field. Header
+    lines come back as rows and are dropped by content when cleaning. Several
+    paths or a glob read as one table that keeps repeated lines, one split per
+    file block, so extracts are read in parallel. The CSV source gives no line
+    numbers; key such records by something else, or read the archives, which
+    number their lines.
+    """
+    raw = (
+        spark.read.schema(_CSV_SCHEMA)
+        .option("header", "false")
+        .option("quote", '"')
+        .option("escape", '"')
+        .option("mode", "PERMISSIVE")
+        .csv(paths)
+    )
+    return raw.select(F.col("_metadata.file_path").alias("source_file"), *RAW_FIELDS)
+
 
 def _text(name: str) -> str:
     return f"_text_{name}"
