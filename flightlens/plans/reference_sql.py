@@ -14,7 +14,13 @@ from importlib import resources
 
 _SHARED = "shared_views"
 # Queries that read only their own table and do not use the shared views.
-_STANDALONE = {"clean_ontime_records", "raw_record_rejects", "compact_result_writes", "lookup_results_by_origin"}
+_STANDALONE = {
+    "clean_ontime_records",
+    "raw_record_rejects",
+    "publish_flight_messages",
+    "compact_result_writes",
+    "lookup_results_by_origin",
+}
 
 
 def _text(name: str) -> str:

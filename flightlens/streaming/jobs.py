@@ -224,15 +224,15 @@ LEG_WINNER = ["published_at", "msg_id"]
 def request_airports(requests: DataFrame) -> DataFrame:
     """Airport codes of the requests with their roles: first-leg origin, hub or final destination.
 
-    Only three-letter codes can match a flight, so the table has at most
-    26^3 rows whatever the number of requests; that bound makes it safe to
-    broadcast to the stream.
+    One row per distinct code, so the table grows with the number of airports
+    named in requests, not with the number of requests. Spark broadcasts it
+    to the stream when its size estimate is under the broadcast threshold,
+    and shuffles it otherwise.
     """
     roles = (
         requests.select(F.col("origin").alias("code"), F.lit("x").alias("role"))
         .unionByName(requests.select(F.col("hub").alias("code"), F.lit("y").alias("role")))
         .unionByName(requests.select(F.col("dest").alias("code"), F.lit("z").alias("role")))
-        .where(F.col("code").rlike("^[A-Z]{3}$"))
     )
     return roles.groupBy("code").agg(
         F.max(F.col("role") == "x").alias("is_x"),
@@ -249,7 +249,7 @@ def stream_candidate_legs(lines: DataFrame, requests: DataFrame, root: str, year
     (the airport lists act as sets). Each micro-batch keeps, per leg key, its
     latest message and writes it into the date partitions it touches.
     """
-    roles = F.broadcast(request_airports(requests))
+    roles = request_airports(requests)
     at_origin = roles.select(
         F.col("code").alias("origin"), F.col("is_x").alias("o_x"), F.col("is_y").alias("o_y")
     )

@@ -8,12 +8,12 @@ from __future__ import annotations
 
 import pytest
 
-from flightlens.plans import batch, ingest, results, trips
+from flightlens.plans import batch, ingest, results, streams, trips
 from flightlens.plans.reference_sql import names, reference_sql
 from tests.compare import assert_same, duck
 
 JOBS = {}
-for module in (batch, ingest, results, trips):
+for module in (batch, ingest, results, streams, trips):
     for attr in dir(module):
         if attr.endswith("_job"):
             JOBS[attr[: -len("_job")]] = getattr(module, attr)
