@@ -62,3 +62,18 @@ def read_kafka_stream(spark: SparkSession, servers: str, topic: str) -> DataFram
         F.col("timestamp").alias("published_at"),
         F.col("value").cast("string").alias("value"),
     )
+
+
+def publish_to_kafka(messages: DataFrame, servers: str, topic: str) -> None:
+    """Send stored messages (``msg_id``, ``value``) to a Kafka topic; needs the Kafka connector.
+
+    The message id becomes the record key, so ``read_kafka_stream`` gives back
+    the same ``msg_id`` and text, and a consumer can drop repeats by key.
+    """
+    (
+        messages.select(F.col("msg_id").cast("string").alias("key"), F.col("value"))
+        .write.format("kafka")
+        .option("kafka.bootstrap.servers", servers)
+        .option("topic", topic)
+        .save()
+    )
