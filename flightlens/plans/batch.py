@@ -150,7 +150,7 @@ def rank_weekdays(fl: DataFrame) -> DataFrame:
 def _report(spark: SparkSession, df: DataFrame, name: str, schema: str) -> DataFrame:
     """Write ``df`` as a tab-separated report folder and return the report as read back."""
     path = workspace(spark, "reports", name)
-    write_report(df.coalesce(1), path, mode="overwrite")
+    write_report(df, path, mode="overwrite")
     return read_report(spark, path, schema)
 
 
@@ -188,7 +188,7 @@ def _load_and_report(spark: SparkSession, ranked: DataFrame, name: str, keys: li
     root = workspace(spark, "results", name)
     load_results(ranked, root, keys)
     current = lookup_results(spark, root, keys)
-    write_report(current.coalesce(1), workspace(spark, "reports", name), mode="overwrite")
+    write_report(current, workspace(spark, "reports", name), mode="overwrite")
     return current
 
 

@@ -75,7 +75,7 @@ def best_trips_batch_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The best itinerary per trip request (12:00 fits neither leg), written as a report."""
     answers = trips.best_trips(legs(spark, data_dir), _requests(spark, data_dir), noon="strict")
     path = workspace(spark, "reports", "best_trips")
-    write_report(answers.coalesce(1), path, mode="overwrite")
+    write_report(answers, path, mode="overwrite")
     return spark.read.schema(answers.schema).option("sep", "\t").option("header", "true").csv(path)
 
 
