@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from flightlens.schema import QUESTIONS
+from flightlens.schema import FLIGHT_FIELDS, QUESTIONS
 
 
 def missing_field(required: list[str]) -> Column:
@@ -50,3 +50,22 @@ def discarded_flights(flights: DataFrame, key: str = "msg_id") -> DataFrame:
     return exploded.where(F.col("t.missing").isNotNull()).select(
         F.col("t.question").alias("question"), F.col(key), F.col("t.missing").alias("missing")
     )
+
+
+def redelivered_flights(flights: DataFrame, key: str = "msg_id", published: str = "published_at") -> DataFrame:
+    """Flights whose nine fields arrived under more than one message id.
+
+    One row per distinct flight (equal in all nine fields, nulls equal) that
+    has at least two ``key`` values: how many messages carried it, the first
+    and last id and publish time. The grouping is a partial plus final
+    aggregate of counters and extremes, so a flight sent very often stays a
+    few values per task and no list of ids is built.
+    """
+    grouped = flights.groupBy(*FLIGHT_FIELDS).agg(
+        F.count(F.col(key)).alias("messages"),
+        F.min(key).alias(f"first_{key}"),
+        F.max(key).alias(f"last_{key}"),
+        F.min(published).alias(f"first_{published}"),
+        F.max(published).alias(f"last_{published}"),
+    )
+    return grouped.where(F.col("messages") > 1)

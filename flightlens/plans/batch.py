@@ -59,6 +59,13 @@ def discarded_flights_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.discarded_flights(flights(spark, data_dir))
 
 
+def redelivered_flights_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Accepted flights that arrived under more than one message id, with how often and when."""
+    outcomes = message_outcomes(table(spark, data_dir, "flight_lines"), keep=("published_at",))
+    accepted = outcomes.where(F.col("reason").isNull())
+    return quality.redelivered_flights(accepted.select("msg_id", "published_at", *FLIGHT_FIELDS))
+
+
 def flights_in_year_job(spark: SparkSession, data_dir: str, year: int = 2008) -> DataFrame:
     """The flights of one year."""
     return metrics.flights_in_year(flights(spark, data_dir), year)

@@ -60,8 +60,8 @@ def parse_messages(lines: DataFrame, keep: list[str]) -> DataFrame:
     return step4.select(*keep, reason.alias("reason"), *FLIGHT_FIELDS)
 
 
-def message_outcomes(lines: DataFrame) -> DataFrame:
-    """Every distinct message: ``msg_id``, ``reason``, ``value`` and the nine typed fields.
+def message_outcomes(lines: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Every distinct message: ``msg_id``, ``keep``, ``reason``, ``value`` and the nine typed fields.
 
     ``reason`` is null for an accepted message. ``value`` keeps the stored text
     of a rejected message and is null for accepted ones, so the shuffle of the
@@ -72,9 +72,10 @@ def message_outcomes(lines: DataFrame) -> DataFrame:
     through its projections and inline the split of the line into every
     field test; above the aggregate it tests one computed column.
     """
-    parsed = parse_messages(lines, ["msg_id", "value"])
+    parsed = parse_messages(lines, ["msg_id", *keep, "value"])
     rejected_text = F.when(F.col("reason").isNotNull(), F.col("value"))
-    return parsed.select("msg_id", "reason", rejected_text.alias("value"), *FLIGHT_FIELDS).dropDuplicates(["msg_id"])
+    unique = parsed.select("msg_id", *keep, "reason", rejected_text.alias("value"), *FLIGHT_FIELDS)
+    return unique.dropDuplicates(["msg_id"])
 
 
 def accepted_messages(outcomes: DataFrame) -> DataFrame:
