@@ -48,6 +48,12 @@ def _text(name: str) -> str:
     return f"_text_{name}"
 
 
+def drop_headers(raw: DataFrame) -> DataFrame:
+    """Raw records without the header lines of the extracts (``flight_date`` reads ``'FlightDate'``)."""
+    header = F.coalesce(strip_whitespace(F.col("flight_date")) == F.lit(HEADER_DATE), F.lit(False))
+    return raw.where(~header)
+
+
 def checked_records(raw: DataFrame, keys: list[str]) -> DataFrame:
     """``keys``, ``reason``, ``field`` and the nine typed fields of every record.
 

@@ -127,3 +127,14 @@ def write_result_tables(results: DataFrame, root: str, mode: str = "errorifexist
         .partitionBy("result_table")
         .parquet(root)
     )
+
+
+def preview_results(df: DataFrame, rows: int = 10, title: str | None = None) -> None:
+    """Print the first ``rows`` rows of a result on the driver's console, untruncated.
+
+    Only ``rows`` rows are fetched (a limit pushed into the plan), so this is
+    safe on a table of any size.
+    """
+    if title:
+        print(title)
+    df.show(rows, truncate=False)

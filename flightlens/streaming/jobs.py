@@ -22,7 +22,6 @@ pins the number of state partitions.
 
 from __future__ import annotations
 
-import logging
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -32,9 +31,8 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from flightlens.operators import metrics, quality, rankings, trips
 from flightlens.schema import FLIGHT_FIELDS, LEG_FIELDS
 from flightlens.sources.flight_lines import parse_messages
-from flightlens.sources.results import append_version, latest_rows, winning_writes
+from flightlens.sources.results import append_version, latest_rows, preview_results, winning_writes
 
-log = logging.getLogger(__name__)
 
 
 # Parsing ----------------------------------------------------------------------
@@ -84,16 +82,11 @@ def run_stream(
     return query
 
 
-def _show(df: DataFrame, title: str, rows: int) -> None:
-    log.info("%s", title)
-    df.show(rows, truncate=False)
-
-
 def _snapshot_sink(root: str, show: Callable[[DataFrame], DataFrame] | None, rows: int, title: str):
     def sink(batch: DataFrame, batch_id: int) -> None:
         append_version(batch, root, batch_id)
         if show is not None:
-            _show(show(batch), f"{title} after batch {batch_id}", rows)
+            preview_results(show(batch), rows, f"{title} after batch {batch_id}")
 
     return sink
 
@@ -102,7 +95,7 @@ def _changes_sink(root: str, show: Callable[[DataFrame], DataFrame] | None, rows
     def sink(batch: DataFrame, batch_id: int) -> None:
         append_version(batch, root, batch_id)
         if show is not None:
-            _show(show(batch), f"{title} changed in batch {batch_id}", rows)
+            preview_results(show(batch), rows, f"{title} changed in batch {batch_id}")
 
     return sink
 

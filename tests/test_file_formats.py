@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from flightlens.schema import FLIGHT_FIELDS, RAW_FIELDS
 from flightlens.sources.flight_lines import flights_from_line_files, parse_flight_lines
-from flightlens.sources.ontime import accepted_records, checked_records, read_ontime_csv
+from flightlens.sources.ontime import accepted_records, checked_records, drop_headers, read_ontime_csv
 from flightlens.sources.text_formats import write_flight_lines
 
 
@@ -76,6 +76,7 @@ def test_ontime_csv_is_quote_aware(spark, tmp_path):
     (tmp_path / "b" / "ontime_2008_04.csv").write_text("\n".join([header, first]) + "\n")
     raw = read_ontime_csv(spark, [str(tmp_path / "a"), str(tmp_path / "b")])
     assert raw.count() == 5, "both files, headers and repeats included"
+    assert drop_headers(raw).count() == 3
     row = raw.where(F.col("carrier") == "MQ").first()
     assert row["origin_city"] == "Champaign/Urbana, IL"
     assert row["dest_city"] == 'Chicago "O\'Hare", IL'
