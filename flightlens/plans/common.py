@@ -38,8 +38,21 @@ def shared_folder(spark: SparkSession) -> str:
     return base.rstrip("/")
 
 
+# Session setting naming the folder the jobs store their tables and reports in.
+OUTPUT_DIR_CONF = "spark.flightlens.outputDir"
+
+
 def workspace(spark: SparkSession, *parts: str) -> str:
-    """A folder of this application below the shared folder; jobs replace only what they wrote here."""
+    """The folder a job writes below.
+
+    With ``spark.flightlens.outputDir`` set, jobs write there, at stable paths,
+    and each run replaces its own earlier output. Otherwise each application
+    gets its own folder below the shared folder, so runs never overwrite
+    each other.
+    """
+    base = spark.conf.get(OUTPUT_DIR_CONF, None)
+    if base:
+        return "/".join([base.rstrip("/"), *parts])
     app = spark.conf.get("spark.app.id", None) or spark.sparkContext.applicationId
     return "/".join([shared_folder(spark), "flightlens", app, *parts])
 
