@@ -16,13 +16,16 @@ from pyspark.sql import functions as F
 
 from flightlens.operators import rankings, trips
 from flightlens.plans.common import table, watched_airports, watched_routes, workspace
-from flightlens.sources.results import current_results, latest_rows, WRITE_KEYS, WRITE_ORDER
+from flightlens.sources.results import WRITE_KEYS, WRITE_ORDER, current_results, read_keyed_table
 from flightlens.streaming import jobs
 from flightlens.streaming.sources import publish_to_folder, read_folder_stream
 
 FILES = 8
 FILES_PER_TRIGGER = 2
 TOP_K = 10
+# These runs replay a table in a few micro-batches, so they take a base
+# snapshot every two batches; a long-running stream keeps the library default.
+COMPACT_EVERY = 2
 
 
 class StreamRun:
@@ -50,21 +53,33 @@ def _lines(run: StreamRun, data_dir: str) -> DataFrame:
 
 def stream_top_airports_job(spark: SparkSession, data_dir: str) -> DataFrame:
     run = StreamRun(spark, "top_airports")
-    run.run(jobs.stream_top_airports(_lines(run, data_dir), run.path("answer"), TOP_K))
+    writer = jobs.stream_top_airports(
+        _lines(run, data_dir),
+        run.path("answer"),
+        TOP_K,
+        compact_every=COMPACT_EVERY,
+    )
+    run.run(writer)
     current = jobs.read_current(spark, run.path("answer"), ["airport"])
     return rankings.top_k(current, [F.desc("movements"), F.asc("airport")], TOP_K).select("rank", "airport", "movements")
 
 
 def stream_top_carriers_job(spark: SparkSession, data_dir: str) -> DataFrame:
     run = StreamRun(spark, "top_carriers")
-    run.run(jobs.stream_top_carriers(_lines(run, data_dir), run.path("answer"), TOP_K))
+    writer = jobs.stream_top_carriers(
+        _lines(run, data_dir),
+        run.path("answer"),
+        TOP_K,
+        compact_every=COMPACT_EVERY,
+    )
+    run.run(writer)
     current = jobs.read_current(spark, run.path("answer"), ["carrier"])
     return rankings.top_k(current, [F.asc("mean_delay"), F.asc("carrier")], TOP_K).select("rank", "carrier", "mean_delay")
 
 
 def stream_rank_weekdays_job(spark: SparkSession, data_dir: str) -> DataFrame:
     run = StreamRun(spark, "rank_weekdays")
-    run.run(jobs.stream_rank_weekdays(_lines(run, data_dir), run.path("answer")))
+    run.run(jobs.stream_rank_weekdays(_lines(run, data_dir), run.path("answer"), compact_every=COMPACT_EVERY))
     current = jobs.read_current(spark, run.path("answer"), ["day_of_week"])
     ranked = rankings.rank_all(current, [F.asc("mean_delay"), F.asc("day_of_week")])
     return ranked.select("rank", "day_of_week", "mean_delay", "flights")
@@ -72,14 +87,25 @@ def stream_rank_weekdays_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_discard_counts_job(spark: SparkSession, data_dir: str) -> DataFrame:
     run = StreamRun(spark, "discard_counts")
-    run.run(jobs.stream_discard_counts(_lines(run, data_dir), run.path("answer")))
+    writer = jobs.stream_discard_counts(
+        _lines(run, data_dir),
+        run.path("answer"),
+        compact_every=COMPACT_EVERY,
+    )
+    run.run(writer)
     return jobs.read_current(spark, run.path("answer"), ["question"]).select("question", "rejected", "skipped", "kept")
 
 
 def stream_airport_carrier_delay_job(spark: SparkSession, data_dir: str) -> DataFrame:
     run = StreamRun(spark, "airport_carrier_delay")
     airports = watched_airports(table(spark, data_dir, "watchlists"), "stream_airports")
-    run.run(jobs.stream_airport_carrier_delay(_lines(run, data_dir), airports, run.path("answer")))
+    writer = jobs.stream_airport_carrier_delay(
+        _lines(run, data_dir),
+        airports,
+        run.path("answer"),
+        compact_every=COMPACT_EVERY,
+    )
+    run.run(writer)
     current = jobs.read_current(spark, run.path("answer"), ["origin", "carrier"])
     return current.select("origin", "carrier", "mean_delay", "flights").orderBy("origin", "carrier")
 
@@ -87,7 +113,13 @@ def stream_airport_carrier_delay_job(spark: SparkSession, data_dir: str) -> Data
 def stream_airport_dest_delay_job(spark: SparkSession, data_dir: str) -> DataFrame:
     run = StreamRun(spark, "airport_dest_delay")
     airports = watched_airports(table(spark, data_dir, "watchlists"), "stream_airports")
-    run.run(jobs.stream_airport_dest_delay(_lines(run, data_dir), airports, run.path("answer")))
+    writer = jobs.stream_airport_dest_delay(
+        _lines(run, data_dir),
+        airports,
+        run.path("answer"),
+        compact_every=COMPACT_EVERY,
+    )
+    run.run(writer)
     current = jobs.read_current(spark, run.path("answer"), ["origin", "dest"])
     return current.select("origin", "dest", "mean_delay", "flights")
 
@@ -95,7 +127,13 @@ def stream_airport_dest_delay_job(spark: SparkSession, data_dir: str) -> DataFra
 def stream_route_carrier_delay_job(spark: SparkSession, data_dir: str) -> DataFrame:
     run = StreamRun(spark, "route_carrier_delay")
     routes = watched_routes(table(spark, data_dir, "watchlists"), "stream_routes")
-    run.run(jobs.stream_route_carrier_delay(_lines(run, data_dir), routes, run.path("answer")))
+    writer = jobs.stream_route_carrier_delay(
+        _lines(run, data_dir),
+        routes,
+        run.path("answer"),
+        compact_every=COMPACT_EVERY,
+    )
+    run.run(writer)
     current = jobs.read_current(spark, run.path("answer"), ["origin", "dest", "carrier"])
     return current.select("origin", "dest", "carrier", "mean_delay", "flights")
 
@@ -103,7 +141,13 @@ def stream_route_carrier_delay_job(spark: SparkSession, data_dir: str) -> DataFr
 def stream_route_arrival_delay_job(spark: SparkSession, data_dir: str) -> DataFrame:
     run = StreamRun(spark, "route_arrival_delay")
     routes = watched_routes(table(spark, data_dir, "watchlists"), "stream_routes")
-    run.run(jobs.stream_route_arrival_delay(_lines(run, data_dir), routes, run.path("answer")))
+    writer = jobs.stream_route_arrival_delay(
+        _lines(run, data_dir),
+        routes,
+        run.path("answer"),
+        compact_every=COMPACT_EVERY,
+    )
+    run.run(writer)
     current = jobs.read_current(spark, run.path("answer"), ["origin", "dest"])
     return current.select("origin", "dest", "mean_delay", "flights")
 
@@ -125,7 +169,13 @@ def stream_ingest_flights_job(spark: SparkSession, data_dir: str) -> DataFrame:
 def _stream_legs(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
     run = StreamRun(spark, "candidate_legs")
     requests = trips.clean_trip_requests(table(spark, data_dir, "trip_requests"))
-    run.run(jobs.stream_candidate_legs(_lines(run, data_dir), requests, run.path("legs")))
+    writer = jobs.stream_candidate_legs(
+        _lines(run, data_dir),
+        requests,
+        run.path("legs"),
+        compact_every=COMPACT_EVERY,
+    )
+    run.run(writer)
     return jobs.stored_legs(spark, run.path("legs")), requests
 
 
@@ -147,6 +197,6 @@ def lookup_best_leg_job(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_upsert_results_job(spark: SparkSession, data_dir: str) -> DataFrame:
     run = StreamRun(spark, "upsert_results")
     writes = run.publish(table(spark, data_dir, "result_writes"), "written_at")
-    run.run(jobs.stream_upsert_results(writes, run.path("results")))
-    winners = latest_rows(spark.read.parquet(run.path("results")).drop("version"), WRITE_KEYS, WRITE_ORDER)
+    run.run(jobs.stream_upsert_results(writes, run.path("results"), compact_every=COMPACT_EVERY))
+    winners = read_keyed_table(spark, run.path("results"), WRITE_KEYS, WRITE_ORDER)
     return current_results(winners)

@@ -8,6 +8,12 @@ no job ever overwrites the files it is reading. Tables whose winner is decided
 by the data rather than by the write order (the latest ``written_at`` of a
 result write, the latest ``published_at`` of a leg) keep that order column and
 are reduced by it instead of by version.
+
+So that reads do not grow with the number of versions, ``compact_versions``
+writes the current rows as a base snapshot in ``_base/upto=<n>`` (a hidden
+folder, which Spark's file listing of the table skips). Readers take the
+newest committed base and only the versions after it. Nothing is deleted;
+older versions stay for audit and are simply no longer read.
 """
 
 from __future__ import annotations
@@ -50,11 +56,63 @@ def latest_rows(versions: DataFrame, keys: list[str], order: list[str] | None =
     return best.select(*keys, *[F.col(f"_w.{c}").alias(c) for c in [*order, *values]])
 
 
+BASE_FOLDER = "_base"
+
+
+def _newest_base(spark: SparkSession, root: str, before: int | None = None) -> tuple[str, int] | None:
+    """Path and version of the newest committed base snapshot (below ``before`` if given)."""
+    jvm = spark.sparkContext._jvm
+    folder = jvm.org.apache.hadoop.fs.Path(f"{root}/{BASE_FOLDER}")
+    fs = folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(folder):
+        return None
+    best = None
+    for status in fs.listStatus(folder):
+        name = status.getPath().getName()
+        if not name.startswith("upto=") or not fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
+            continue
+        upto = int(name[len("upto="):])
+        if (before is None or upto < before) and (best is None or upto > best[1]):
+            best = (f"{root}/{BASE_FOLDER}/{name}", upto)
+    return best
+
+
+def keyed_versions(spark: SparkSession, root: str, before: int | None = None) -> DataFrame:
+    """The rows that decide a keyed table: the newest base and the versions written after it."""
+    deltas = spark.read.parquet(root)
+    if before is not None:
+        deltas = deltas.where(F.col("version") < before)
+    base = _newest_base(spark, root, before)
+    if base is None:
+        return deltas
+    path, upto = base
+    return spark.read.parquet(path).unionByName(deltas.where(F.col("version") > upto))
+
+
 def read_keyed_table(
     spark: SparkSession, root: str, keys: list[str], order: list[str] | None = None
 ) -> DataFrame:
     """The current rows of a keyed table written with ``append_version``."""
-    return latest_rows(spark.read.parquet(root), keys, order).drop("version")
+    return latest_rows(keyed_versions(spark, root), keys, order).drop("version")
+
+
+def compact_versions(
+    spark: SparkSession,
+    root: str,
+    upto: int,
+    keys: list[str],
+    order: list[str] | None = None,
+    partition_by: tuple[str, ...] = (),
+) -> None:
+    """Store the current rows of versions up to ``upto`` as the base snapshot ``_base/upto=<upto>``.
+
+    The snapshot is built from the newest base below ``upto`` and the versions
+    after it, so compaction never reads the folder it writes, and running it
+    again for the same ``upto`` writes the same rows.
+    """
+    rows = keyed_versions(spark, root, before=upto + 1)
+    current = latest_rows(rows, keys, order)
+    current.write.mode("overwrite").partitionBy(*partition_by).parquet(f"{root}/{BASE_FOLDER}/upto={int(upto)}")
 
 
 def load_results(df: DataFrame, root: str, keys: list[str], layout: str = "origin") -> None:

@@ -31,7 +31,16 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from flightlens.operators import metrics, quality, rankings, trips
 from flightlens.schema import FLIGHT_FIELDS, LEG_FIELDS
 from flightlens.sources.flight_lines import parse_messages
-from flightlens.sources.results import append_version, latest_rows, preview_results, winning_writes
+from flightlens.sources.results import (
+    WRITE_KEYS,
+    WRITE_ORDER,
+    append_version,
+    compact_versions,
+    latest_rows,
+    preview_results,
+    read_keyed_table,
+    winning_writes,
+)
 
 
 
@@ -55,6 +64,9 @@ def accepted_flights(lines: DataFrame) -> DataFrame:
 
 # Running a stream ---------------------------------------------------------------
 
+# How many micro-batches a keyed table takes between two base snapshots.
+COMPACT_EVERY = 100
+
 
 def run_stream(
     writer: DataStreamWriter,
@@ -82,20 +94,33 @@ def run_stream(
     return query
 
 
-def _snapshot_sink(root: str, show: Callable[[DataFrame], DataFrame] | None, rows: int, title: str):
-    def sink(batch: DataFrame, batch_id: int) -> None:
-        append_version(batch, root, batch_id)
-        if show is not None:
-            preview_results(show(batch), rows, f"{title} after batch {batch_id}")
-
-    return sink
-
+def _versioned_sink(
+    root: str,
+    keys: list[str],
+    *,
+    order: list[str] | None = None,
+    partition_by: tuple[str, ...] = (),
+    prepare: Callable[[DataFrame], DataFrame] | None = None,
+    compact_every: int | None = COMPACT_EVERY,
+    show: Callable[[DataFrame], DataFrame] | None = None,
+    rows: int = 10,
+    title: str = "",
+):
+    """A ``foreachBatch`` sink that stores each micro-batch as one version of a keyed table.
+
+    ``prepare`` reduces the batch to the rows to store. Every
+    ``compact_every`` batches the current rows are stored as a base snapshot,
+    so readers never go through more than that many versions. ``show`` picks
+    the rows printed after the batch.
+    """
 
-def _changes_sink(root: str, show: Callable[[DataFrame], DataFrame] | None, rows: int, title: str):
     def sink(batch: DataFrame, batch_id: int) -> None:
-        append_version(batch, root, batch_id)
+        stored = prepare(batch) if prepare is not None else batch
+        append_version(stored, root, batch_id, partition_by=partition_by)
+        if compact_every and (batch_id + 1) % compact_every == 0:
+            compact_versions(batch.sparkSession, root, batch_id, keys, order, partition_by)
         if show is not None:
-            preview_results(show(batch), rows, f"{title} changed in batch {batch_id}")
+            preview_results(show(batch), rows, f"{title} after batch {batch_id}")
 
     return sink
 
@@ -103,33 +128,89 @@ def _changes_sink(root: str, show: Callable[[DataFrame], DataFrame] | None, rows
 # Running rankings (complete mode) -------------------------------------------------
 
 
-def stream_top_airports(lines: DataFrame, root: str, k: int = 10, show: bool = True) -> DataStreamWriter:
+def stream_top_airports(
+    lines: DataFrame,
+    root: str,
+    k: int = 10,
+    show: bool = True,
+    compact_every: int | None = COMPACT_EVERY,
+) -> DataStreamWriter:
     """Running movements per airport; every micro-batch stores them and shows the top ``k``."""
     counts = metrics.airport_traffic(accepted_flights(lines))
     top = (lambda b: rankings.top_k(b, [F.desc("movements"), F.asc("airport")], k)) if show else None
-    return counts.writeStream.outputMode("complete").foreachBatch(_snapshot_sink(root, top, k, "top airports"))
+    return counts.writeStream.outputMode("complete").foreachBatch(
+        _versioned_sink(
+            root,
+            ["airport"],
+            compact_every=compact_every,
+            show=top,
+            rows=k,
+            title="top airports",
+        )
+    )
 
 
-def stream_top_carriers(lines: DataFrame, root: str, k: int = 10, show: bool = True) -> DataStreamWriter:
+def stream_top_carriers(
+    lines: DataFrame,
+    root: str,
+    k: int = 10,
+    show: bool = True,
+    compact_every: int | None = COMPACT_EVERY,
+) -> DataStreamWriter:
     """Running mean arrival delay per carrier; every micro-batch shows the best ``k``."""
     means = metrics.carrier_arrival_delay(accepted_flights(lines))
     top = (lambda b: rankings.top_k(b, [F.asc("mean_delay"), F.asc("carrier")], k)) if show else None
-    return means.writeStream.outputMode("complete").foreachBatch(_snapshot_sink(root, top, k, "top carriers"))
+    return means.writeStream.outputMode("complete").foreachBatch(
+        _versioned_sink(
+            root,
+            ["carrier"],
+            compact_every=compact_every,
+            show=top,
+            rows=k,
+            title="top carriers",
+        )
+    )
 
 
-def stream_rank_weekdays(lines: DataFrame, root: str, show: bool = True) -> DataStreamWriter:
+def stream_rank_weekdays(
+    lines: DataFrame,
+    root: str,
+    show: bool = True,
+    compact_every: int | None = COMPACT_EVERY,
+) -> DataStreamWriter:
     """Running mean arrival delay per weekday, ranked after every micro-batch."""
     means = metrics.weekday_arrival_delay(accepted_flights(lines))
     ranked = (lambda b: rankings.rank_all(b, [F.asc("mean_delay"), F.asc("day_of_week")])) if show else None
-    return means.writeStream.outputMode("complete").foreachBatch(_snapshot_sink(root, ranked, 7, "weekdays"))
+    return means.writeStream.outputMode("complete").foreachBatch(
+        _versioned_sink(
+            root,
+            ["day_of_week"],
+            compact_every=compact_every,
+            show=ranked,
+            rows=7,
+            title="weekdays",
+        )
+    )
 
 
-def stream_discard_counts(lines: DataFrame, root: str, show: bool = True) -> DataStreamWriter:
+def stream_discard_counts(
+    lines: DataFrame,
+    root: str,
+    show: bool = True,
+    compact_every: int | None = COMPACT_EVERY,
+) -> DataStreamWriter:
     """Running rejected and skipped counts per question, reported after every micro-batch."""
     outcomes = unique_messages(lines)
     counts = quality.discard_counts(outcomes)
     return counts.writeStream.outputMode("complete").foreachBatch(
-        _snapshot_sink(root, (lambda b: b) if show else None, 8, "discard counts")
+        _versioned_sink(
+            root,
+            ["question"],
+            compact_every=compact_every,
+            show=(lambda b: b) if show else None,
+            rows=8,
+            title="discard counts",
+        )
     )
 
 
@@ -137,41 +218,97 @@ def stream_discard_counts(lines: DataFrame, root: str, show: bool = True) -> Dat
 
 
 def stream_airport_carrier_delay(
-    lines: DataFrame, airports: DataFrame, root: str, show: bool = True
+    lines: DataFrame,
+    airports: DataFrame,
+    root: str,
+    show: bool = True,
+    compact_every: int | None = COMPACT_EVERY,
 ) -> DataStreamWriter:
     """Mean departure delay per watched airport and carrier, changed keys upserted each micro-batch."""
     watched = metrics.filter_airports(accepted_flights(lines), airports)
     means = metrics.airport_carrier_delay(watched)
     shown = (lambda b: b.orderBy("origin", "carrier")) if show else None
-    return means.writeStream.outputMode("update").foreachBatch(_changes_sink(root, shown, 1000, "airport carriers"))
+    return means.writeStream.outputMode("update").foreachBatch(
+        _versioned_sink(
+            root,
+            ["origin", "carrier"],
+            compact_every=compact_every,
+            show=shown,
+            rows=1000,
+            title="airport carriers changed",
+        )
+    )
 
 
 def stream_airport_dest_delay(
-    lines: DataFrame, airports: DataFrame, root: str, show: bool = True
+    lines: DataFrame,
+    airports: DataFrame,
+    root: str,
+    show: bool = True,
+    compact_every: int | None = COMPACT_EVERY,
 ) -> DataStreamWriter:
     """Mean departure delay for every route; the rows of watched airports are shown."""
     means = metrics.airport_dest_delay(accepted_flights(lines))
     shown = (lambda b: metrics.filter_airports(b, airports).orderBy("origin", "dest")) if show else None
-    return means.writeStream.outputMode("update").foreachBatch(_changes_sink(root, shown, 1000, "airport destinations"))
+    return means.writeStream.outputMode("update").foreachBatch(
+        _versioned_sink(
+            root,
+            ["origin", "dest"],
+            compact_every=compact_every,
+            show=shown,
+            rows=1000,
+            title="airport destinations changed",
+        )
+    )
 
 
-def stream_route_carrier_delay(lines: DataFrame, routes: DataFrame, root: str, show: bool = True) -> DataStreamWriter:
+def stream_route_carrier_delay(
+    lines: DataFrame,
+    routes: DataFrame,
+    root: str,
+    show: bool = True,
+    compact_every: int | None = COMPACT_EVERY,
+) -> DataStreamWriter:
     """Mean arrival delay per watched route and carrier."""
     means = metrics.route_carrier_delay(metrics.filter_routes(accepted_flights(lines), routes))
     shown = (lambda b: b.orderBy("origin", "dest", "carrier")) if show else None
-    return means.writeStream.outputMode("update").foreachBatch(_changes_sink(root, shown, 1000, "route carriers"))
+    return means.writeStream.outputMode("update").foreachBatch(
+        _versioned_sink(
+            root,
+            ["origin", "dest", "carrier"],
+            compact_every=compact_every,
+            show=shown,
+            rows=1000,
+            title="route carriers changed",
+        )
+    )
 
 
-def stream_route_arrival_delay(lines: DataFrame, routes: DataFrame, root: str, show: bool = True) -> DataStreamWriter:
+def stream_route_arrival_delay(
+    lines: DataFrame,
+    routes: DataFrame,
+    root: str,
+    show: bool = True,
+    compact_every: int | None = COMPACT_EVERY,
+) -> DataStreamWriter:
     """Mean arrival delay per watched route."""
     means = metrics.route_arrival_delay(metrics.filter_routes(accepted_flights(lines), routes))
     shown = (lambda b: b.orderBy("origin", "dest")) if show else None
-    return means.writeStream.outputMode("update").foreachBatch(_changes_sink(root, shown, 1000, "routes"))
+    return means.writeStream.outputMode("update").foreachBatch(
+        _versioned_sink(
+            root,
+            ["origin", "dest"],
+            compact_every=compact_every,
+            show=shown,
+            rows=1000,
+            title="routes changed",
+        )
+    )
 
 
 def read_current(spark: SparkSession, root: str, keys: list[str]) -> DataFrame:
     """The current rows of a table kept by one of the streams above."""
-    return latest_rows(spark.read.parquet(root), keys).drop("version")
+    return read_keyed_table(spark, root, keys)
 
 
 # Per-batch traffic ----------------------------------------------------------------
@@ -234,7 +371,13 @@ def request_airports(requests: DataFrame) -> DataFrame:
     )
 
 
-def stream_candidate_legs(lines: DataFrame, requests: DataFrame, root: str, year: int = 2008) -> DataStreamWriter:
+def stream_candidate_legs(
+    lines: DataFrame,
+    requests: DataFrame,
+    root: str,
+    year: int = 2008,
+    compact_every: int | None = COMPACT_EVERY,
+) -> DataStreamWriter:
     """Store the legs of ``year`` that can serve a requested trip, keyed so repeats collapse.
 
     A leg qualifies as a morning leg from a first-leg origin to a hub, or an
@@ -254,24 +397,34 @@ def stream_candidate_legs(lines: DataFrame, requests: DataFrame, root: str, year
     afternoon = F.col("o_y") & F.col("d_z") & trips.is_afternoon("inclusive")
     candidates = joined.where(morning | afternoon).select(*LEG_KEY, "arr_delay", *LEG_WINNER)
 
-    def sink(batch: DataFrame, batch_id: int) -> None:
+    def winners(batch: DataFrame) -> DataFrame:
         # One file per date and batch: cluster the winners by date before writing.
-        winners = latest_rows(batch, LEG_KEY, LEG_WINNER).repartition("flight_date")
-        append_version(winners, root, batch_id, partition_by=("flight_date",))
-
+        return latest_rows(batch, LEG_KEY, LEG_WINNER).repartition("flight_date")
+
+    sink = _versioned_sink(
+        root,
+        LEG_KEY,
+        compact_every=compact_every,
+        order=LEG_WINNER,
+        partition_by=("flight_date",),
+        prepare=winners,
+    )
     return candidates.writeStream.outputMode("append").foreachBatch(sink)
 
 
 def stored_legs(spark: SparkSession, root: str) -> DataFrame:
     """The current legs: per leg key, the latest published message over all stored batches."""
-    versions = spark.read.parquet(root).drop("version")
-    return latest_rows(versions, LEG_KEY, LEG_WINNER).select(*trips.LEG_COLUMNS)
+    return read_keyed_table(spark, root, LEG_KEY, LEG_WINNER).select(*trips.LEG_COLUMNS)
 
 
 # Result store ---------------------------------------------------------------------
 
 
-def stream_upsert_results(writes: DataFrame, root: str) -> DataStreamWriter:
+def stream_upsert_results(
+    writes: DataFrame,
+    root: str,
+    compact_every: int | None = COMPACT_EVERY,
+) -> DataStreamWriter:
     """Merge a stream of result writes into the keyed result tables.
 
     Each micro-batch is reduced to its winning write per key (latest
@@ -280,7 +433,11 @@ def stream_upsert_results(writes: DataFrame, root: str) -> DataStreamWriter:
     repeated writes give the same tables.
     """
 
-    def sink(batch: DataFrame, batch_id: int) -> None:
-        append_version(winning_writes(batch), root, batch_id)
-
+    sink = _versioned_sink(
+        root,
+        WRITE_KEYS,
+        compact_every=compact_every,
+        order=WRITE_ORDER,
+        prepare=winning_writes,
+    )
     return writes.writeStream.outputMode("append").foreachBatch(sink)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import os
 import uuid
 
 import pytest
@@ -16,8 +17,11 @@ from flightlens.sources.results import (
     WRITE_KEYS,
     WRITE_ORDER,
     append_version,
+    compact_versions,
     current_results,
+    keyed_versions,
     latest_rows,
+    read_keyed_table,
     winning_writes,
 )
 from flightlens.streaming import jobs
@@ -106,3 +110,25 @@ def test_stream_best_trips_match_batch_inclusive_within_year(spark, odd_dir):
     assert len(a) >= 0.9 * len(b)
     # The batch answer takes the least delay among repeats, so it is never worse.
     assert all(b[i] <= a[i] for i in a)
+
+
+def test_base_snapshots_keep_reads_equal_to_all_versions(spark, odd_dir):
+    folder = workspace(spark, "tests", uuid.uuid4().hex)
+    writes = table(spark, odd_dir, "result_writes")
+    parts = writes.randomSplit([0.2] * 5, seed=11)
+    everything = None
+    for batch_id, part in enumerate(parts):
+        append_version(winning_writes(part), folder, batch_id)
+        if batch_id in (1, 3):
+            compact_versions(spark, folder, batch_id, WRITE_KEYS, WRITE_ORDER)
+    # Compacting again for the same version writes the same snapshot.
+    compact_versions(spark, folder, 3, WRITE_KEYS, WRITE_ORDER)
+    assert os.path.isdir(f"{folder}/_base/upto=1") and os.path.isdir(f"{folder}/_base/upto=3")
+    everything = latest_rows(spark.read.parquet(folder).drop("version"), WRITE_KEYS, WRITE_ORDER)
+    same(read_keyed_table(spark, folder, WRITE_KEYS, WRITE_ORDER), everything)
+    same(current_results(read_keyed_table(spark, folder, WRITE_KEYS, WRITE_ORDER)), results.compact_result_writes_job(spark, odd_dir))
+    # Readers go through the newest base and the one version after it.
+    assert keyed_versions(spark, folder).select("version").distinct().count() <= 5
+    assert keyed_versions(spark, folder).where("version <= 3").count() == read_keyed_table(
+        spark, f"{folder}/_base/upto=3", WRITE_KEYS, WRITE_ORDER
+    ).count()
