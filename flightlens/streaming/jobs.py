@@ -13,7 +13,9 @@ its answer in a keyed table below ``root``:
 * trip legs are a stateless filter merged into a table partitioned by date.
 
 Every sink writes a version named after the micro-batch id, so a replayed
-batch rewrites the same version with the same rows. The dedupe state grows
+batch rewrites the same version with the same rows, and every
+``compact_every`` batches it stores the current rows as a base snapshot, so
+readers never reduce more than that many versions. The dedupe state grows
 with the number of distinct messages; on a cluster use the RocksDB state store
 (``spark.sql.streaming.stateStore.providerClass``) and fix
 ``spark.sql.shuffle.partitions`` before the first run, because the checkpoint
