@@ -72,10 +72,19 @@ def route_arrival_delay(flights: DataFrame) -> DataFrame:
 
 
 def flights_in_year(flights: DataFrame, year: int) -> DataFrame:
-    """Flights dated in ``year``; a range predicate, so Parquet statistics can skip row groups."""
+    """Flights dated in ``year``.
+
+    A range predicate on ``flight_date``, so Parquet statistics can skip row
+    groups; on a stored flights table partitioned by ``year`` the partition
+    column is tested as well, so other years' folders are not even listed
+    for reading.
+    """
     start = F.make_date(F.lit(year), F.lit(1), F.lit(1))
     end = F.make_date(F.lit(year + 1), F.lit(1), F.lit(1))
-    return flights.where((F.col("flight_date") >= start) & (F.col("flight_date") < end))
+    kept = flights.where((F.col("flight_date") >= start) & (F.col("flight_date") < end))
+    if "year" in flights.columns:
+        kept = kept.where(F.col("year") == year)
+    return kept
 
 
 def filter_airports(df: DataFrame, airports: DataFrame) -> DataFrame:
