@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from flightlens.operators import rankings, trips
 from flightlens.plans.common import table, watched_airports, watched_routes, workspace
-from flightlens.sources.results import WRITE_KEYS, WRITE_ORDER, current_results, read_keyed_table
+from flightlens.sources.results import WRITE_KEYS, WRITE_ORDER, current_results, keyed_versions, read_keyed_table
 from flightlens.streaming import jobs
 from flightlens.streaming.sources import publish_to_folder, read_folder_stream
 
@@ -155,7 +155,7 @@ def stream_route_arrival_delay_job(spark: SparkSession, data_dir: str) -> DataFr
 def stream_batch_traffic_job(spark: SparkSession, data_dir: str) -> DataFrame:
     run = StreamRun(spark, "batch_traffic")
     run.run(jobs.stream_batch_traffic(_lines(run, data_dir), run.path("answer")))
-    return spark.read.parquet(run.path("answer")).select("batch_id", "airport", "movements")
+    return keyed_versions(spark, run.path("answer")).select("batch_id", "airport", "movements")
 
 
 def stream_ingest_flights_job(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -38,14 +38,22 @@ def append_version(
     version: int,
     partition_by: tuple[str, ...] = (),
 ) -> None:
-    """Write ``df`` as version ``version`` of the keyed table at ``root``; a rewrite of a version replaces it."""
+    """Write ``df`` as version ``version`` of the keyed table at ``root``; a rewrite of a version replaces it.
+
+    An empty version leaves no data file behind, so the first write also
+    stores the table's columns as an empty file in the hidden ``_schema``
+    folder; readers take the columns from there and a table whose versions
+    are all empty so far still reads as an empty table.
+    """
+    versioned = df.withColumn("version", F.lit(int(version)).cast("bigint"))
     (
-        df.withColumn("version", F.lit(int(version)).cast("bigint"))
-        .write.mode("overwrite")
+        versioned.write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(*partition_by, "version")
         .parquet(root)
     )
+    if _stored_schema(df.sparkSession, root) is None:
+        versioned.limit(0).write.mode("ignore").parquet(f"{root}/{SCHEMA_FOLDER}")
 
 
 def latest_rows(versions: DataFrame, keys: list[str], order: list[str] | None = None) -> DataFrame:
@@ -57,6 +65,21 @@ def latest_rows(versions: DataFrame, keys: list[str], order: list[str] | None =
 
 
 BASE_FOLDER = "_base"
+SCHEMA_FOLDER = "_schema"
+
+
+def _fs_path(spark: SparkSession, path: str):
+    jvm = spark.sparkContext._jvm
+    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
+    return hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hadoop_path
+
+
+def _stored_schema(spark: SparkSession, root: str):
+    """The columns of a keyed table as its first write recorded them, or None before that."""
+    fs, folder = _fs_path(spark, f"{root}/{SCHEMA_FOLDER}")
+    if not fs.exists(folder):
+        return None
+    return spark.read.parquet(f"{root}/{SCHEMA_FOLDER}").schema
 
 
 def _newest_base(spark: SparkSession, root: str, before: int | None = None) -> tuple[str, int] | None:
@@ -79,14 +102,16 @@ def _newest_base(spark: SparkSession, root: str, before: int | None = None) -> t
 
 def keyed_versions(spark: SparkSession, root: str, before: int | None = None) -> DataFrame:
     """The rows that decide a keyed table: the newest base and the versions written after it."""
-    deltas = spark.read.parquet(root)
+    schema = _stored_schema(spark, root)
+    deltas = (spark.read if schema is None else spark.read.schema(schema)).parquet(root)
     if before is not None:
         deltas = deltas.where(F.col("version") < before)
     base = _newest_base(spark, root, before)
     if base is None:
         return deltas
     path, upto = base
-    return spark.read.parquet(path).unionByName(deltas.where(F.col("version") > upto))
+    stored = (spark.read if schema is None else spark.read.schema(schema)).parquet(path)
+    return stored.unionByName(deltas.where(F.col("version") > upto))
 
 
 def read_keyed_table(

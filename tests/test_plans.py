@@ -63,8 +63,9 @@ def test_message_scan_reads_two_columns(spark, small_dir):
 
 
 def test_year_filter_prunes_stored_partitions(spark, small_dir, tmp_path):
-    write_flights(parse_flight_lines(spark.read.parquet(f"{small_dir}/flight_lines.parquet")), str(tmp_path))
-    stored = read_flights(spark, str(tmp_path))
+    stored_path = str(tmp_path / "flights")
+    write_flights(parse_flight_lines(spark.read.parquet(f"{small_dir}/flight_lines.parquet")), stored_path)
+    stored = read_flights(spark, stored_path)
     kept = metrics.flights_in_year(stored, 2008)
     text = plan_of(kept)
     assert "PartitionFilters: [isnotnull(year" in text and "(year#" in text, text

@@ -132,3 +132,16 @@ def test_base_snapshots_keep_reads_equal_to_all_versions(spark, odd_dir):
     assert keyed_versions(spark, folder).where("version <= 3").count() == read_keyed_table(
         spark, f"{folder}/_base/upto=3", WRITE_KEYS, WRITE_ORDER
     ).count()
+
+
+@pytest.mark.parametrize("partition_by", [(), ("origin",)])
+def test_keyed_table_of_empty_versions_reads_empty(spark, odd_dir, partition_by):
+    folder = workspace(spark, "tests", uuid.uuid4().hex)
+    writes = winning_writes(table(spark, odd_dir, "result_writes"))
+    # Two empty micro-batches, compacted, before any rows arrive.
+    for batch_id in (0, 1):
+        append_version(writes.limit(0), folder, batch_id, partition_by=partition_by)
+    compact_versions(spark, folder, 1, WRITE_KEYS, WRITE_ORDER, partition_by)
+    assert read_keyed_table(spark, folder, WRITE_KEYS, WRITE_ORDER).count() == 0
+    append_version(writes, folder, 2, partition_by=partition_by)
+    same(read_keyed_table(spark, folder, WRITE_KEYS, WRITE_ORDER), latest_rows(writes, WRITE_KEYS, WRITE_ORDER))
