@@ -13,7 +13,9 @@ So that reads do not grow with the number of versions, ``compact_versions``
 writes the current rows as a base snapshot in ``_base/upto=<n>`` (a hidden
 folder, which Spark's file listing of the table skips). Readers take the
 newest committed base and only the versions after it. Nothing is deleted;
-older versions stay for audit and are simply no longer read.
+older versions stay for audit and are simply no longer read. The hidden
+``_schema`` folder holds one empty file with the table's columns, so a table
+whose micro-batches have all been empty so far still reads as an empty table.
 """
 
 from __future__ import annotations
