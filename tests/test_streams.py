@@ -145,3 +145,20 @@ def test_keyed_table_of_empty_versions_reads_empty(spark, odd_dir, partition_by)
     assert read_keyed_table(spark, folder, WRITE_KEYS, WRITE_ORDER).count() == 0
     append_version(writes, folder, 2, partition_by=partition_by)
     same(read_keyed_table(spark, folder, WRITE_KEYS, WRITE_ORDER), latest_rows(writes, WRITE_KEYS, WRITE_ORDER))
+
+
+def test_timed_trigger_stops_and_resumes(spark, odd_dir):
+    folder = workspace(spark, "tests", uuid.uuid4().hex)
+    lines = table(spark, odd_dir, "flight_lines")
+    publish_to_folder(lines, f"{folder}/landing", "published_at", 8)
+
+    def writer():
+        stream = read_folder_stream(spark, f"{folder}/landing", lines.schema, 1)
+        return jobs.stream_top_airports(stream, f"{folder}/answer", show=False)
+
+    # A one-second trigger stopped after a few seconds: some files may be left.
+    query = jobs.run_stream(writer(), f"{folder}/checkpoint", trigger="1 second", timeout=6)
+    assert not query.isActive
+    # Resuming from the same checkpoint processes only what is left.
+    jobs.run_stream(writer(), f"{folder}/checkpoint")
+    same(jobs.read_current(spark, f"{folder}/answer", ["airport"]), batch.airport_traffic_job(spark, odd_dir))
