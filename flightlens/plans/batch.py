@@ -193,7 +193,7 @@ def export_route_delay_report_job(spark: SparkSession, data_dir: str) -> DataFra
 
 def _load_and_report(spark: SparkSession, ranked: DataFrame, name: str, keys: list[str]) -> DataFrame:
     root = workspace(spark, "results", name)
-    load_results(ranked, root, keys)
+    load_results(ranked, root, keys, mode="overwrite")
     current = lookup_results(spark, root, keys)
     write_report(current, workspace(spark, "reports", name), mode="overwrite")
     return current

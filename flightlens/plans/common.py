@@ -43,18 +43,17 @@ OUTPUT_DIR_CONF = "spark.flightlens.outputDir"
 
 
 def workspace(spark: SparkSession, *parts: str) -> str:
-    """The folder a job writes below.
+    """The folder a job writes below: one folder per Spark application.
 
-    With ``spark.flightlens.outputDir`` set, jobs write there, at stable paths,
-    and each run replaces its own earlier output. Otherwise each application
-    gets its own folder below the shared folder, so runs never overwrite
-    each other.
+    The base is ``spark.flightlens.outputDir`` when set, otherwise the shared
+    folder. Below it each application gets its own folder named after its
+    id, so running a job again in the same application replaces only what
+    that application wrote, and a new application never overwrites the
+    output of an earlier one.
     """
-    base = spark.conf.get(OUTPUT_DIR_CONF, None)
-    if base:
-        return "/".join([base.rstrip("/"), *parts])
+    base = spark.conf.get(OUTPUT_DIR_CONF, None) or f"{shared_folder(spark)}/flightlens"
     app = spark.conf.get("spark.app.id", None) or spark.sparkContext.applicationId
-    return "/".join([shared_folder(spark), "flightlens", app, *parts])
+    return "/".join([base.rstrip("/"), app, *parts])
 
 
 def watched_airports(watchlists: DataFrame, list_name: str) -> DataFrame:

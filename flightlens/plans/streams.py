@@ -155,7 +155,8 @@ def stream_route_arrival_delay_job(spark: SparkSession, data_dir: str) -> DataFr
 def stream_batch_traffic_job(spark: SparkSession, data_dir: str) -> DataFrame:
     run = StreamRun(spark, "batch_traffic")
     run.run(jobs.stream_batch_traffic(_lines(run, data_dir), run.path("answer")))
-    return keyed_versions(spark, run.path("answer")).select("batch_id", "airport", "movements")
+    # A replayed micro-batch adds its counts a second time; they are equal rows.
+    return keyed_versions(spark, run.path("answer")).select("batch_id", "airport", "movements").distinct()
 
 
 def stream_ingest_flights_job(spark: SparkSession, data_dir: str) -> DataFrame:

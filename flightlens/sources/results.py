@@ -2,9 +2,10 @@
 
 A keyed table is a folder of versions: every write adds the rows it changes
 as partition ``version=<n>`` and the current table is, per key, the row of the
-newest version. Writing version ``n`` again replaces only that partition
-(dynamic partition overwrite), so replaying a micro-batch changes nothing, and
-no job ever overwrites the files it is reading. Tables whose winner is decided
+newest version. Writes only ever add files. A replayed micro-batch computes
+the same rows for the same version, and since the reduction per key keeps
+one row among equal ones, writing them a second time changes nothing; no
+file is deleted or overwritten, and no job writes the files it is reading. Tables whose winner is decided
 by the data rather than by the write order (the latest ``written_at`` of a
 result write, the latest ``published_at`` of a leg) keep that order column and
 are reduced by it instead of by version.
@@ -40,7 +41,7 @@ def append_version(
     version: int,
     partition_by: tuple[str, ...] = (),
 ) -> None:
-    """Write ``df`` as version ``version`` of the keyed table at ``root``; a rewrite of a version replaces it.
+    """Add ``df`` as version ``version`` of the keyed table at ``root``; a replay adds the same rows again.
 
     An empty version leaves no data file behind, so the first write also
     stores the table's columns as an empty file in the hidden ``_schema``
@@ -49,8 +50,7 @@ def append_version(
     """
     versioned = df.withColumn("version", F.lit(int(version)).cast("bigint"))
     (
-        versioned.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
+        versioned.write.mode("append")
         .partitionBy(*partition_by, "version")
         .parquet(root)
     )
@@ -134,22 +134,29 @@ def compact_versions(
     """Store the current rows of versions up to ``upto`` as the base snapshot ``_base/upto=<upto>``.
 
     The snapshot is built from the newest base below ``upto`` and the versions
-    after it, so compaction never reads the folder it writes, and running it
-    again for the same ``upto`` writes the same rows.
+    after it, so compaction never reads the folder it writes. A committed
+    snapshot is left as it is; after an interrupted attempt the rows are added
+    again, and equal rows collapse when the table is read.
     """
+    target = f"{root}/{BASE_FOLDER}/upto={int(upto)}"
+    fs, done = _fs_path(spark, f"{target}/_SUCCESS")
+    if fs.exists(done):
+        return
     rows = keyed_versions(spark, root, before=upto + 1)
     current = latest_rows(rows, keys, order)
-    current.write.mode("overwrite").partitionBy(*partition_by).parquet(f"{root}/{BASE_FOLDER}/upto={int(upto)}")
+    current.write.mode("append").partitionBy(*partition_by).parquet(target)
 
 
-def load_results(df: DataFrame, root: str, keys: list[str], layout: str = "origin") -> None:
-    """Recreate a result table from a batch answer: one version, sorted by ``layout`` then key.
+def load_results(
+    df: DataFrame, root: str, keys: list[str], layout: str = "origin", mode: str = "errorifexists"
+) -> None:
+    """Store a result table from a batch answer: one version, sorted by ``layout`` then key.
 
     Sorting by the lookup column keeps each Parquet row group to a narrow
     range of it, so lookups by that column skip most of the data.
     """
     ordered = df.repartitionByRange(layout).sortWithinPartitions(*dict.fromkeys([layout, *keys]))
-    ordered.withColumn("version", F.lit(0).cast("bigint")).write.mode("overwrite").partitionBy("version").parquet(root)
+    ordered.withColumn("version", F.lit(0).cast("bigint")).write.mode(mode).partitionBy("version").parquet(root)
 
 
 def lookup_results(spark: SparkSession, root: str, keys: list[str], **where: object) -> DataFrame:

@@ -12,8 +12,8 @@ its answer in a keyed table below ``root``:
   only the keys a micro-batch changed;
 * trip legs are a stateless filter merged into a table partitioned by date.
 
-Every sink writes a version named after the micro-batch id, so a replayed
-batch rewrites the same version with the same rows, and every
+Every sink adds a version named after the micro-batch id; a replayed batch
+adds the same rows to the same version, which readers collapse, and every
 ``compact_every`` batches it stores the current rows as a base snapshot, so
 readers never reduce more than that many versions. The dedupe state grows
 with the number of distinct messages; on a cluster use the RocksDB state store

@@ -1,4 +1,4 @@
-"""Jobs write below the configured output folder, at stable paths that a rerun replaces."""
+"""Jobs write below the configured output folder, in a folder of their application that a rerun replaces."""
 
 from __future__ import annotations
 
@@ -15,5 +15,6 @@ def test_reports_land_in_the_output_folder(spark, small_dir, tmp_path):
         again = batch.top_airports_report_job(spark, small_dir).collect()
     finally:
         spark.conf.unset(OUTPUT_DIR_CONF)
-    assert os.path.isdir(tmp_path / "reports" / "top_airports")
+    app = spark.sparkContext.applicationId
+    assert os.path.isdir(tmp_path / app / "reports" / "top_airports")
     assert first == again and len(first) == 10
