@@ -51,7 +51,7 @@ def append_version(
     versioned = df.withColumn("version", F.lit(int(version)).cast("bigint"))
     (
         versioned.write.mode("append")
-        .partitionBy(*partition_by, "version")
+        .partitionBy("version", *partition_by)
         .parquet(root)
     )
     if _stored_schema(df.sparkSession, root) is None:
@@ -102,18 +102,44 @@ def _newest_base(spark: SparkSession, root: str, before: int | None = None) -> t
     return best
 
 
+def _version_folders(spark: SparkSession, root: str, after: int, before: int | None) -> list[str]:
+    """Paths of the ``version=<n>`` folders of a keyed table with ``after < n < before``."""
+    fs, folder = _fs_path(spark, root)
+    if not fs.exists(folder):
+        return []
+    found = []
+    for status in fs.listStatus(folder):
+        name = status.getPath().getName()
+        if status.isDirectory() and name.startswith("version="):
+            version = int(name[len("version="):])
+            if version > after and (before is None or version < before):
+                found.append(f"{root}/{name}")
+    return found
+
+
 def keyed_versions(spark: SparkSession, root: str, before: int | None = None) -> DataFrame:
-    """The rows that decide a keyed table: the newest base and the versions written after it."""
+    """The rows that decide a keyed table: the newest base and the versions written after it.
+
+    Only the version folders after the base are handed to the Parquet reader,
+    so Spark lists the files of at most ``compact_every`` versions however
+    long the stream has run; the older ones are skipped by name.
+    """
     schema = _stored_schema(spark, root)
-    deltas = (spark.read if schema is None else spark.read.schema(schema)).parquet(root)
-    if before is not None:
-        deltas = deltas.where(F.col("version") < before)
+
+    def reader():
+        return spark.read if schema is None else spark.read.schema(schema)
+
     base = _newest_base(spark, root, before)
+    paths = _version_folders(spark, root, base[1] if base else -1, before)
+    if paths:
+        deltas = reader().option("basePath", root).parquet(*paths)
+    elif schema is not None:
+        deltas = spark.createDataFrame([], schema)
+    else:
+        deltas = spark.read.parquet(root)
     if base is None:
         return deltas
-    path, upto = base
-    stored = (spark.read if schema is None else spark.read.schema(schema)).parquet(path)
-    return stored.unionByName(deltas.where(F.col("version") > upto))
+    return reader().parquet(base[0]).unionByName(deltas)
 
 
 def read_keyed_table(

@@ -127,8 +127,11 @@ def test_base_snapshots_keep_reads_equal_to_all_versions(spark, odd_dir):
     everything = latest_rows(spark.read.parquet(folder).drop("version"), WRITE_KEYS, WRITE_ORDER)
     same(read_keyed_table(spark, folder, WRITE_KEYS, WRITE_ORDER), everything)
     same(current_results(read_keyed_table(spark, folder, WRITE_KEYS, WRITE_ORDER)), results.compact_result_writes_job(spark, odd_dir))
-    # Readers go through the newest base and the one version after it.
+    # Readers go through the newest base and the one version after it, and
+    # the files of the older versions are not even listed.
     assert keyed_versions(spark, folder).select("version").distinct().count() <= 5
+    listed = keyed_versions(spark, folder).inputFiles()
+    assert listed and not [f for f in listed if any(f"/version={v}/" in f for v in range(4))]
     assert keyed_versions(spark, folder).where("version <= 3").count() == read_keyed_table(
         spark, f"{folder}/_base/upto=3", WRITE_KEYS, WRITE_ORDER
     ).count()
