@@ -26,6 +26,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
@@ -113,16 +114,24 @@ def _versioned_sink(
     ``prepare`` reduces the batch to the rows to store. Every
     ``compact_every`` batches the current rows are stored as a base snapshot,
     so readers never go through more than that many versions. ``show`` picks
-    the rows printed after the batch.
+    the rows printed after the batch; the batch is then kept in memory (or on
+    disk) while it is stored and shown, so the micro-batch's parse,
+    de-duplication and state update run once, not once per use.
     """
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        stored = prepare(batch) if prepare is not None else batch
-        append_version(stored, root, batch_id, partition_by=partition_by)
-        if compact_every and (batch_id + 1) % compact_every == 0:
-            compact_versions(batch.sparkSession, root, batch_id, keys, order, partition_by)
         if show is not None:
-            preview_results(show(batch), rows, f"{title} after batch {batch_id}")
+            batch = batch.persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            stored = prepare(batch) if prepare is not None else batch
+            append_version(stored, root, batch_id, partition_by=partition_by)
+            if compact_every and (batch_id + 1) % compact_every == 0:
+                compact_versions(batch.sparkSession, root, batch_id, keys, order, partition_by)
+            if show is not None:
+                preview_results(show(batch), rows, f"{title} after batch {batch_id}")
+        finally:
+            if show is not None:
+                batch.unpersist()
 
     return sink
 
