@@ -409,8 +409,10 @@ def stream_candidate_legs(
     candidates = joined.where(morning | afternoon).select(*LEG_KEY, "arr_delay", *LEG_WINNER)
 
     def winners(batch: DataFrame) -> DataFrame:
-        # One file per date and batch: cluster the winners by date before writing.
-        return latest_rows(batch, LEG_KEY, LEG_WINNER).repartition("flight_date")
+        # Cluster the winners by date so each date gets few files; with adaptive
+        # execution a date holding many legs is split over several tasks
+        # instead of landing in one.
+        return latest_rows(batch, LEG_KEY, LEG_WINNER).hint("rebalance", "flight_date")
 
     sink = _versioned_sink(
         root,
