@@ -64,6 +64,8 @@ def clean_ontime_archives_job(spark: SparkSession, data_dir: str) -> DataFrame:
     inventory.where(~F.col("readable")).write.mode("overwrite").parquet(f"{out}/unreadable")
     records = archives.read_archive_members(packed)
     # The unpacked lines feed three outputs; store them once instead of unzipping three times.
+    # Reading them back splits by Parquet row group, so an archive that holds
+    # most of the lines is unzipped in one task but checked by many.
     staged = f"{out}/members"
     records.write.mode("overwrite").parquet(staged)
     records = spark.read.parquet(staged)
