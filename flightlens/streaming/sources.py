@@ -44,6 +44,21 @@ def read_folder_stream(
     return reader.parquet(folder)
 
 
+def from_kafka_records(records: DataFrame) -> DataFrame:
+    """Flight messages from Kafka records: the key is the message id, the value the bracketed text."""
+    return records.select(
+        F.col("key").cast("string").cast("bigint").alias("msg_id"),
+        F.col("topic"),
+        F.col("timestamp").alias("published_at"),
+        F.col("value").cast("string").alias("value"),
+    )
+
+
+def to_kafka_records(messages: DataFrame) -> DataFrame:
+    """Kafka records (``key``, ``value``) of stored messages: the message id as key, the text as value."""
+    return messages.select(F.col("msg_id").cast("string").alias("key"), F.col("value"))
+
+
 def read_kafka_stream(spark: SparkSession, servers: str, topic: str) -> DataFrame:
     """Messages of a Kafka topic from the earliest offset; needs the Kafka connector on the classpath.
 
@@ -56,12 +71,7 @@ def read_kafka_stream(spark: SparkSession, servers: str, topic: str) -> DataFram
         .option("startingOffsets", "earliest")
         .load()
     )
-    return raw.select(
-        F.col("key").cast("string").cast("bigint").alias("msg_id"),
-        F.col("topic"),
-        F.col("timestamp").alias("published_at"),
-        F.col("value").cast("string").alias("value"),
-    )
+    return from_kafka_records(raw)
 
 
 def publish_to_kafka(messages: DataFrame, servers: str, topic: str) -> None:
@@ -71,7 +81,7 @@ def publish_to_kafka(messages: DataFrame, servers: str, topic: str) -> None:
     the same ``msg_id`` and text, and a consumer can drop repeats by key.
     """
     (
-        messages.select(F.col("msg_id").cast("string").alias("key"), F.col("value"))
+        to_kafka_records(messages)
         .write.format("kafka")
         .option("kafka.bootstrap.servers", servers)
         .option("topic", topic)

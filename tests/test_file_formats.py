@@ -13,6 +13,7 @@ from flightlens.schema import FLIGHT_FIELDS, RAW_FIELDS
 from flightlens.sources.flight_lines import flights_from_line_files, parse_flight_lines
 from flightlens.sources.ontime import accepted_records, checked_records, drop_headers, read_ontime_csv
 from flightlens.sources.text_formats import write_flight_lines
+from flightlens.streaming.sources import from_kafka_records, to_kafka_records
 
 
 def nine(df):
@@ -85,3 +86,18 @@ def test_ontime_csv_is_quote_aware(spark, tmp_path):
     cleaned = accepted_records(checked_records(raw, keys), tuple(keys)).collect()
     assert sorted(r["carrier"] for r in cleaned) == ["MQ", "MQ", "PA (1)"]
     assert {r["arr_delay"] for r in cleaned} == {-14.0, None}
+
+
+def test_kafka_records_round_trip(spark, odd_dir):
+    messages = spark.read.parquet(f"{odd_dir}/flight_lines.parquet")
+    records = to_kafka_records(messages)
+    # Kafka stores key and value as bytes and adds the topic and a timestamp per record.
+    stored = records.select(
+        F.col("key").cast("binary").alias("key"),
+        F.col("value").cast("binary").alias("value"),
+        F.lit("flights").alias("topic"),
+        F.current_timestamp().alias("timestamp"),
+    )
+    back = from_kafka_records(stored).select("msg_id", "value")
+    assert back.exceptAll(messages.select("msg_id", "value")).count() == 0
+    assert messages.select("msg_id", "value").exceptAll(back).count() == 0
