@@ -8,6 +8,7 @@ every shuffle of an aggregate, pruned scans and partition pruning.
 from __future__ import annotations
 
 import pytest
+from pyspark.sql import functions as F
 
 from flightlens.operators import metrics
 from flightlens.plans import batch, trips
@@ -70,3 +71,21 @@ def test_year_filter_prunes_stored_partitions(spark, small_dir, tmp_path):
     text = plan_of(kept)
     assert "PartitionFilters: [isnotnull(year" in text and "(year#" in text, text
     assert kept.count() == stored.where("year(flight_date) = 2008").count()
+
+
+def test_hot_group_of_copies_is_combined_before_the_shuffle(spark):
+    # Made-up messages: a third of all rows are copies of one message.
+    ids = spark.range(30_000).repartition(8)
+    hot = F.col("id") % 3 == 0
+    lines = ids.select(
+        F.when(hot, F.lit(7)).otherwise(F.col("id") + 100).alias("msg_id"),
+        F.when(hot, F.lit("(2,2008-03-04,AA,1,ORD,CMI,0800,1.0,2.0)"))
+        .otherwise(F.format_string("(2,2008-03-04,AA,%d,ORD,CMI,0800,1.0,2.0)", F.col("id")))
+        .alias("value"),
+    )
+    traffic = metrics.airport_traffic(parse_flight_lines(lines))
+    text = plan_of(traffic)
+    # The copies are reduced inside each task (partial first) before the msg_id shuffle.
+    assert "partial_first(" in text and "hashpartitioning(msg_id" in text, text
+    counts = {r.airport: r.movements for r in traffic.collect()}
+    assert counts == {"ORD": 20_001, "CMI": 20_001}
