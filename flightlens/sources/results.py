@@ -76,6 +76,12 @@ def _fs_path(spark: SparkSession, path: str):
     return hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hadoop_path
 
 
+def _number_after(name: str, prefix: str) -> int | None:
+    """The number in a folder name like ``version=12``, or None for any other name."""
+    rest = name[len(prefix):] if name.startswith(prefix) else ""
+    return int(rest) if rest.isdigit() else None
+
+
 def _stored_schema(spark: SparkSession, root: str):
     """The columns of a keyed table as its first write recorded them, or None before that."""
     fs, folder = _fs_path(spark, f"{root}/{SCHEMA_FOLDER}")
@@ -86,17 +92,16 @@ def _stored_schema(spark: SparkSession, root: str):
 
 def _newest_base(spark: SparkSession, root: str, before: int | None = None) -> tuple[str, int] | None:
     """Path and version of the newest committed base snapshot (below ``before`` if given)."""
-    jvm = spark.sparkContext._jvm
-    folder = jvm.org.apache.hadoop.fs.Path(f"{root}/{BASE_FOLDER}")
-    fs = folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    fs, folder = _fs_path(spark, f"{root}/{BASE_FOLDER}")
     if not fs.exists(folder):
         return None
     best = None
     for status in fs.listStatus(folder):
         name = status.getPath().getName()
-        if not name.startswith("upto=") or not fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
+        upto = _number_after(name, "upto=")
+        committed = f"{root}/{BASE_FOLDER}/{name}/_SUCCESS"
+        if upto is None or not fs.exists(_fs_path(spark, committed)[1]):
             continue
-        upto = int(name[len("upto="):])
         if (before is None or upto < before) and (best is None or upto > best[1]):
             best = (f"{root}/{BASE_FOLDER}/{name}", upto)
     return best
@@ -110,10 +115,9 @@ def _version_folders(spark: SparkSession, root: str, after: int, before: int | N
     found = []
     for status in fs.listStatus(folder):
         name = status.getPath().getName()
-        if status.isDirectory() and name.startswith("version="):
-            version = int(name[len("version="):])
-            if version > after and (before is None or version < before):
-                found.append(f"{root}/{name}")
+        version = _number_after(name, "version=")
+        if status.isDirectory() and version is not None and version > after and (before is None or version < before):
+            found.append(f"{root}/{name}")
     return found
 
 
