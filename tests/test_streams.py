@@ -165,3 +165,13 @@ def test_timed_trigger_stops_and_resumes(spark, odd_dir):
     # Resuming from the same checkpoint processes only what is left.
     jobs.run_stream(writer(), f"{folder}/checkpoint")
     same(jobs.read_current(spark, f"{folder}/answer", ["airport"]), batch.airport_traffic_job(spark, odd_dir))
+
+
+def test_keyed_table_skips_folders_that_are_not_versions(spark, odd_dir):
+    folder = workspace(spark, "tests", uuid.uuid4().hex)
+    writes = winning_writes(table(spark, odd_dir, "result_writes"))
+    append_version(writes, folder, 0)
+    # A stray folder left by some other tool, and a snapshot that never committed.
+    os.makedirs(f"{folder}/version=latest")
+    os.makedirs(f"{folder}/_base/upto=5")
+    same(read_keyed_table(spark, folder, WRITE_KEYS, WRITE_ORDER), latest_rows(writes, WRITE_KEYS, WRITE_ORDER))
