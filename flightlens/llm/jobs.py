@@ -3,9 +3,11 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from flightlens.llm.near_duplicates import near_duplicate_groups
-from flightlens.llm.quality_ledger import passes, quality_ledger
+from flightlens.llm.quality_ledger import SPACES, passes, quality_ledger
+from flightlens.llm.repeated_passages import remove_repeated_passages
 from flightlens.llm.url_rules import judge_urls
 from flightlens.plans.common import table
 
@@ -38,3 +40,10 @@ def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
 def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's group of near copies by two-word shingles, and whether it is the one to keep."""
     return near_duplicate_groups(table(spark, data_dir, "documents"), words=2)
+
+
+def documents_without_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is left of every document without the passages that earlier documents hold."""
+    cleaned = remove_repeated_passages(table(spark, data_dir, "documents"))
+    words = F.filter(F.split(F.coalesce("text", F.lit("")), SPACES), lambda word: word != "")
+    return cleaned.select("doc_id", "n_words", "n_removed", F.sha2(F.array_join(words, " "), 256).alias("kept_sha256"))

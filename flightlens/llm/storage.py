@@ -9,11 +9,25 @@ from pyspark.sql import DataFrame
 from flightlens.plans.common import shared_folder
 
 
+#: Spark's setting that removes a query's shuffle files as soon as the query has ended.
+_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
+
 def stored(frame: DataFrame, name: str) -> DataFrame:
     """``frame`` written once as Parquet in the cluster's shared folder and read back.
 
     Reading back also gives Spark the true size, so a small table can be broadcast in later joins.
+    The shuffle files behind the table are removed once it is written.
     """
-    path = f"{shared_folder(frame.sparkSession)}/{name}-{uuid.uuid4().hex}"
-    frame.write.parquet(path)
-    return frame.sparkSession.read.schema(frame.schema).parquet(path)
+    spark = frame.sparkSession
+    path = f"{shared_folder(spark)}/{name}-{uuid.uuid4().hex}"
+    before = spark.conf.get(_CLEANUP, None)
+    spark.conf.set(_CLEANUP, "true")
+    try:
+        frame.write.parquet(path)
+    finally:
+        if before is None:
+            spark.conf.unset(_CLEANUP)
+        else:
+            spark.conf.set(_CLEANUP, before)
+    return spark.read.schema(frame.schema).parquet(path)
