@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flightlens.llm.near_duplicates import near_duplicate_groups
+from flightlens.llm.packing import pack_pieces, token_pieces
 from flightlens.llm.quality_ledger import SPACES, passes, quality_ledger
 from flightlens.llm.repeated_passages import remove_repeated_passages
 from flightlens.llm.url_rules import judge_urls
@@ -47,3 +50,13 @@ def documents_without_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
     cleaned = remove_repeated_passages(table(spark, data_dir, "documents"))
     words = F.filter(F.split(F.coalesce("text", F.lit("")), SPACES), lambda word: word != "")
     return cleaned.select("doc_id", "n_words", "n_removed", F.sha2(F.array_join(words, " "), 256).alias("kept_sha256"))
+
+
+def vocabulary_file() -> str:
+    """The byte-level BPE ranks in the folder that the environment variable TOKENIZER_DIR names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
+
+
+def packed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's token pieces with their places in training sequences of 2,048 tokens."""
+    return pack_pieces(token_pieces(table(spark, data_dir, "documents"), vocabulary_file()))

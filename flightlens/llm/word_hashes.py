@@ -73,16 +73,34 @@ class Words(NamedTuple):
     data: np.ndarray
 
 
-def hash_words(texts: pa.Array, lower: bool = False) -> Words:
-    """The words of every text of a string array, nulls as texts without words. ``lower`` folds A-Z."""
+def _bytes_of(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The bytes of all texts in a row, and where each text begins (one more than texts)."""
     if texts.null_count:
         texts = texts.fill_null("")
     wide = np.int64 if pa.types.is_large_string(texts.type) else np.int32
     _, offsets, data = texts.buffers()
     bounds = np.frombuffer(offsets, wide)[texts.offset : texts.offset + len(texts) + 1].astype(np.int64)
     data = np.frombuffer(data, np.uint8) if data is not None and data.size else np.zeros(0, np.uint8)
-    data = data[bounds[0] : bounds[-1]]
-    bounds = bounds - bounds[0]
+    return data[bounds[0] : bounds[-1]], bounds - bounds[0]
+
+
+def _hash_spans(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, table: np.ndarray) -> np.ndarray:
+    """The hash of the bytes of each span; spans are in order and don't overlap."""
+    hashes, at = np.empty(len(starts), np.uint64), 0
+    while at < len(starts):
+        to = max(at + 1, int(np.searchsorted(ends, starts[at] + _BLOCK)))
+        low, high = starts[at], ends[to - 1]
+        up, down = _tables(int(high - low) + 1)
+        sums = np.zeros(high - low + 1, np.uint64)
+        np.cumsum(table[data[low:high]] * up[: high - low], dtype=np.uint64, out=sums[1:])
+        hashes[at:to] = mix((sums[ends[at:to] - low] - sums[starts[at:to] - low]) * down[starts[at:to] - low])
+        at = to
+    return hashes
+
+
+def hash_words(texts: pa.Array, lower: bool = False) -> Words:
+    """The words of every text of a string array, nulls as texts without words. ``lower`` folds A-Z."""
+    data, bounds = _bytes_of(texts)
     inside = np.zeros(len(data) + 1, bool)
     inside[:-1] = (data != 32) & (data - np.uint8(9) > 4)
     begins, stops = inside.copy(), inside[:-1] & ~inside[1:]
@@ -93,18 +111,27 @@ def hash_words(texts: pa.Array, lower: bool = False) -> Words:
     begins[edges] = True
     stops[edges - 1] = True
     starts, ends = np.flatnonzero(begins), np.flatnonzero(stops) + 1
-    table, hashes, at = _LOWER if lower else _BYTE, np.empty(len(starts), np.uint64), 0
-    while at < len(starts):
-        to = max(at + 1, int(np.searchsorted(ends, starts[at] + _BLOCK)))
-        low, high = starts[at], ends[to - 1]
-        up, down = _tables(int(high - low) + 1)
-        sums = np.zeros(high - low + 1, np.uint64)
-        np.cumsum(table[data[low:high]] * up[: high - low], dtype=np.uint64, out=sums[1:])
-        hashes[at:to] = mix((sums[ends[at:to] - low] - sums[starts[at:to] - low]) * down[starts[at:to] - low])
-        at = to
+    hashes = _hash_spans(data, starts, ends, _LOWER if lower else _BYTE)
     return Words(hashes, np.searchsorted(starts, bounds), starts, ends, data)
 
 
+def hash_chunks(texts: pa.Array) -> Words:
+    """The texts cut in front of each run of white space that follows a word.
+
+    Every byte belongs to one chunk: white space and the word after it, or the white space at the
+    end of a text.
+    """
+    data, bounds = _bytes_of(texts)
+    space = (data == 32) | (data - np.uint8(9) <= 4)
+    begins = np.zeros(len(data), bool)
+    begins[1:] = space[1:] & ~space[:-1]
+    filled = bounds[:-1][np.diff(bounds) > 0]
+    begins[filled] = True
+    starts = np.flatnonzero(begins)
+    ends = np.append(starts[1:], len(data))[: len(starts)]
+    return Words(_hash_spans(data, starts, ends, _BYTE), np.searchsorted(starts, bounds), starts, ends, data)
+
+
 def text_blocks(batch: pa.RecordBatch, column: str, most_bytes: int = 1 << 19) -> Iterator[pa.RecordBatch]:
     """The batch in slices with about ``most_bytes`` of text each; a longer text is a slice of its own."""
     if not len(batch):
