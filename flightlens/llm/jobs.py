@@ -7,6 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from flightlens.llm.contamination import find_contamination
 from flightlens.llm.near_duplicates import near_duplicate_groups
 from flightlens.llm.packing import pack_pieces, token_pieces
 from flightlens.llm.quality_ledger import SPACES, passes, quality_ledger
@@ -60,3 +61,8 @@ def vocabulary_file() -> str:
 def packed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's token pieces with their places in training sequences of 2,048 tokens."""
     return pack_pieces(token_pieces(table(spark, data_dir, "documents"), vocabulary_file()))
+
+
+def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document that holds a benchmark item, with the item and how much of it is there."""
+    return find_contamination(table(spark, data_dir, "documents"), table(spark, data_dir, "benchmark"))

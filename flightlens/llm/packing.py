@@ -192,7 +192,7 @@ def pack_pieces(pieces: DataFrame, capacity: int = 2048) -> DataFrame:
 
     def pack_group(group: pd.DataFrame) -> pd.DataFrame:
         sequence, offset = pack(group["length"].to_numpy(), capacity)
-        return group.assign(sequence_id=(group["_group"] << 32) | sequence, offset=offset).drop(columns="_group")
+        return group.assign(sequence_id=group["_group"] * 2**32 + sequence, offset=offset).drop(columns="_group")
 
     schema = ", ".join(f"`{field.name}` {field.dataType.simpleString()}" for field in pieces.schema)
     return dealt.groupBy("_group").applyInPandas(pack_group, f"{schema}, sequence_id long, offset long")
