@@ -24,7 +24,7 @@ K1, B, BLOCK = 1.2, 0.75, 64
 #: Benchmark items per index; larger benchmarks are searched index by index.
 ITEMS_PER_INDEX = 20_000
 #: Words that more than this share of documents hold are left out of items that have enough others.
-COMMON, ENOUGH = 0.01, 8
+COMMON, ENOUGH = 0.03, 8
 SHINGLE = 5
 
 

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flightlens.llm.contamination import find_contamination
+from flightlens.llm.html_text import extract_text
 from flightlens.llm.near_duplicates import near_duplicate_groups
 from flightlens.llm.packing import pack_pieces, token_pieces
 from flightlens.llm.quality_ledger import SPACES, passes, quality_ledger
@@ -66,3 +67,8 @@ def packed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document that holds a benchmark item, with the item and how much of it is there."""
     return find_contamination(table(spark, data_dir, "documents"), table(spark, data_dir, "benchmark"))
+
+
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The visible text of every page."""
+    return extract_text(table(spark, data_dir, "pages"))
