@@ -7,6 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from flightlens.llm import toxicity
 from flightlens.llm.contamination import find_contamination
 from flightlens.llm.html_text import extract_text
 from flightlens.llm.near_duplicates import near_duplicate_groups
@@ -24,6 +25,9 @@ URL_RULES = [
     ("org", "/fr/", "allow"),
 ]
 
+#: Documents that score this much or more count as toxic.
+TOXIC_FROM = 0.3
+
 
 def page_url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every page's host, path, the rule that decides about it, and the verdict."""
@@ -72,3 +76,15 @@ def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
 def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The visible text of every page."""
     return extract_text(table(spark, data_dir, "pages"))
+
+
+def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's toxicity score and verdict, learned from three quarters of the labels."""
+    documents, labels = table(spark, data_dir, "documents"), table(spark, data_dir, "labels")
+    model = toxicity.learn(documents, labels.where(~toxicity.is_held_out(F.col("doc_id"))))
+    return toxicity.score_documents(documents, model).select(
+        "doc_id",
+        toxicity.is_held_out(F.col("doc_id")).alias("held_out"),
+        "score",
+        (F.col("score") >= TOXIC_FROM).cast("int").alias("predicted"),
+    )
