@@ -26,6 +26,8 @@ SEPARATORS = " .-_*~'"
 #: Costs in natural-log units; a changed character must make the word that much likelier.
 SUBSTITUTED, SKIPPED, REPEATED = 1.0, 0.3, 0.5
 
+#: Punctuation that ends a sentence rather than a word.
+_CLOSING = " .,;:!?"
 _LEET = "0-9@$!|+€"
 #: A look-alike or separator between letters or before two, or a letter three times, somewhere in a word.
 _SUSPICIOUS = re.compile(rf"[^\W\d_][{_LEET}.\-_*~]{{1,2}}[^\W\d_]|^\W*[{_LEET}][^\W\d_]{{2}}|([^\W\d_])\1\1")
@@ -66,12 +68,12 @@ class Restorer:
 
     def restored(self, word: str) -> str:
         """The likeliest reading of a lower-cased word that looks disguised; empty for any other."""
-        return self._decode(word) if _SUSPICIOUS.search(word) else ""
+        return self._decode(word.rstrip(_CLOSING)) if _SUSPICIOUS.search(word) else ""
 
     def spaced_words(self, text: str) -> list[str]:
         """The likeliest reading of each stretch of single characters in a lower-cased text."""
         padded = f" {text} "
-        return [self._decode(match[0]) for match in _STRETCH.finditer(padded)] if _SPACED.search(padded) else []
+        return [self._decode(match[0].rstrip(_CLOSING)) for match in _STRETCH.finditer(padded)] if _SPACED.search(padded) else []
 
     def _decode(self, seen: str) -> str:
         seen = seen[:64]  # longer stretches are data, not words
