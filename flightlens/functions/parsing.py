@@ -12,9 +12,9 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Whole-text patterns for the typed fields.
-INTEGER_PATTERN = r"^[+-]?[0-9]+$"
-DECIMAL_PATTERN = r"^[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)([eE][+-]?[0-9]+)?$"
-DATE_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
+INTEGER_PATTERN = r"\A[+-]?[0-9]+\z"
+DECIMAL_PATTERN = r"\A[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)([eE][+-]?[0-9]+)?\z"
+DATE_PATTERN = r"\A[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
 
 
 # The white-space characters trimmed around values: space, tab, LF, VT, FF, CR.
@@ -36,7 +36,8 @@ def typed_value(text: Column, kind: str) -> Column:
     if kind == "int":
         return F.when(text.rlike(INTEGER_PATTERN), text.try_cast("int"))
     if kind == "decimal":
-        return F.when(text.rlike(DECIMAL_PATTERN), text.try_cast("double"))
+        value = text.try_cast("double")  # infinite when too large for a double
+        return F.when(text.rlike(DECIMAL_PATTERN) & (F.abs(value) < float("inf")), value)
     if kind == "date":
         return F.when(text.rlike(DATE_PATTERN), F.try_to_date(text, "yyyy-MM-dd"))
     if kind == "text":

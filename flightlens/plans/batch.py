@@ -36,12 +36,12 @@ def parse_flight_lines_job(spark: SparkSession, data_dir: str) -> DataFrame:
     # from the messages if an executor holding them is lost.
     outcomes = message_outcomes(table(spark, data_dir, "flight_lines")).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        write_flights(accepted_messages(outcomes), f"{out}/flights", mode="overwrite")
+        accepted = accepted_messages(outcomes)
+        write_flights(accepted, f"{out}/flights", mode="overwrite")
         rejected_messages(outcomes).write.mode("overwrite").parquet(f"{out}/quarantine")
     finally:
         outcomes.unpersist()
-    stored = spark.read.parquet(f"{out}/flights")
-    return stored.select("msg_id", *FLIGHT_FIELDS)
+    return spark.read.schema(accepted.schema).parquet(f"{out}/flights").select("msg_id", *FLIGHT_FIELDS)
 
 
 def flight_line_rejects_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -194,7 +194,7 @@ def export_route_delay_report_job(spark: SparkSession, data_dir: str) -> DataFra
 def _load_and_report(spark: SparkSession, ranked: DataFrame, name: str, keys: list[str]) -> DataFrame:
     root = workspace(spark, "results", name)
     load_results(ranked, root, keys, mode="overwrite")
-    current = lookup_results(spark, root, keys)
+    current = lookup_results(spark, root, keys, ranked.schema)
     write_report(current, workspace(spark, "reports", name), mode="overwrite")
     return current
 

@@ -35,11 +35,12 @@ def clean_ontime_records_job(spark: SparkSession, data_dir: str) -> DataFrame:
     # Both outputs come from one pass; lost cached blocks are recomputed from the extracts.
     outcomes = record_outcomes(table(spark, data_dir, "ontime_raw"), RAW_KEYS).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        write_flights(accepted_records(outcomes, RAW_KEYS), f"{out}/flights", mode="overwrite")
+        accepted = accepted_records(outcomes, RAW_KEYS)
+        write_flights(accepted, f"{out}/flights", mode="overwrite")
         rejected_records(outcomes, RAW_KEYS).write.mode("overwrite").parquet(f"{out}/quarantine")
     finally:
         outcomes.unpersist()
-    return spark.read.parquet(f"{out}/flights").select(*RAW_KEYS, *FLIGHT_FIELDS)
+    return spark.read.schema(accepted.schema).parquet(f"{out}/flights").select(*RAW_KEYS, *FLIGHT_FIELDS)
 
 
 def raw_record_rejects_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -75,10 +76,11 @@ def clean_ontime_archives_job(spark: SparkSession, data_dir: str) -> DataFrame:
     outcomes = checked_records(records, list(ARCHIVE_KEYS)).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         rejected_records(outcomes, ARCHIVE_KEYS).write.mode("overwrite").parquet(f"{out}/quarantine")
-        write_flights(accepted_records(outcomes, ARCHIVE_KEYS), f"{out}/flights", mode="overwrite")
+        accepted = accepted_records(outcomes, ARCHIVE_KEYS)
+        write_flights(accepted, f"{out}/flights", mode="overwrite")
     finally:
         outcomes.unpersist()
-    stored = spark.read.parquet(f"{out}/flights").select(*ARCHIVE_KEYS, *FLIGHT_FIELDS)
+    stored = spark.read.schema(accepted.schema).parquet(f"{out}/flights").select(*ARCHIVE_KEYS, *FLIGHT_FIELDS)
     write_flight_lines(stored, f"{out}/lines", mode="overwrite")
     return stored
 

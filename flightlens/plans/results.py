@@ -20,8 +20,9 @@ def _current(spark: SparkSession, data_dir: str) -> DataFrame:
 def compact_result_writes_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The current result tables from the write log, stored per table and sorted by origin."""
     path = workspace(spark, "result_store")
-    write_result_tables(_current(spark, data_dir), path, mode="overwrite")
-    stored = spark.read.parquet(path)
+    current = _current(spark, data_dir)
+    write_result_tables(current, path, mode="overwrite")
+    stored = spark.read.schema(current.schema).parquet(path)
     return stored.select("result_table", "origin", "dest", "carrier", "mean_delay", "batch_id", "written_at")
 
 

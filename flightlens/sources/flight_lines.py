@@ -13,7 +13,7 @@ the generated code stays small.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flightlens.functions.parsing import nullif_empty, strip_whitespace, typed_value
@@ -57,25 +57,27 @@ def parse_messages(lines: DataFrame, keep: list[str]) -> DataFrame:
         if FIELD_KINDS[name] != "text":
             all_valid = all_valid & (F.col(_raw(name)).isNull() | F.col(name).isNotNull())
     reason = F.coalesce(F.col("_shape"), F.when(~all_valid, F.lit("bad_value")))
-    return step4.select(*keep, reason.alias("reason"), *FLIGHT_FIELDS)
+    parsed = step4.select(*keep, reason.alias("reason"), *FLIGHT_FIELDS)
+    # Spark pushes no filter below a generator, so a filter on the result tests the parsed
+    # columns instead of splitting the line again for each of them. It needs no shuffle.
+    return parsed.select(F.inline(F.array(F.struct(*parsed.columns))))
 
 
-def message_outcomes(lines: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+def message_outcomes(lines: DataFrame, keep: tuple[str, ...] = (), only: Column | None = None) -> DataFrame:
     """Every distinct message: ``msg_id``, ``keep``, ``reason``, ``value`` and the nine typed fields.
 
     ``reason`` is null for an accepted message. ``value`` keeps the stored text
     of a rejected message and is null for accepted ones, so the shuffle of the
     de-duplication carries the text only for the few lines that need it.
 
-    The de-duplication sits between the parser and any filter on ``reason``.
-    A filter placed directly on the parser's output would be pushed down
-    through its projections and inline the split of the line into every
-    field test; above the aggregate it tests one computed column.
+    ``only`` keeps some of the outcomes before the copies of a message are
+    dropped, so only their rows are shuffled. Copies are equal, which makes the
+    answer the same as filtering afterwards.
     """
     parsed = parse_messages(lines, ["msg_id", *keep, "value"])
     rejected_text = F.when(F.col("reason").isNotNull(), F.col("value"))
     unique = parsed.select("msg_id", *keep, "reason", rejected_text.alias("value"), *FLIGHT_FIELDS)
-    return unique.dropDuplicates(["msg_id"])
+    return (unique if only is None else unique.where(only)).dropDuplicates(["msg_id"])
 
 
 def accepted_messages(outcomes: DataFrame) -> DataFrame:
@@ -95,12 +97,12 @@ def parse_flight_lines(lines: DataFrame) -> DataFrame:
     different ids with equal text stay separate flights. Catalyst prunes the
     shuffle on ``msg_id`` to the fields a consumer reads.
     """
-    return accepted_messages(message_outcomes(lines))
+    return accepted_messages(message_outcomes(lines, only=F.col("reason").isNull()))
 
 
 def flight_line_rejects(lines: DataFrame) -> DataFrame:
     """Messages the parser rejects, one row per distinct ``msg_id``, with the stored text and the reason."""
-    return rejected_messages(message_outcomes(lines))
+    return rejected_messages(message_outcomes(lines, only=F.col("reason").isNotNull()))
 
 
 def line_outcomes(lines: DataFrame) -> DataFrame:
@@ -117,10 +119,7 @@ def read_flight_line_files(spark: SparkSession, paths: str | list[str]) -> DataF
 def flights_from_line_files(spark: SparkSession, paths: str | list[str]) -> DataFrame:
     """The typed flights of line files: every accepted line is one flight, repeats included.
 
-    Lines in files carry no message id, so nothing is de-duplicated. Without
-    an aggregate to stop it, the filter on ``reason`` is inlined into the field
-    checks and they run twice; for repeated reads store the result with
-    ``write_flights`` and read the Parquet table instead.
+    Lines in files carry no message id, so nothing is de-duplicated.
     """
     parsed = parse_messages(read_flight_line_files(spark, paths), ["source_file"])
     return parsed.where(F.col("reason").isNull()).select("source_file", *FLIGHT_FIELDS)

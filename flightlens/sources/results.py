@@ -23,6 +23,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructField, StructType
 
 # The key columns of each table in the result store.
 RESULT_KEYS = {
@@ -177,6 +178,10 @@ def compact_versions(
     current.write.mode("append").partitionBy(*partition_by).parquet(target)
 
 
+# The partition column of a stored version.
+VERSION_FIELD = StructField("version", LongType())
+
+
 def load_results(
     df: DataFrame, root: str, keys: list[str], layout: str = "origin", mode: str = "errorifexists"
 ) -> None:
@@ -189,9 +194,15 @@ def load_results(
     ordered.withColumn("version", F.lit(0).cast("bigint")).write.mode(mode).partitionBy("version").parquet(root)
 
 
-def lookup_results(spark: SparkSession, root: str, keys: list[str], **where: object) -> DataFrame:
-    """Current rows of a keyed table, optionally only those equal to ``where`` (pushed to the scan)."""
-    versions = spark.read.parquet(root)
+def lookup_results(
+    spark: SparkSession, root: str, keys: list[str], schema: StructType | None = None, **where: object
+) -> DataFrame:
+    """Current rows of a keyed table, optionally only those equal to ``where`` (pushed to the scan).
+
+    ``schema`` names the result columns; with it a table stored without rows reads as no rows.
+    """
+    reader = spark.read if schema is None else spark.read.schema(StructType([*schema.fields, VERSION_FIELD]))
+    versions = reader.parquet(root)
     for name, value in where.items():
         versions = versions.where(F.col(name) == F.lit(value))
     return latest_rows(versions, keys).drop("version")
@@ -251,12 +262,13 @@ def write_result_tables(results: DataFrame, root: str, mode: str = "errorifexist
     )
 
 
-def preview_results(df: DataFrame, rows: int = 10, title: str | None = None) -> None:
+def preview_results(df: DataFrame, rows: int | None = 10, title: str | None = None) -> None:
     """Print the first ``rows`` rows of a result on the driver's console, untruncated.
 
     Only ``rows`` rows are fetched (a limit pushed into the plan), so this is
-    safe on a table of any size.
+    safe on a table of any size. ``None`` prints them all, for listings that a
+    watchlist bounds.
     """
     if title:
         print(title)
-    df.show(rows, truncate=False)
+    df.show(df.count() if rows is None else rows, truncate=False)

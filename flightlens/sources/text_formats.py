@@ -34,6 +34,10 @@ def write_flight_lines(flights: DataFrame, path: str, mode: str = "errorifexists
     flights.select(flight_line().alias("value")).write.mode(mode).text(path)
 
 
+# White space around a value is part of it; Spark's CSV writer trims it by default.
+EXACT_TEXT = {"ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
+
+
 def write_flight_csv(flights: DataFrame, path: str, mode: str = "errorifexists") -> None:
     """Store the nine flight fields as plain comma-separated text; null is an empty field."""
     (
@@ -42,6 +46,7 @@ def write_flight_csv(flights: DataFrame, path: str, mode: str = "errorifexists")
         .option("header", "false")
         .option("nullValue", "")
         .option("dateFormat", "yyyy-MM-dd")
+        .options(**EXACT_TEXT)
         .csv(path)
     )
 
@@ -59,7 +64,7 @@ def read_flight_csv(spark: SparkSession, path: str) -> DataFrame:
 
 def write_report(df: DataFrame, path: str, mode: str = "errorifexists") -> None:
     """Write a result as tab-separated text with a header line, in one folder."""
-    df.write.mode(mode).option("sep", "\t").option("header", "true").csv(path)
+    df.write.mode(mode).option("sep", "\t").option("header", "true").options(**EXACT_TEXT).csv(path)
 
 
 def read_report(spark: SparkSession, path: str, schema: str) -> DataFrame:

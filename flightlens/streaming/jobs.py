@@ -245,7 +245,7 @@ def stream_airport_carrier_delay(
             ["origin", "carrier"],
             compact_every=compact_every,
             show=shown,
-            rows=1000,
+            rows=None,
             title="airport carriers changed",
         )
     )
@@ -267,7 +267,7 @@ def stream_airport_dest_delay(
             ["origin", "dest"],
             compact_every=compact_every,
             show=shown,
-            rows=1000,
+            rows=None,
             title="airport destinations changed",
         )
     )
@@ -289,7 +289,7 @@ def stream_route_carrier_delay(
             ["origin", "dest", "carrier"],
             compact_every=compact_every,
             show=shown,
-            rows=1000,
+            rows=None,
             title="route carriers changed",
         )
     )
@@ -311,7 +311,7 @@ def stream_route_arrival_delay(
             ["origin", "dest"],
             compact_every=compact_every,
             show=shown,
-            rows=1000,
+            rows=None,
             title="routes changed",
         )
     )
