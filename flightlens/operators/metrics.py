@@ -10,7 +10,7 @@ shuffle and never lands whole in one task.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from flightlens.schema import REQUIRED
@@ -71,6 +71,36 @@ def route_arrival_delay(flights: DataFrame) -> DataFrame:
     return mean_delay(flights, ["origin", "dest"], "arr_delay", REQUIRED["route_delay"])
 
 
+# The keyed tables of mean delays: their keys and the delay that each averages.
+MEAN_TABLES = {
+    "airport_carrier": (["origin", "carrier"], "dep_delay"),
+    "airport_dest": (["origin", "dest"], "dep_delay"),
+    "route_carrier": (["origin", "dest", "carrier"], "arr_delay"),
+    "route_delay": (["origin", "dest"], "arr_delay"),
+}
+
+
+def keyed_means(flights: DataFrame, only: dict[str, Column] | None = None) -> DataFrame:
+    """All keyed tables of mean delays in one pass: ``result_table, origin, dest, carrier, mean_delay, flights``.
+
+    A flight is listed once for each table that counts it, and one aggregate
+    combines the entries inside each task before the shuffle. Columns outside a
+    table's key are null. ``only`` says per table which flights it may count.
+    """
+    entries = []
+    for name, (keys, measure) in MEAN_TABLES.items():
+        counted = F.lit(True) if only is None else only[name]
+        for field in REQUIRED[name]:
+            counted = counted & F.col(field).isNotNull()
+        parts = [(F.col(k) if k in keys else F.lit(None).cast("string")).alias(k) for k in ("origin", "dest", "carrier")]
+        entries.append(F.when(counted, F.struct(F.lit(name).alias("result_table"), *parts, F.col(measure).alias("delay"))))
+    listed = flights.select(F.explode(F.array(*entries)).alias("entry")).where(F.col("entry").isNotNull())
+    return listed.select("entry.*").groupBy("result_table", "origin", "dest", "carrier").agg(
+        F.avg("delay").alias("mean_delay"),
+        F.count(F.lit(1)).alias("flights"),
+    )
+
+
 def flights_in_year(flights: DataFrame, year: int) -> DataFrame:
     """Flights dated in ``year``.
 

@@ -69,3 +69,20 @@ def redelivered_flights(flights: DataFrame, key: str = "msg_id", published: str
         F.max(published).alias(f"last_{published}"),
     )
     return grouped.where(F.col("messages") > 1)
+
+
+def compare_results(stored: DataFrame, computed: DataFrame) -> DataFrame:
+    """Stored mean delays beside those computed afresh, one row per key found on either side.
+
+    Both sides hold ``result_table, origin, dest, carrier, mean_delay``, each key
+    once, and ``computed`` also ``flights``. ``found`` says ``'both'``, ``'stored'``
+    or ``'computed'``. The sides are stacked and grouped instead of joined, so
+    the columns that a table's key lacks (null) need no special comparison.
+    """
+    keys = ["result_table", "origin", "dest", "carrier"]
+    sides = stored.select(*keys, F.col("mean_delay").alias("stored_delay")).unionByName(
+        computed.select(*keys, F.col("mean_delay").alias("computed_delay"), "flights"), allowMissingColumns=True
+    )
+    merged = sides.groupBy(*keys).agg(*[F.max(c).alias(c) for c in ("stored_delay", "computed_delay", "flights")])
+    found = F.when(F.col("flights").isNull(), "stored").when(F.col("stored_delay").isNull(), "computed").otherwise("both")
+    return merged.select(*keys, found.alias("found"), "stored_delay", "computed_delay", "flights")

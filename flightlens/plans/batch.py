@@ -11,6 +11,8 @@ from flightlens.plans.common import flights, table, watched_airports, watched_ro
 from flightlens.sources.flight_lines import (
     accepted_messages,
     flight_line_rejects,
+    flights_from_line_files,
+    line_file_rejects,
     line_outcomes,
     message_outcomes,
     rejected_messages,
@@ -44,6 +46,19 @@ def parse_flight_lines_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.schema(accepted.schema).parquet(f"{out}/flights").select("msg_id", *FLIGHT_FIELDS)
 
 
+def read_flight_line_files_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the messages as text files of lines, then load the flights from these files.
+
+    A line break inside a message ends its line, so each piece is judged on its
+    own. Rejected lines go to the quarantine with their reason.
+    """
+    out = workspace(spark, "line_files")
+    messages = table(spark, data_dir, "flight_lines").dropDuplicates(["msg_id"])
+    messages.select(F.coalesce("value", F.lit("")).alias("value")).write.text(f"{out}/lines")
+    line_file_rejects(spark, f"{out}/lines").write.parquet(f"{out}/quarantine")
+    return flights_from_line_files(spark, f"{out}/lines").select(*FLIGHT_FIELDS)
+
+
 def flight_line_rejects_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Messages the parser rejects, with the first reason that applies."""
     return flight_line_rejects(table(spark, data_dir, "flight_lines"))

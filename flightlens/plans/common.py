@@ -1,14 +1,17 @@
-"""Input tables and the per-application work folder shared by the jobs."""
+"""Input tables and the work folders shared by the jobs."""
 
 from __future__ import annotations
 
 import tempfile
+import uuid
+from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flightlens.functions.codes import clean_code
 from flightlens.sources.flight_lines import parse_flight_lines
+from flightlens.sources.results import file_system_path
 
 
 def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -42,18 +45,36 @@ def shared_folder(spark: SparkSession) -> str:
 OUTPUT_DIR_CONF = "spark.flightlens.outputDir"
 
 
+def _output_folder(spark: SparkSession, *parts: str) -> str:
+    base = spark.conf.get(OUTPUT_DIR_CONF, None) or f"{shared_folder(spark)}/flightlens"
+    return "/".join([base.rstrip("/"), *parts])
+
+
 def workspace(spark: SparkSession, *parts: str) -> str:
-    """The folder a job writes below: one folder per Spark application.
+    """A new folder for one run of the job named by ``parts``.
 
-    The base is ``spark.flightlens.outputDir`` when set, otherwise the shared
-    folder. Below it each application gets its own folder named after its
-    id, so running a job again in the same application replaces only what
-    that application wrote, and a new application never overwrites the
-    output of an earlier one.
+    It lies below ``spark.flightlens.outputDir`` when set, otherwise below the
+    shared folder. Every run writes its own folder, named after its start, so
+    results that were read from an earlier run stay valid; ``newest_output``
+    finds the current copy.
     """
-    base = spark.conf.get(OUTPUT_DIR_CONF, None) or f"{shared_folder(spark)}/flightlens"
-    app = spark.conf.get("spark.app.id", None) or spark.sparkContext.applicationId
-    return "/".join([base.rstrip("/"), app, *parts])
+    started = datetime.now(timezone.utc).strftime("%Y%m%dT%H%M%S%f")
+    return f"{_output_folder(spark, *parts)}/{started}-{uuid.uuid4().hex[:8]}"
+
+
+def newest_output(spark: SparkSession, *parts: str, name: str = "") -> str | None:
+    """Where the newest finished run of a job stored its output ``name``, or None before the first.
+
+    A run counts once Spark has marked that output as completely written, so a
+    run that failed half-way leaves the copy before it current.
+    """
+    fs, folder = file_system_path(spark, _output_folder(spark, *parts))
+    runs = [status.getPath().getName() for status in fs.listStatus(folder)] if fs.exists(folder) else []
+    for run in sorted(runs, reverse=True):
+        output = "/".join(filter(None, [_output_folder(spark, *parts), run, name]))
+        if fs.exists(file_system_path(spark, f"{output}/_SUCCESS")[1]):
+            return output
+    return None
 
 
 def watched_airports(watchlists: DataFrame, list_name: str) -> DataFrame:

@@ -56,14 +56,14 @@ def archive_member_inventory_job(spark: SparkSession, data_dir: str) -> DataFram
 def clean_ontime_archives_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Unpack all archives, clean their CSV lines and store flights, in Parquet by year and as lines.
 
-    Archives that do not open are listed in ``unreadable``; rejected lines go
+    Archives that do not open and damaged members are listed in ``unreadable``; rejected lines go
     to ``quarantine``; non-CSV members are skipped by the reader.
     """
     packed = table(spark, data_dir, "archive_files")
     out = workspace(spark, "flights_from_archives")
     inventory = archives.archive_member_inventory(packed, count_lines=False)
     inventory.where(~F.col("readable")).write.mode("overwrite").parquet(f"{out}/unreadable")
-    records = archives.read_archive_members(packed)
+    records = archives.read_archive_members(packed).select(*ARCHIVE_KEYS, *FLIGHT_FIELDS)
     # The unpacked lines feed three outputs; store them once instead of unzipping three times.
     # Reading them back splits by Parquet row group, so an archive that holds
     # most of the lines is unzipped in one task but checked by many.

@@ -6,8 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from flightlens.operators.metrics import filter_airports, filter_routes
-from flightlens.plans.common import table, watched_airports, watched_routes, workspace
+from flightlens.operators.metrics import filter_airports, filter_routes, keyed_means
+from flightlens.operators.quality import compare_results
+from flightlens.plans.common import flights, table, watched_airports, watched_routes, workspace
 from flightlens.sources.results import compact_result_writes, write_result_tables
 
 RESULT_COLUMNS = ["result_table", "origin", "dest", "carrier", "mean_delay"]
@@ -50,3 +51,8 @@ def watched_route_results_job(spark: SparkSession, data_dir: str) -> DataFrame:
     rows = _current(spark, data_dir).where(F.col("result_table").isin("route_carrier", "route_delay"))
     watched = watched_routes(table(spark, data_dir, "watchlists"), "stream_routes")
     return filter_routes(rows, watched).select(*RESULT_COLUMNS)
+
+
+def check_result_store_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored results beside the means of all flights, to find wrong, stale and missing entries."""
+    return compare_results(_current(spark, data_dir), keyed_means(flights(spark, data_dir)))

@@ -1,15 +1,15 @@
 """Streaming jobs run to completion over the published messages.
 
-Each job publishes its input table into a fresh watched folder (a few files,
-each one slice of publish time), runs the stream over it until all files are
-processed, a few files per micro-batch, and returns the answer the stream
+Each job publishes its input table into a fresh watched folder (files of
+bounded size, each one slice of publish time), runs the stream over it until all
+files are processed, in a few micro-batches, and returns the answer the stream
 keeps. Checkpoints live next to the stored answer, so running the same writer
 again resumes instead of recounting.
 """
 
 from __future__ import annotations
 
-import uuid
+import math
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,8 +20,10 @@ from flightlens.sources.results import WRITE_KEYS, WRITE_ORDER, current_results,
 from flightlens.streaming import jobs
 from flightlens.streaming.sources import publish_to_folder, read_folder_stream
 
-FILES = 8
-FILES_PER_TRIGGER = 2
+# A published table has at least so many files, and more once a file would hold more rows than this.
+LEAST_FILES = 8
+ROWS_PER_FILE = 1_000_000
+MICRO_BATCHES = 4
 TOP_K = 10
 # These runs replay a table in a few micro-batches, so they take a base
 # snapshot every two batches; a long-running stream keeps the library default.
@@ -33,15 +35,17 @@ class StreamRun:
 
     def __init__(self, spark: SparkSession, job: str):
         self.spark = spark
-        self.folder = workspace(spark, "streams", job, uuid.uuid4().hex[:12])
+        self.folder = workspace(spark, "streams", job)
 
     def path(self, name: str) -> str:
         return f"{self.folder}/{name}"
 
     def publish(self, df: DataFrame, order_by: str, name: str = "landing") -> DataFrame:
         """Publish ``df`` to a watched folder and return the stream reading it."""
-        publish_to_folder(df, self.path(name), order_by, FILES)
-        return read_folder_stream(self.spark, self.path(name), df.schema, FILES_PER_TRIGGER)
+        # Spark counts the rows of a Parquet table from the files' footers.
+        files = max(LEAST_FILES, math.ceil(df.count() / ROWS_PER_FILE))
+        publish_to_folder(df, self.path(name), order_by, files)
+        return read_folder_stream(self.spark, self.path(name), df.schema, math.ceil(files / MICRO_BATCHES))
 
     def run(self, writer, name: str = "answer") -> None:
         jobs.run_stream(writer, self.path(f"checkpoints/{name}"))
@@ -152,6 +156,36 @@ def stream_route_arrival_delay_job(spark: SparkSession, data_dir: str) -> DataFr
     return current.select("origin", "dest", "mean_delay", "flights")
 
 
+def stream_watched_listings_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The complete listing of the watched airports' and routes' running means after the last micro-batch."""
+    run = StreamRun(spark, "watched_listings")
+    watchlists = table(spark, data_dir, "watchlists")
+    writer = jobs.stream_watched_listings(
+        _lines(run, data_dir),
+        watched_airports(watchlists, "stream_airports"),
+        watched_routes(watchlists, "stream_routes"),
+        run.path("answer"),
+        compact_every=COMPACT_EVERY,
+    )
+    run.run(writer)
+    current = jobs.read_current(spark, run.path("answer"), jobs.LISTING_KEY)
+    return current.select(
+        F.col("result_table").alias("listing"), "position", "origin", "dest", "carrier", "mean_delay", "flights"
+    )
+
+
+def stream_corrected_flights_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One current row per flight after all messages and corrections; rejected ones are quarantined."""
+    run = StreamRun(spark, "corrected_flights")
+    lines = _lines(run, data_dir)
+    corrections = run.publish(table(spark, data_dir, "flight_corrections"), "published_at", "corrections")
+    run.run(jobs.stream_corrected_flights(lines, corrections, run.path("answer"), compact_every=COMPACT_EVERY))
+    run.run(jobs.stream_quarantine(lines, run.path("quarantine/lines")), "rejected_lines")
+    run.run(jobs.stream_quarantine(corrections, run.path("quarantine/corrections")), "rejected_corrections")
+    current = jobs.read_current(spark, run.path("answer"), jobs.LEG_KEY)
+    return current.select(*jobs.LEG_KEY, "day_of_week", "dep_delay", "arr_delay", "published_at", "messages")
+
+
 def stream_batch_traffic_job(spark: SparkSession, data_dir: str) -> DataFrame:
     run = StreamRun(spark, "batch_traffic")
     run.run(jobs.stream_batch_traffic(_lines(run, data_dir), run.path("answer")))

@@ -18,6 +18,7 @@ import functools
 import io
 import sys
 import zipfile
+import zlib
 from collections.abc import Iterator
 
 import pyarrow as pa
@@ -83,6 +84,21 @@ def _open(content: bytes) -> zipfile.ZipFile | None:
         return None
 
 
+# What reading a member raises when it is damaged, encrypted or packed in an unknown way.
+_DAMAGE = (zipfile.BadZipFile, zlib.error, EOFError, OSError, NotImplementedError, RuntimeError)
+
+
+def _is_whole(archive: zipfile.ZipFile, info: zipfile.ZipInfo) -> bool:
+    """Whether a member unpacks to its end with the right checksum; it is read in blocks, none kept."""
+    try:
+        with archive.open(info) as member:
+            while member.read(1 << 20):
+                pass
+    except _DAMAGE:
+        return False
+    return True
+
+
 def _member_lines(archive: zipfile.ZipFile, info: zipfile.ZipInfo) -> Iterator[str]:
     """The lines of one member, decompressed as they are read, without line ends.
 
@@ -128,8 +144,9 @@ def _member_rows(batches: Iterator[pa.RecordBatch], count_lines: bool) -> Iterat
                     if info.is_dir():
                         continue
                     csv = _is_csv(info.filename)
-                    count = _data_line_count(archive, info) if csv and count_lines else None
-                    add(path, info.filename, True, csv, count, sizes[i])
+                    whole = not csv or _is_whole(archive, info)
+                    count = _data_line_count(archive, info) if csv and whole and count_lines else None
+                    add(path, info.filename, whole, csv, count, sizes[i])
         yield pa.RecordBatch.from_pydict(rows, schema=_MEMBER_ARROW)
 
 
@@ -137,10 +154,10 @@ def archive_member_inventory(archives: DataFrame, count_lines: bool = True) -> D
     """One row per member of every archive that opens, one row with a null member per archive that does not.
 
     ``data_lines`` counts the non-blank lines after the header of a CSV member;
-    with ``count_lines=False`` it stays null and only the archive directories
-    are read, which is enough to tell which archives open.
+    with ``count_lines=False`` it stays null. A CSV member that does not unpack
+    whole is listed as not readable, too.
     """
-    return archives.select("path", "length", "content").mapInArrow(
+    return archives.select("path", "length", "content").repartition("path").mapInArrow(
         functools.partial(_member_rows, count_lines=count_lines), MEMBER_SCHEMA
     )
 
@@ -163,7 +180,7 @@ def _line_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 continue
             with archive:
                 for info in archive.infolist():
-                    if info.is_dir() or not _is_csv(info.filename):
+                    if info.is_dir() or not _is_csv(info.filename) or not _is_whole(archive, info):
                         continue
                     for number, line in enumerate(_member_lines(archive, info), start=1):
                         if not line.strip():
@@ -181,9 +198,11 @@ def _line_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def read_archive_lines(archives: DataFrame) -> DataFrame:
     """Every non-blank line of every CSV member: ``path, member, line_number, line``.
 
-    Unreadable archives and non-CSV members yield no lines; the inventory lists them.
+    Unreadable archives, damaged members and non-CSV members yield no lines; the
+    inventory lists them. The archives are dealt out by path, because many of
+    them may lie in one row group, which one task would unpack alone.
     """
-    return archives.select("path", "content").mapInArrow(_line_rows, LINE_SCHEMA)
+    return archives.select("path", "content").repartition("path").mapInArrow(_line_rows, LINE_SCHEMA)
 
 
 # One extra column absorbs the trailing comma every extract line ends with.

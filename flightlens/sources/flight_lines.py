@@ -123,3 +123,9 @@ def flights_from_line_files(spark: SparkSession, paths: str | list[str]) -> Data
     """
     parsed = parse_messages(read_flight_line_files(spark, paths), ["source_file"])
     return parsed.where(F.col("reason").isNull()).select("source_file", *FLIGHT_FIELDS)
+
+
+def line_file_rejects(spark: SparkSession, paths: str | list[str]) -> DataFrame:
+    """The lines of line files that are no flight, with the reason."""
+    parsed = parse_messages(read_flight_line_files(spark, paths), ["source_file", "value"])
+    return parsed.where(F.col("reason").isNotNull()).select("source_file", "value", "reason")

@@ -56,7 +56,7 @@ def append_version(
         .parquet(root)
     )
     if _stored_schema(df.sparkSession, root) is None:
-        versioned.limit(0).write.mode("ignore").parquet(f"{root}/{SCHEMA_FOLDER}")
+        versioned.limit(0).write.mode("append").parquet(f"{root}/{SCHEMA_FOLDER}")
 
 
 def latest_rows(versions: DataFrame, keys: list[str], order: list[str] | None = None) -> DataFrame:
@@ -71,7 +71,8 @@ BASE_FOLDER = "_base"
 SCHEMA_FOLDER = "_schema"
 
 
-def _fs_path(spark: SparkSession, path: str):
+def file_system_path(spark: SparkSession, path: str):
+    """The Hadoop file system of ``path`` and the path as that file system takes it."""
     jvm = spark.sparkContext._jvm
     hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
     return hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hadoop_path
@@ -85,15 +86,15 @@ def _number_after(name: str, prefix: str) -> int | None:
 
 def _stored_schema(spark: SparkSession, root: str):
     """The columns of a keyed table as its first write recorded them, or None before that."""
-    fs, folder = _fs_path(spark, f"{root}/{SCHEMA_FOLDER}")
-    if not fs.exists(folder):
+    fs, written = file_system_path(spark, f"{root}/{SCHEMA_FOLDER}/_SUCCESS")
+    if not fs.exists(written):
         return None
     return spark.read.parquet(f"{root}/{SCHEMA_FOLDER}").schema
 
 
 def _newest_base(spark: SparkSession, root: str, before: int | None = None) -> tuple[str, int] | None:
     """Path and version of the newest committed base snapshot (below ``before`` if given)."""
-    fs, folder = _fs_path(spark, f"{root}/{BASE_FOLDER}")
+    fs, folder = file_system_path(spark, f"{root}/{BASE_FOLDER}")
     if not fs.exists(folder):
         return None
     best = None
@@ -101,7 +102,7 @@ def _newest_base(spark: SparkSession, root: str, before: int | None = None) -> t
         name = status.getPath().getName()
         upto = _number_after(name, "upto=")
         committed = f"{root}/{BASE_FOLDER}/{name}/_SUCCESS"
-        if upto is None or not fs.exists(_fs_path(spark, committed)[1]):
+        if upto is None or not fs.exists(file_system_path(spark, committed)[1]):
             continue
         if (before is None or upto < before) and (best is None or upto > best[1]):
             best = (f"{root}/{BASE_FOLDER}/{name}", upto)
@@ -110,7 +111,7 @@ def _newest_base(spark: SparkSession, root: str, before: int | None = None) -> t
 
 def _version_folders(spark: SparkSession, root: str, after: int, before: int | None) -> list[str]:
     """Paths of the ``version=<n>`` folders of a keyed table with ``after < n < before``."""
-    fs, folder = _fs_path(spark, root)
+    fs, folder = file_system_path(spark, root)
     if not fs.exists(folder):
         return []
     found = []
@@ -170,11 +171,13 @@ def compact_versions(
     again, and equal rows collapse when the table is read.
     """
     target = f"{root}/{BASE_FOLDER}/upto={int(upto)}"
-    fs, done = _fs_path(spark, f"{target}/_SUCCESS")
+    fs, done = file_system_path(spark, f"{target}/_SUCCESS")
     if fs.exists(done):
         return
     rows = keyed_versions(spark, root, before=upto + 1)
     current = latest_rows(rows, keys, order)
+    if partition_by:
+        current = current.hint("rebalance", *partition_by)
     current.write.mode("append").partitionBy(*partition_by).parquet(target)
 
 

@@ -27,7 +27,7 @@ from __future__ import annotations
 from collections.abc import Callable
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
@@ -60,9 +60,14 @@ def unique_messages(lines: DataFrame) -> DataFrame:
     return parsed_messages(lines).dropDuplicates(["msg_id"])
 
 
-def accepted_flights(lines: DataFrame) -> DataFrame:
-    """Accepted flights of the stream, each ``msg_id`` once."""
-    return unique_messages(lines).where(F.col("reason").isNull()).drop("reason")
+def accepted_flights(lines: DataFrame, only: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
+    """Accepted flights of the stream, each ``msg_id`` once.
+
+    ``only`` picks some of them before repeated messages are dropped, so the
+    state of that step holds no messages that the job doesn't ask for.
+    """
+    accepted = parsed_messages(lines).where(F.col("reason").isNull()).drop("reason")
+    return (accepted if only is None else only(accepted)).dropDuplicates(["msg_id"])
 
 
 # Running a stream ---------------------------------------------------------------
@@ -236,7 +241,7 @@ def stream_airport_carrier_delay(
     compact_every: int | None = COMPACT_EVERY,
 ) -> DataStreamWriter:
     """Mean departure delay per watched airport and carrier, changed keys upserted each micro-batch."""
-    watched = metrics.filter_airports(accepted_flights(lines), airports)
+    watched = accepted_flights(lines, lambda flights: metrics.filter_airports(flights, airports))
     means = metrics.airport_carrier_delay(watched)
     shown = (lambda b: b.orderBy("origin", "carrier")) if show else None
     return means.writeStream.outputMode("update").foreachBatch(
@@ -281,7 +286,7 @@ def stream_route_carrier_delay(
     compact_every: int | None = COMPACT_EVERY,
 ) -> DataStreamWriter:
     """Mean arrival delay per watched route and carrier."""
-    means = metrics.route_carrier_delay(metrics.filter_routes(accepted_flights(lines), routes))
+    means = metrics.route_carrier_delay(accepted_flights(lines, lambda flights: metrics.filter_routes(flights, routes)))
     shown = (lambda b: b.orderBy("origin", "dest", "carrier")) if show else None
     return means.writeStream.outputMode("update").foreachBatch(
         _versioned_sink(
@@ -303,7 +308,7 @@ def stream_route_arrival_delay(
     compact_every: int | None = COMPACT_EVERY,
 ) -> DataStreamWriter:
     """Mean arrival delay per watched route."""
-    means = metrics.route_arrival_delay(metrics.filter_routes(accepted_flights(lines), routes))
+    means = metrics.route_arrival_delay(accepted_flights(lines, lambda flights: metrics.filter_routes(flights, routes)))
     shown = (lambda b: b.orderBy("origin", "dest")) if show else None
     return means.writeStream.outputMode("update").foreachBatch(
         _versioned_sink(
@@ -317,6 +322,43 @@ def stream_route_arrival_delay(
     )
 
 
+LISTING_KEY = ["result_table", "origin", "dest", "carrier"]
+
+
+def stream_watched_listings(
+    lines: DataFrame,
+    airports: DataFrame,
+    routes: DataFrame,
+    root: str,
+    compact_every: int | None = COMPACT_EVERY,
+) -> DataStreamWriter:
+    """All running means of the watched airports and routes, listed in key order after every micro-batch.
+
+    One aggregate in ``complete`` mode holds all four kinds of means, so each
+    listing also has the rows that its micro-batch left unchanged.
+    """
+
+    def watched(flights: DataFrame) -> DataFrame:
+        at_airport = airports.select("origin", F.lit(True).alias("at_airport"))
+        on_route = routes.select("origin", "dest", F.lit(True).alias("on_route"))
+        marked = flights.join(at_airport, ["origin"], "left").join(on_route, ["origin", "dest"], "left")
+        return marked.where(F.coalesce("at_airport", "on_route"))
+
+    by_airport, by_route = (F.coalesce(name, F.lit(False)) for name in ("at_airport", "on_route"))
+    means = metrics.keyed_means(
+        accepted_flights(lines, watched),
+        {"airport_carrier": by_airport, "airport_dest": by_airport, "route_carrier": by_route, "route_delay": by_route},
+    )
+
+    def numbered(batch: DataFrame) -> DataFrame:
+        # The watchlists bound the rows of a listing.
+        order = Window.partitionBy("result_table").orderBy("origin", "dest", "carrier")
+        return batch.withColumn("position", F.row_number().over(order))
+
+    sink = _versioned_sink(root, LISTING_KEY, prepare=numbered, compact_every=compact_every)
+    return means.writeStream.outputMode("complete").foreachBatch(sink)
+
+
 def read_current(spark: SparkSession, root: str, keys: list[str]) -> DataFrame:
     """The current rows of a table kept by one of the streams above."""
     return read_keyed_table(spark, root, keys)
@@ -425,6 +467,28 @@ def stream_candidate_legs(
     return candidates.writeStream.outputMode("append").foreachBatch(sink)
 
 
+def stream_corrected_flights(
+    lines: DataFrame,
+    corrections: DataFrame,
+    root: str,
+    compact_every: int | None = COMPACT_EVERY,
+) -> DataStreamWriter:
+    """One current row per flight from first messages and corrections, whatever their order of arrival.
+
+    The latest message decides a flight's delays and day; published at the same
+    time, a correction beats a first message, then the higher ``msg_id`` wins.
+    ``messages`` counts the flight's accepted messages of both streams.
+    """
+    sent = parsed_messages(lines).withColumn("correction", F.lit(False))
+    resent = parsed_messages(corrections).withColumn("correction", F.lit(True))
+    accepted = sent.unionByName(resent).where(F.col("reason").isNull()).dropDuplicates(["correction", "msg_id"])
+    latest = F.max(F.struct("published_at", "correction", "msg_id", "day_of_week", "dep_delay", "arr_delay"))
+    flights = accepted.groupBy(*LEG_KEY).agg(latest.alias("latest"), F.count(F.lit(1)).alias("messages"))
+    values = [F.col(f"latest.{name}") for name in ("day_of_week", "dep_delay", "arr_delay", "published_at")]
+    sink = _versioned_sink(root, LEG_KEY, compact_every=compact_every)
+    return flights.select(*LEG_KEY, *values, "messages").writeStream.outputMode("update").foreachBatch(sink)
+
+
 def stored_legs(spark: SparkSession, root: str) -> DataFrame:
     """The current legs: per leg key, the latest published message over all stored batches."""
     return read_keyed_table(spark, root, LEG_KEY, LEG_WINNER).select(*trips.LEG_COLUMNS)

@@ -120,3 +120,15 @@ def test_clean_and_reject(packed):
         ("/landing/b.zip", 1): ("header", None),
         ("/landing/b.zip", 2): ("bad_value", "flight_date"),
     }
+
+
+def test_a_damaged_member_is_listed_and_the_others_are_read(spark):
+    good, bad = "\n".join([HEADER, "a,b"]), "x" * 5000
+    content = bytearray(zip_bytes({"good.csv": good, "bad.csv": bad}))
+    # The packed bytes of the second member are spoilt on purpose.
+    start = content.index(b"bad.csv") + len("bad.csv")
+    content[start : start + 8] = b"\xff" * 8
+    packed = spark.createDataFrame([("a.zip", len(content), content)], "path STRING, length BIGINT, content BINARY")
+    listed = {r.member: (r.readable, r.data_lines) for r in archives.archive_member_inventory(packed).collect()}
+    assert listed == {"good.csv": (True, 1), "bad.csv": (False, None)}
+    assert {r.member for r in archives.read_archive_lines(packed).collect()} == {"good.csv"}

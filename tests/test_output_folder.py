@@ -1,20 +1,24 @@
-"""Jobs write below the configured output folder, in a folder of their application that a rerun replaces."""
+"""Every run of a job writes its own folder; the newest finished one is current."""
 
 from __future__ import annotations
 
-import os
-
 from flightlens.plans import batch
-from flightlens.plans.common import OUTPUT_DIR_CONF
+from flightlens.plans.common import OUTPUT_DIR_CONF, newest_output, workspace
 
 
-def test_reports_land_in_the_output_folder(spark, small_dir, tmp_path):
+def test_runs_keep_their_output_and_the_newest_finished_is_current(spark, small_dir, odd_dir, tmp_path):
     spark.conf.set(OUTPUT_DIR_CONF, str(tmp_path))
     try:
-        first = batch.top_airports_report_job(spark, small_dir).collect()
-        again = batch.top_airports_report_job(spark, small_dir).collect()
+        assert newest_output(spark, "reports", "top_airports") is None
+        first = batch.top_airports_report_job(spark, small_dir)
+        rows = first.collect()
+        current = newest_output(spark, "reports", "top_airports")
+        other = batch.top_airports_report_job(spark, odd_dir)
+        newest = newest_output(spark, "reports", "top_airports")
+        # A run that has begun to write, but did not finish.
+        spark.range(1).write.parquet(workspace(spark, "reports", "top_airports") + "/part")
+        assert newest_output(spark, "reports", "top_airports") == newest != current
     finally:
         spark.conf.unset(OUTPUT_DIR_CONF)
-    app = spark.sparkContext.applicationId
-    assert os.path.isdir(tmp_path / app / "reports" / "top_airports")
-    assert first == again and len(first) == 10
+    assert first.collect() == rows and len(rows) == 10
+    assert all(newest in path for path in other.inputFiles())
