@@ -175,3 +175,32 @@ def test_keyed_table_skips_folders_that_are_not_versions(spark, odd_dir):
     os.makedirs(f"{folder}/version=latest")
     os.makedirs(f"{folder}/_base/upto=5")
     same(read_keyed_table(spark, folder, WRITE_KEYS, WRITE_ORDER), latest_rows(writes, WRITE_KEYS, WRITE_ORDER))
+
+
+def test_half_written_columns_of_a_keyed_table_recover(spark):
+    """A first write that ended before its columns were stored doesn't block the table."""
+    folder = workspace(spark, "tests")
+    os.makedirs(f"{folder}/_schema")
+    for version in range(2):
+        append_version(spark.range(3).withColumn("delay", F.lit(float(version))), folder, version)
+    assert {tuple(r) for r in read_keyed_table(spark, folder, ["id"]).collect()} == {(0, 1.0), (1, 1.0), (2, 1.0)}
+
+
+def test_listings_hold_rows_that_the_last_batch_left_unchanged(spark):
+    """More than a thousand watched routes, each in one micro-batch only; the messages are made up for the test."""
+    count = 1200
+    lines = spark.range(count).selectExpr(
+        "id AS msg_id",
+        "timestamp_seconds(1230000000 + id) AS published_at",
+        "format_string('(2,2008-03-04,AA,1,D%04d,CMI,0710,1.0,3.0)', id) AS value",
+    )
+    run = streams.StreamRun(spark, "listing_test")
+    airports = spark.createDataFrame([("CMI",)], "origin STRING")
+    routes = spark.createDataFrame([("CMI", "D0000")], "origin STRING, dest STRING")
+    stream = run.publish(lines, "published_at")
+    run.run(jobs.stream_watched_listings(stream, airports, routes, run.path("answer"), compact_every=2))
+    rows = jobs.read_current(spark, run.path("answer"), jobs.LISTING_KEY)
+    got = {r.result_table: r["count"] for r in rows.groupBy("result_table").count().collect()}
+    assert got == {"airport_carrier": 1, "airport_dest": count, "route_carrier": 1, "route_delay": 1}
+    listed = rows.where("result_table = 'airport_dest'").orderBy("position").select("position", "dest").collect()
+    assert [tuple(r) for r in listed] == [(i + 1, f"D{i:04d}") for i in range(count)]
