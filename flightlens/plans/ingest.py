@@ -71,8 +71,7 @@ def clean_ontime_archives_job(spark: SparkSession, data_dir: str) -> DataFrame:
     records.write.mode("overwrite").parquet(staged)
     records = spark.read.parquet(staged)
     # Archive lines are unique by (path, member, line_number), so they need no
-    # de-duplication; the persisted checks also keep the two filters from being
-    # pushed into the field checks.
+    # de-duplication; both outputs come from one pass of the field checks.
     outcomes = checked_records(records, list(ARCHIVE_KEYS)).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         rejected_records(outcomes, ARCHIVE_KEYS).write.mode("overwrite").parquet(f"{out}/quarantine")

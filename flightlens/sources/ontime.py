@@ -9,7 +9,7 @@ pruning right at the scan.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -78,23 +78,27 @@ def checked_records(raw: DataFrame, keys: list[str]) -> DataFrame:
         ]
     )
     reason = F.when(header, F.lit("header")).when(first_bad.isNotNull(), F.lit("bad_value"))
-    return typed.select(
+    checked = typed.select(
         *keys,
         reason.alias("reason"),
         F.when(~header, first_bad).alias("field"),
         *FLIGHT_FIELDS,
     )
+    # Spark pushes no filter below a generator, so a filter on the verdict doesn't repeat the field checks.
+    return checked.select(F.inline(F.array(F.struct(*checked.columns))))
 
 
-def record_outcomes(raw: DataFrame, keys: tuple[str, ...] = ("source_file", "line_number")) -> DataFrame:
+def record_outcomes(
+    raw: DataFrame, keys: tuple[str, ...] = ("source_file", "line_number"), only: Column | None = None
+) -> DataFrame:
     """Every distinct record: ``keys``, ``reason`` (null when accepted), ``field`` and the typed fields.
 
     Rows equal in ``keys`` are copies of one extract line, so one is kept.
-    De-duplicating before any filter on ``reason`` keeps that filter above the
-    aggregate, so it tests one computed column instead of having the field
-    checks inlined into the filter again.
+    ``only`` keeps some of the outcomes before that, so only their rows are
+    shuffled; copies are equal, which makes the answer the same.
     """
-    return checked_records(raw, list(keys)).dropDuplicates(list(keys))
+    checked = checked_records(raw, list(keys))
+    return (checked if only is None else checked.where(only)).dropDuplicates(list(keys))
 
 
 def accepted_records(outcomes: DataFrame, keys: tuple[str, ...] = ("source_file", "line_number")) -> DataFrame:
@@ -109,9 +113,17 @@ def rejected_records(outcomes: DataFrame, keys: tuple[str, ...] = ("source_file"
 
 def clean_ontime_records(raw: DataFrame, keys: tuple[str, ...] = ("source_file", "line_number")) -> DataFrame:
     """Accepted records, one per distinct key, reduced to the nine typed flight fields."""
-    return accepted_records(record_outcomes(raw, keys), keys)
+    return accepted_records(record_outcomes(raw, keys, F.col("reason").isNull()), keys)
 
 
 def raw_record_rejects(raw: DataFrame, keys: tuple[str, ...] = ("source_file", "line_number")) -> DataFrame:
     """Rejected records, one per distinct key, with ``reason`` and the first failing ``field``."""
-    return rejected_records(record_outcomes(raw, keys), keys)
+    return rejected_records(record_outcomes(raw, keys, F.col("reason").isNotNull()), keys)
+
+
+def flights_from_extract_files(spark: SparkSession, paths: str | list[str]) -> DataFrame:
+    """The typed flights of extracted CSV files: every accepted line is one flight, repeats included.
+
+    Lines in files carry no number, so nothing is de-duplicated.
+    """
+    return accepted_records(checked_records(read_ontime_csv(spark, paths), ["source_file"]), ("source_file",))

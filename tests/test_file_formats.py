@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from flightlens.schema import FLIGHT_FIELDS, RAW_FIELDS
 from flightlens.sources.flight_lines import flights_from_line_files, parse_flight_lines
-from flightlens.sources.ontime import accepted_records, checked_records, drop_headers, read_ontime_csv
+from flightlens.sources.ontime import drop_headers, flights_from_extract_files, read_ontime_csv
 from flightlens.sources.text_formats import write_flight_lines
 from flightlens.streaming.sources import from_kafka_records, to_kafka_records
 
@@ -75,15 +75,15 @@ def test_ontime_csv_is_quote_aware(spark, tmp_path):
     (tmp_path / "b").mkdir()
     (tmp_path / "a" / "ontime_2008_03.csv").write_text("\n".join([header, first, second]) + "\n")
     (tmp_path / "b" / "ontime_2008_04.csv").write_text("\n".join([header, first]) + "\n")
-    raw = read_ontime_csv(spark, [str(tmp_path / "a"), str(tmp_path / "b")])
+    folders = [str(tmp_path / "a"), str(tmp_path / "b")]
+    raw = read_ontime_csv(spark, folders)
     assert raw.count() == 5, "both files, headers and repeats included"
     assert drop_headers(raw).count() == 3
     row = raw.where(F.col("carrier") == "MQ").first()
     assert row["origin_city"] == "Champaign/Urbana, IL"
     assert row["dest_city"] == 'Chicago "O\'Hare", IL'
     assert (row["origin"], row["dest"], row["arr_delay"]) == ("CMI", "ORD", "-14.00")
-    keys = ["source_file", "origin_city"]
-    cleaned = accepted_records(checked_records(raw, keys), tuple(keys)).collect()
+    cleaned = flights_from_extract_files(spark, folders).collect()
     assert sorted(r["carrier"] for r in cleaned) == ["MQ", "MQ", "PA (1)"]
     assert {r["arr_delay"] for r in cleaned} == {-14.0, None}
 

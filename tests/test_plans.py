@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from flightlens.operators import metrics
 from flightlens.plans import batch, trips
 from flightlens.sources.flight_lines import parse_flight_lines
+from flightlens.sources.ontime import clean_ontime_records, raw_record_rejects
 from flightlens.sources.text_formats import read_flights, write_flights
 
 
@@ -63,6 +64,12 @@ def test_message_scan_reads_two_columns(spark, small_dir):
     assert "ReadSchema: struct<msg_id:bigint,value:string>" in text, text
 
 
+@pytest.mark.parametrize("pick", [clean_ontime_records, raw_record_rejects])
+def test_records_are_picked_before_the_shuffle(spark, small_dir, pick):
+    text = plan_of(pick(spark.read.parquet(f"{small_dir}/ontime_raw.parquet")))
+    assert text.index("Exchange hashpartitioning(source_file") < text.rindex("null(reason"), text
+
+
 def test_year_filter_prunes_stored_partitions(spark, small_dir, tmp_path):
     stored_path = str(tmp_path / "flights")
     write_flights(parse_flight_lines(spark.read.parquet(f"{small_dir}/flight_lines.parquet")), stored_path)
