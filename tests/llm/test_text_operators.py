@@ -102,6 +102,19 @@ def test_near_duplicates_match_all_pairs(documents, nothing, size):
     assert near_duplicate_groups(nothing).count() == 0
 
 
+def test_variants_that_resemble_only_the_original_join_it(spark):
+    original = [f"w{i}" for i in range(40)]
+    rng = random.Random(8)
+
+    def variant(n: int) -> str:
+        changed = set(rng.sample(range(40), 4))
+        return " ".join(f"v{n}x{i}" if i in changed else word for i, word in enumerate(original))
+
+    texts = spark.createDataFrame([(0, " ".join(original))] + [(n, variant(n)) for n in range(1, 20_001)], "doc_id long, text string")
+    groups = near_duplicate_groups(texts.repartition(8), words=1)
+    assert groups.where("component_id = 0").count() == 20_001
+
+
 def test_components_of_a_chain_and_a_star(spark):
     links = [(i, i + 1) for i in range(50)] + [(100, i) for i in range(101, 150)] + [(7, 7)]
     got = dict(connected_components(spark.createDataFrame(links, "a long, b long")).collect())
