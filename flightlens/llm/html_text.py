@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import html
 import re
+from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass, field
 
@@ -49,26 +50,37 @@ _SPACES = re.compile(r"[ \t\n\r\f]+")
 class Element:
     tag: str
     children: list[Element | str] = field(default_factory=list)
+    hidden: bool = False
 
 
 def parse(markup: str) -> Element:
-    """The tree of visible elements; end tags that are missing are implied, unmatched ones ignored."""
+    """The tree of visible elements; end tags that are missing are implied, unmatched ones ignored.
+
+    Hidden elements are opened and closed like all others, but they and what they hold stay out of the tree.
+    """
     root = Element("html")
-    stack, hidden, at, end = [root], 0, 0, len(markup)
+    stack, at, end = [root], 0, len(markup)
+    opened: Counter[str] = Counter()
 
     def close(tags: frozenset[str], bounds: frozenset[str]) -> None:
+        if not any(opened[tag] for tag in tags):
+            return
         for i in range(len(stack) - 1, 0, -1):
             if stack[i].tag in tags:
+                opened.subtract(element.tag for element in stack[i:])
                 del stack[i:]
                 return
             if stack[i].tag in bounds:
                 return
 
+    def add(child: Element | str) -> None:
+        if not stack[-1].hidden:
+            stack[-1].children.append(child)
+
     while at < end:
         match = _TOKEN.search(markup, at)
-        text = markup[at : match.start() if match else end]
-        if text and not hidden:
-            stack[-1].children.append(html.unescape(text))
+        if text := markup[at : match.start() if match else end]:
+            add(html.unescape(text))
         if not match:
             break
         at, tag = match.end(), (match[2] or "").lower()
@@ -76,39 +88,38 @@ def parse(markup: str) -> Element:
             continue
         if match[1]:
             if tag == "br":
-                stack[-1].children.append(Element("br"))
+                add(Element("br"))
             else:
                 close(frozenset({tag}), frozenset({"table"}) if tag not in ("table", "body", "html") else frozenset())
             continue
-        invisible = tag in HIDDEN or bool(match[3]) and _INVISIBLE.search(match[3]) is not None
-        if tag in RAW_TEXT or invisible and tag not in VOID and tag != "head":
+        hides = _INVISIBLE.search(match[3]) is not None
+        if tag in ("html", "body", "head"):
+            root.hidden |= hides and tag != "head"
+            continue
+        invisible = tag in HIDDEN or hides
+        if tag in RAW_TEXT and not opened["svg"]:
             at, inside = _past(markup, tag, at)
             if not invisible:
-                stack[-1].children.append(Element(tag, [html.unescape(inside)]))
-            continue
-        if tag in ("html", "body", "head"):
+                add(Element(tag, [html.unescape(inside)]))
             continue
         if tag in IMPLIED_ENDS:
             close(*IMPLIED_ENDS[tag])
         if tag in BLOCKS:
             close(frozenset({"p"}), frozenset({"td", "th", "li", "div", "table"}))
-        if invisible:
-            continue
-        element = Element(tag)
-        stack[-1].children.append(element)
-        if tag not in VOID and not match[3].endswith("/") and len(stack) < MOST_DEPTH:
+        element = Element(tag, hidden=invisible or stack[-1].hidden)
+        if not element.hidden:
+            add(element)
+        # Hidden elements are never laid out, so they may nest as deep as they like.
+        if tag not in VOID and not match[3].endswith("/") and (element.hidden or len(stack) < MOST_DEPTH):
             stack.append(element)
+            opened[tag] += 1
     return root
 
 
 def _past(markup: str, tag: str, at: int) -> tuple[int, str]:
-    """Where an element that is skipped whole ends, nested ones of its kind included, and what it held."""
-    depth, start = 1, at
-    for match in re.compile(rf"<(/?){re.escape(tag)}(?=[\s/>])[^>]*>", re.I).finditer(markup, at):
-        depth += -1 if match[1] else 0 if tag in RAW_TEXT else 1
-        if not depth:
-            return match.end(), markup[start : match.start()]
-    return len(markup), markup[start:]
+    """Where an element ends that holds text without markup, and that text."""
+    match = re.compile(rf"</{re.escape(tag)}(?=[\s/>])[^>]*>", re.I).search(markup, at)
+    return (match.end(), markup[at : match.start()]) if match else (len(markup), markup[at:])
 
 
 def _lines(element: Element) -> list[str]:

@@ -152,6 +152,14 @@ def test_page_layout(spark):
     assert {row.page_id: row.text for row in extract_text(pages).collect()} == {1: render(page), 2: None}
 
 
+def test_hidden_elements_end_where_a_browser_ends_them():
+    assert render("<ul><li hidden>a<li>b</ul><p>article") == "- b\n\narticle"
+    assert render('<svg class="icon"/>after <svg><title/><path d="M0"/></svg>it') == "after it"
+    assert render("<div hidden><div>a</div><p>b</div>c" + "<select><option>d<option>e</select>f") == "cf"
+    assert render("<div>" * 300 + "<div hidden><div>a</div>b</div>c") == "c"
+    assert render("<body hidden>a") == ""
+
+
 def test_toxic_texts_are_told_from_held_out_labels(spark, nothing):
     rng = random.Random(5)
     rows = []
