@@ -40,9 +40,8 @@ IMPLIED_ENDS: dict[str, tuple[frozenset[str], frozenset[str]]] = {
 MOST_DEPTH = 200
 
 _TOKEN = re.compile(r"<!--.*?(?:-->|\Z)|<[!?][^>]*>|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>", re.S)
-_INVISIBLE = re.compile(
-    r"""(?:^|\s)hidden(?=[\s=/]|$)|aria-hidden\s*=\s*["']?true|style\s*=\s*(?:"[^"]*|'[^']*)(?:display\s*:\s*none|visibility\s*:\s*hidden)""", re.I
-)
+_ATTRIBUTE = re.compile(r"""([^\s/>=]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+)))?""")
+_MAY_HIDE = re.compile(r"hidden|style", re.I)
 _SPACES = re.compile(r"[ \t\n\r\f]+")
 
 
@@ -53,6 +52,20 @@ class Element:
     hidden: bool = False
 
 
+def _hides(attributes: str) -> bool:
+    """Whether a tag's attributes keep its element from being shown: ``hidden``, or a style that says so."""
+    if not _MAY_HIDE.search(attributes):
+        return False
+    values: dict[str, str] = {}
+    for name, *value in _ATTRIBUTE.findall(attributes):
+        values.setdefault(name.lower(), "".join(value))
+    style = {}
+    for declaration in html.unescape(values.get("style", "")).lower().split(";"):
+        name, _, value = declaration.partition(":")
+        style[name.strip()] = value.replace("!important", "").strip()
+    return "hidden" in values or style.get("display") == "none" or style.get("visibility") == "hidden"
+
+
 def parse(markup: str) -> Element:
     """The tree of visible elements; end tags that are missing are implied, unmatched ones ignored.
 
@@ -92,7 +105,7 @@ def parse(markup: str) -> Element:
             else:
                 close(frozenset({tag}), frozenset({"table"}) if tag not in ("table", "body", "html") else frozenset())
             continue
-        hides = _INVISIBLE.search(match[3]) is not None
+        hides = _hides(match[3])
         if tag in ("html", "body", "head"):
             root.hidden |= hides and tag != "head"
             continue

@@ -160,6 +160,13 @@ def test_hidden_elements_end_where_a_browser_ends_them():
     assert render("<body hidden>a") == ""
 
 
+def test_only_a_hidden_attribute_or_style_hides():
+    for shown in ('class="menu hidden lg:block"', 'title="a hidden gem"', "aria-hidden='true'", "class=hidden", 'data-style="display:none"', 'style="color:red"'):
+        assert render(f"<p {shown}>text</p>") == "text"
+    for unseen in ("hidden", 'class="a" HIDDEN=""', 'style="color:red; display : none"', "style=visibility:hidden", "style='display:none !important'"):
+        assert render(f"<p {unseen}>text</p>after") == "after"
+
+
 def test_toxic_texts_are_told_from_held_out_labels(spark, nothing):
     rng = random.Random(5)
     rows = []
