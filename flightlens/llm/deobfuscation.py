@@ -3,6 +3,7 @@
 Each character of a suspicious stretch may stand for itself, for a letter it resembles, for nothing (a
 separator), or for a repetition of the letter before. These choices form a lattice, and the path that
 a character model of the corpus finds likeliest, less what each change costs, is the restored word.
+A stretch of single characters may hold many words; the path through it also chooses where they end.
 """
 
 from __future__ import annotations
@@ -25,6 +26,8 @@ LOOKALIKES = {
 SEPARATORS = " .-_*~'"
 #: Costs in natural-log units; a changed character must make the word that much likelier.
 SUBSTITUTED, SKIPPED, REPEATED = 1.0, 0.3, 0.5
+#: What a word costs that isn't in the lexicon, besides its letters, and the most characters read as one word of a stretch.
+UNKNOWN, LONGEST = 5.0, 24
 
 #: Punctuation that ends a sentence rather than a word.
 _CLOSING = " .,;:!?"
@@ -62,42 +65,75 @@ def letter_pairs(documents: DataFrame, text: str = "text") -> np.ndarray:
 class Restorer:
     """Viterbi decoding of suspicious stretches under a character model."""
 
-    def __init__(self, pairs: np.ndarray) -> None:
+    def __init__(self, pairs: np.ndarray, lexicon: dict[str, float] | None = None) -> None:
+        """``lexicon`` has the cost of each known word, the negative logarithm of its share."""
         smoothed = pairs + 0.5
         self._cost = (-np.log(smoothed / smoothed.sum(axis=1, keepdims=True))).tolist()
+        self._lexicon = lexicon or {}
 
     def restored(self, word: str) -> str:
         """The likeliest reading of a lower-cased word that looks disguised; empty for any other."""
-        return self._decode(word.rstrip(_CLOSING)) if _SUSPICIOUS.search(word) else ""
+        return self._decode(word.rstrip(_CLOSING)[:64]) if _SUSPICIOUS.search(word) else ""
 
     def spaced_words(self, text: str) -> list[str]:
-        """The likeliest reading of each stretch of single characters in a lower-cased text."""
+        """The likeliest words in each stretch of single characters in a lower-cased text; a short stretch also as one word."""
         padded = f" {text} "
-        return [self._decode(match[0].rstrip(_CLOSING)) for match in _STRETCH.finditer(padded)] if _SPACED.search(padded) else []
+        found: list[str] = []
+        for match in _STRETCH.finditer(padded) if _SPACED.search(padded) else ():
+            seen = match[0].rstrip(_CLOSING).replace(" ", "")
+            found += self._words(seen)
+            if len(seen) <= LONGEST:
+                found.append(self._decode(seen))
+        return found
+
+    def _words(self, seen: str) -> list[str]:
+        """The words that a stretch without spaces most likely consists of."""
+        best = [(0.0, 0, "")] + [(math.inf, 0, "")] * len(seen)  # by where a word ends: cost, where it starts, its reading
+        for start in range(len(seen)):
+            paths = {"": (0.0, "")}
+            for end in range(start + 1, min(start + LONGEST, len(seen)) + 1):
+                paths = self._after(paths, seen[end - 1])
+                cost, word = self._likeliest(paths)
+                plain = seen[start:end]
+                options = [(cost + UNKNOWN, word), (self._lexicon.get(word, math.inf) + SUBSTITUTED, word), (self._lexicon.get(plain, math.inf), plain)]
+                cost, word = min(options)
+                if best[start][0] + cost < best[end][0]:
+                    best[end] = best[start][0] + cost, start, word
+        words, end = [], len(seen)
+        while end:
+            _, end, word = best[end]
+            words.append(word)
+        return words[::-1]
 
     def _decode(self, seen: str) -> str:
-        seen = seen[:64]  # longer stretches are data, not words
-        paths: dict[str, tuple[float, str]] = {"": (0.0, "")}  # by the last letter: cost and word so far
+        paths = {"": (0.0, "")}
         for character in seen:
-            following: dict[str, tuple[float, str]] = {}
-
-            def offer(last: str, cost: float, word: str) -> None:
-                if cost < following.get(last, (math.inf, ""))[0]:
-                    following[last] = cost, word
-
-            for last, (cost, word) in paths.items():
-                if character in SEPARATORS:
-                    offer(last, cost + SKIPPED, word)
-                    continue
-                if character == last:
-                    offer(last, cost + REPEATED, word)
-                letters = [(character, 0.0)] if character.isalpha() else [(x, SUBSTITUTED) for x in LOOKALIKES.get(character, "")]
-                for letter, change in letters:
-                    offer(letter, cost + change + self._cost[_class(last)][_class(letter)], word + letter)
-                if not letters:
-                    offer(last, cost + 2 * SUBSTITUTED, word)
-            paths = following
-        return min((cost + self._cost[_class(last)][0], word) for last, (cost, word) in paths.items())[1]
+            paths = self._after(paths, character)
+        return self._likeliest(paths)[1]
+
+    def _likeliest(self, paths: dict[str, tuple[float, str]]) -> tuple[float, str]:
+        return min((cost + self._cost[_class(last)][0], word) for last, (cost, word) in paths.items())
+
+    def _after(self, paths: dict[str, tuple[float, str]], character: str) -> dict[str, tuple[float, str]]:
+        """The best paths, by their last letter with cost and word so far, after one more character."""
+        following: dict[str, tuple[float, str]] = {}
+
+        def offer(last: str, cost: float, word: str) -> None:
+            if cost < following.get(last, (math.inf, ""))[0]:
+                following[last] = cost, word
+
+        letters = [(character, 0.0)] if character.isalpha() else [(x, SUBSTITUTED) for x in LOOKALIKES.get(character, "")]
+        for last, (cost, word) in paths.items():
+            if character in SEPARATORS:
+                offer(last, cost + SKIPPED, word)
+                continue
+            if character == last:
+                offer(last, cost + REPEATED, word)
+            for letter, change in letters:
+                offer(letter, cost + change + self._cost[_class(last)][_class(letter)], word + letter)
+            if not letters:
+                offer(last, cost + 2 * SUBSTITUTED, word)
+        return following
 
 
 def _class(letter: str) -> int:

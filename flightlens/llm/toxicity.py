@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from flightlens.llm.deobfuscation import Restorer, letter_pairs
+from flightlens.llm.deobfuscation import LONGEST, Restorer, letter_pairs
 from flightlens.llm.storage import stored
 from flightlens.llm.word_hashes import text_blocks
 
@@ -38,13 +38,15 @@ class Model(NamedTuple):
     """What scoring needs; its size is bounded by the labelled documents learned from, not by the corpus.
 
     ``rate`` is the share of toxic documents overall. ``words`` and ``stems`` have it for those with a
-    higher one, ``pairs`` are the corpus' letter pairs, and ``weights`` belong to the logistic model.
+    higher one, ``pairs`` are the corpus' letter pairs, ``lexicon`` has the costs of the words that several
+    labelled documents hold, and ``weights`` belong to the logistic model.
     """
 
     rate: float
     words: dict[str, float]
     stems: dict[str, float]
     pairs: np.ndarray
+    lexicon: dict[str, float]
     weights: tuple[float, ...]
 
 
@@ -56,7 +58,7 @@ class _Reader:
     """Measures texts by a model; remembers the words it has met."""
 
     def __init__(self, model: Model) -> None:
-        self._model, self._restorer, self._memo = model, Restorer(model.pairs), {}
+        self._model, self._restorer, self._memo = model, Restorer(model.pairs, model.lexicon), {}
         self._floor = _logit(min(max(model.rate, 0.001), 0.5))
 
     def _share(self, word: str) -> float:
@@ -133,7 +135,7 @@ def learn(documents: DataFrame, labels: DataFrame, key: str = "doc_id", text: st
     counts = stored(counts.groupBy("word").agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean")), "words")
     total = counts.where("word = ''").first()
     if total is None or not total["toxic"] + total["clean"]:
-        return Model(0.0, {}, {}, pairs, _fit(np.zeros((0, 4)), np.zeros(0), 0.0))
+        return Model(0.0, {}, {}, pairs, {}, _fit(np.zeros((0, 4)), np.zeros(0), 0.0))
     rate = total["toxic"] / (total["toxic"] + total["clean"])
 
     share = (F.col("toxic") + PRIOR * rate) / (F.col("toxic") + F.col("clean") + PRIOR)
@@ -153,7 +155,11 @@ def learn(documents: DataFrame, labels: DataFrame, key: str = "doc_id", text: st
     )
     stems = by_document.join(by_word, "stem").select("stem", F.least("by_document", "by_word").alias("share"))
     suspicious = high(words.where("toxic > 1").select("word", share.alias("share")), "word")
-    model = Model(rate, suspicious, high(stems, "stem"), pairs, ())
+    common = words.select("word", (F.col("toxic") + F.col("clean")).alias("n")).where((F.col("n") > 1) & F.rlike("word", F.lit(rf"^\p{{L}}{{1,{LONGEST}}}$")))
+    held = {row["word"]: row["n"] for row in common.toLocalIterator()}
+    all_held = math.log(max(sum(held.values()), 1))
+    lexicon = {word: all_held - math.log(n) for word, n in held.items()}
+    model = Model(rate, suspicious, high(stems, "stem"), pairs, lexicon, ())
 
     def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         reader = _Reader(model)

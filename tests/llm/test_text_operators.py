@@ -17,6 +17,7 @@ from flightlens.llm.chat_digests import conversation_digests
 from flightlens.llm.chat_format import escape, unescape
 from flightlens.llm.components import connected_components
 from flightlens.llm.contamination import find_contamination
+from flightlens.llm.deobfuscation import Restorer
 from flightlens.llm.html_text import extract_text, render
 from flightlens.llm.licences import scan_licences
 from flightlens.llm.near_duplicates import near_duplicate_groups
@@ -188,6 +189,16 @@ def test_toxic_texts_are_told_from_held_out_labels(spark, nothing):
     assert toxicity.score_documents(nothing, empty).count() == 0
 
 
+def test_a_spaced_out_phrase_is_read_word_by_word(spark):
+    phrases = ["you are kind and an old friend", "we are free even if they see an idiot", "an idiot and a friend are here", "you see even old friends here"]
+    rows = [(i, phrases[i % 4], int(i % 4 in (1, 2))) for i in range(80)]
+    documents = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
+    model = toxicity.learn(documents, documents.select("doc_id", "toxic"))
+    restorer = Restorer(model.pairs, model.lexicon)
+    assert restorer.spaced_words(" ".join("youareanidiot"))[:4] == ["you", "are", "an", "idiot"]
+    assert restorer.spaced_words(" ".join("weareold" * 12 + "1diot"))[-1] == "idiot"
+
+
 def test_the_longest_rule_that_fits_decides(spark):
     rules = spark.createDataFrame(
         [("net", "/", "block"), ("example.net", "/en/", "allow"), ("org", "/fr/", "allow"), (None, "/", "block")], "host string, path string, verdict string"
