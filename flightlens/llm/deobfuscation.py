@@ -32,8 +32,8 @@ UNKNOWN, LONGEST = 5.0, 24
 #: Punctuation that ends a sentence rather than a word.
 _CLOSING = " .,;:!?"
 _LEET = "0-9@$!|+€"
-#: A look-alike or separator between letters or before two, or a letter three times, somewhere in a word.
-_SUSPICIOUS = re.compile(rf"[^\W\d_][{_LEET}.\-_*~]{{1,2}}[^\W\d_]|^\W*[{_LEET}][^\W\d_]{{2}}|([^\W\d_])\1\1")
+#: A letter before or after any look-alike or separator, or a letter three times.
+_SUSPICIOUS = re.compile(rf"[^\W\d_].*[{_LEET}.\-_*~']|[{_LEET}.\-_*~'].*[^\W\d_]|([^\W\d_])\1\1", re.S)
 #: Single characters with a space between, and the whole stretch of them.
 _SPACED, _STRETCH = re.compile(r" \S \S \S "), re.compile(r"(?<=\s)(?:\S ){3,}\S(?=\s)")
 #: Classes of the character model: 0 is a word's edge, 1 to 26 are a to z, 27 is any other letter.
@@ -73,7 +73,8 @@ class Restorer:
 
     def restored(self, word: str) -> str:
         """The likeliest reading of a lower-cased word that looks disguised; empty for any other."""
-        return self._decode(word.rstrip(_CLOSING)[:64]) if _SUSPICIOUS.search(word) else ""
+        bare = word.rstrip(_CLOSING)
+        return self._decode(bare) if _SUSPICIOUS.search(bare) else ""
 
     def spaced_words(self, text: str) -> list[str]:
         """The likeliest words in each stretch of single characters in a lower-cased text; a short stretch also as one word."""

@@ -17,7 +17,7 @@ from flightlens.llm.chat_digests import conversation_digests
 from flightlens.llm.chat_format import escape, unescape
 from flightlens.llm.components import connected_components
 from flightlens.llm.contamination import find_contamination
-from flightlens.llm.deobfuscation import Restorer
+from flightlens.llm.deobfuscation import Restorer, letter_pairs
 from flightlens.llm.html_text import extract_text, render
 from flightlens.llm.licences import scan_licences
 from flightlens.llm.near_duplicates import near_duplicate_groups
@@ -199,6 +199,13 @@ def test_a_spaced_out_phrase_is_read_word_by_word(spark):
     assert restorer.spaced_words(" ".join("weareold" * 12 + "1diot"))[-1] == "idiot"
 
 
+def test_disguised_words_are_restored_wherever_the_lookalikes_stand(spark):
+    texts = spark.createDataFrame([("the loser has less class to hit or list its losses this time",)] * 9, "text string")
+    restorer = Restorer(letter_pairs(texts))
+    disguised = {"l053r": "loser", "l0$3r!": "loser", "7h15": "this", "cla$$": "class", "7im3": "time", "plain": "", "end.": "", "2007": ""}
+    assert {word: restorer.restored(word) for word in disguised} == disguised
+
+
 def test_the_longest_rule_that_fits_decides(spark):
     rules = spark.createDataFrame(
         [("net", "/", "block"), ("example.net", "/en/", "allow"), ("org", "/fr/", "allow"), (None, "/", "block")], "host string, path string, verdict string"
