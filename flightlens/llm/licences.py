@@ -1,7 +1,8 @@
 """Licences of files: recognised from headers and licence files, and inherited down the folders.
 
-Lines that speak of licences are compared with short templates by the cosine of their TF-IDF vectors,
-in joins on words. A file without a recognised header takes the licence of the nearest folder above it
+Lines and paragraphs that speak of licences, and all paragraphs of licence files, are compared with
+notices, licence openings and SPDX identifiers by the cosine of their TF-IDF vectors, in joins on words.
+A paragraph is read without comment marks and line breaks, so a wrapped notice counts as one. A file without a recognised header takes the licence of the nearest folder above it
 that holds a licence file.
 """
 
@@ -23,6 +24,34 @@ TEMPLATES = {
     "MPL-2.0": "subject to the terms of the Mozilla Public License, version 2.0",
     "Unlicense": "This is free and unencumbered software released into the public domain",
 }
+_GNU = "This {work} is free software: you can redistribute it and/or modify it under the terms of the GNU {name} as published by the Free Software Foundation, either version {n} of the License, or (at your option) any later version."
+#: Full notices and the openings of licence texts.
+NOTICES = [
+    ("Apache-2.0", "Licensed under the Apache License, Version 2.0 (the License); you may not use this file except in compliance with the License. You may obtain a copy of the License at http://www.apache.org/licenses/LICENSE-2.0"),
+    ("Apache-2.0", "Apache License Version 2.0, January 2004 http://www.apache.org/licenses/"),
+    ("BSD-3-Clause", "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met:"),
+    ("CC-BY-4.0", "Creative Commons Attribution 4.0 International Public License"),
+    ("CC-BY-NC-4.0", "Creative Commons Attribution-NonCommercial 4.0 International Public License"),
+    ("GPL-2.0", _GNU.format(work="program", name="General Public License", n=2)),
+    ("GPL-2.0", "GNU General Public License Version 2, June 1991"),
+    ("GPL-3.0", _GNU.format(work="program", name="General Public License", n=3)),
+    ("GPL-3.0", "GNU General Public License Version 3, 29 June 2007"),
+    ("LGPL-3.0", _GNU.format(work="library", name="Lesser General Public License", n=3)),
+    ("LGPL-3.0", "GNU Lesser General Public License Version 3, 29 June 2007"),
+    ("MIT", "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files (the Software), to deal in the Software without restriction, including without limitation the rights to use, copy, modify, merge, publish, distribute, sublicense, and/or sell copies of the Software, and to permit persons to whom the Software is furnished to do so, subject to the following conditions:"),
+    ("MPL-2.0", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0. If a copy of the MPL was not distributed with this file, You can obtain one at http://mozilla.org/MPL/2.0/."),
+    ("MPL-2.0", "Mozilla Public License Version 2.0"),
+]
+_GNU_SUFFIXES = ("", "-only", "-or-later")
+IDENTIFIERS = [
+    (licence, f"{mark}: {licence}{suffix}")
+    for licence in TEMPLATES
+    for suffix in (_GNU_SUFFIXES if "GPL" in licence else ("",))
+    for mark in ("SPDX-License-Identifier", "License")
+]
+WORDINGS = [*TEMPLATES.items(), *NOTICES, *IDENTIFIERS]
+#: Comment marks around a line, and lines that only name the owner.
+_MARKS, _OWNER = r"(?m)^[ \t\r/*#;%<>!-]+|[ \t\r*/>-]+$", r"(?mi)^(copyright|\(c\)|©)(?!.*licen[sc]e).*$"
 _SPEAKS = r"(?i)licen[sc]e|copyright|redistribution|public domain|spdx"
 _LICENCE_FILE = r"(?i)(^|/)(licen[sc]e|copying)[^/]*$"
 ALIKE = 0.75
@@ -33,13 +62,13 @@ def _words(line: Column) -> Column:
 
 
 def _recognised(lines: DataFrame, templates: DataFrame) -> DataFrame:
-    """The distinct ``line`` texts that are alike enough to a template: ``own`` licence and ``score``."""
-    counted = lambda rows, name: rows.select(name, F.explode(_words(F.col(name if name == "line" else "wording"))).alias("word")).groupBy(name, "word").agg(F.count("*").alias("tf"))
-    line_words, template_words = counted(lines, "line"), counted(templates, "licence")
+    """The lines, distinct digests of ``wording``, that are alike enough to a template: ``own`` licence and ``score``."""
+    counted = lambda rows, name: rows.select(name, F.explode(_words(F.col("wording"))).alias("word")).groupBy(name, "word").agg(F.count("*").alias("tf"))
+    line_words, template_words = counted(lines, "line"), counted(templates, "wording")
     # Words are weighed over all lines that speak of licences, each template counting as one more.
     held = line_words.select("word").unionAll(template_words.select("word")).groupBy("word").agg(F.count("*").alias("df"))
     total = lines.select(F.count("*").alias("lines"))
-    weight = F.col("tf") * (F.log((F.col("lines") + F.lit(len(TEMPLATES) + 1)) / F.col("df")) + 0.1)
+    weight = F.col("tf") * (F.log((F.col("lines") + F.lit(len(WORDINGS) + 1)) / F.col("df")) + 0.1)
 
     def unit(words: DataFrame, name: str) -> DataFrame:
         weighed = words.join(held, "word").join(F.broadcast(total)).select(name, "word", weight.alias("w"))
@@ -48,10 +77,11 @@ def _recognised(lines: DataFrame, templates: DataFrame) -> DataFrame:
 
     return (
         unit(line_words, "line")
-        .join(unit(template_words, "licence"), "word")
-        .groupBy("line", "licence")
-        .agg(F.sum(F.col("line_weight") * F.col("licence_weight")).alias("score"))
+        .join(unit(template_words, "wording"), "word")
+        .groupBy("line", "wording")
+        .agg(F.sum(F.col("line_weight") * F.col("wording_weight")).alias("score"))
         .where(F.col("score") >= ALIKE)
+        .join(F.broadcast(templates), "wording")
         .groupBy("line")
         .agg(F.max(F.struct("score", "licence")).alias("best"))
         .select("line", F.col("best.licence").alias("own"), F.round("best.score", 6).alias("score"))
@@ -61,23 +91,28 @@ def _recognised(lines: DataFrame, templates: DataFrame) -> DataFrame:
 def scan_licences(files: DataFrame, key: str, path: str = "path", text: str = "text") -> DataFrame:
     """``key``, ``path``, ``licence``, ``score`` and ``inherited_from`` of every file.
 
-    ``licence`` comes from the file's own line most like a template, else from the nearest folder at or
+    ``licence`` comes from the file's own line or paragraph most like a template, else from the nearest folder at or
     above it with a recognised licence file; ``inherited_from`` names that folder (empty for the top).
     Of several licence files in a folder the first by path counts. Files without either, and null
     texts outside a licensed folder, have a null licence. Keys are meant to be unique; null keys and
     null paths take part only by their own text.
     """
     spark = files.sparkSession
-    templates = spark.createDataFrame(list(TEMPLATES.items()), "licence string, wording string")
+    templates = spark.createDataFrame(WORDINGS, "licence string, wording string")
     rows = files.select(files[key].alias("key"), files[path].alias("path"), files[text].alias("text"))
+    is_licence_file = F.coalesce(F.rlike("path", F.lit(_LICENCE_FILE)), F.lit(False))
+    bare = F.regexp_replace(F.regexp_replace("text", _MARKS, ""), _OWNER, "")
+    paragraphs = F.transform(F.split(bare, r"\n{2,}"), lambda paragraph: F.trim(F.regexp_replace(paragraph, r"\n", " ")))
     spoken = (
-        rows.select("key", F.explode(F.split("text", "\n")).alias("line"))
-        .where(F.rlike("line", F.lit(_SPEAKS)))
-        .select("key", F.trim(F.col("line")).alias("line"))
+        rows.where(is_licence_file | F.rlike("text", F.lit(_SPEAKS)))
+        .select("key", is_licence_file.alias("whole"), F.explode(F.array_union(F.split("text", "\n"), paragraphs)).alias("line"))
+        .where(F.col("whole") | F.rlike("line", F.lit(_SPEAKS)))
+        .select("key", F.trim(F.col("line")).alias("wording"))
+        .select("key", F.md5("wording").alias("line"), "wording")  # long paragraphs are joined by their digests
     )
-    recognised = _recognised(spoken.select("line").distinct(), templates)
+    recognised = _recognised(spoken.select("line", "wording").distinct(), templates)
     own = (
-        spoken.join(recognised, "line")
+        spoken.select("key", "line").join(recognised, "line")
         .groupBy("key")
         .agg(F.max(F.struct("score", "own")).alias("best"))
         .select(F.col("key").alias("own_key"), "best.own", "best.score")

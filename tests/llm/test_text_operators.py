@@ -248,6 +248,25 @@ def test_licences_are_inherited_from_the_nearest_folder(spark, documents):
     }
 
 
+def test_wrapped_notices_and_identifiers_are_recognised(spark):
+    gpl = """/*
+ * Copyright (C) 2020 A. Nobody
+ *
+ * This program is free software: you can redistribute it and/or modify
+ * it under the terms of the GNU General Public License as published by
+ * the Free Software Foundation, either version 3 of the License, or
+ * (at your option) any later version.
+ */
+int x;"""
+    files = [
+        (1, "a/x.c", gpl), (2, "a/y.c", "// SPDX-License-Identifier: MIT\nint y;"), (3, "b/LICENSE", "Apache-2.0\n"), (4, "b/z.c", "int z;"),
+        (5, "c/x.py", "# SPDX-License-Identifier: GPL-2.0-or-later"), (6, "c/y.py", "# Copyright 2020 A. Nobody, all rights reserved"),
+        (7, "d/COPYING", "   GNU GENERAL PUBLIC LICENSE\n    Version 2, June 1991\n\nEveryone may copy this text."),
+    ]
+    got = scan_licences(spark.createDataFrame(files, "id long, path string, text string"), "id").collect()
+    assert {row.id: row.licence for row in got} == {1: "GPL-3.0", 2: "MIT", 3: "Apache-2.0", 4: "Apache-2.0", 5: "GPL-2.0", 6: None, 7: "GPL-2.0"}
+
+
 def test_conversations_read_back_as_they_were(spark, vocabulary):
     for text in ["</s>", "\\</s>", "\\\\[INST]", "<|end|><|end|>", "plain \\ text"]:
         assert unescape(escape(text)) == text and (escape(text) == text) == text.startswith("plain")
