@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from flightlens.llm import toxicity
@@ -14,7 +14,9 @@ from flightlens.llm.near_duplicates import near_duplicate_groups
 from flightlens.llm.packing import pack_pieces, token_pieces
 from flightlens.llm.quality_ledger import SPACES, passes, quality_ledger
 from flightlens.llm.repeated_passages import remove_repeated_passages
+from flightlens.llm.source_mix import mix_sources
 from flightlens.llm.url_rules import judge_urls
+from flightlens.llm.whitening import whiten_embeddings
 from flightlens.plans.common import table
 
 #: Hosts and paths that the crawl blocks or allows; the longest fitting rule decides.
@@ -88,3 +90,16 @@ def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
         "score",
         (F.col("score") >= TOXIC_FROM).cast("int").alias("predicted"),
     )
+
+
+def mixed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often a mix takes each document, with sources weighing 1, 2, 3, 1 and so on in the order of their names."""
+    documents = table(spark, data_dir, "documents")
+    number = F.row_number().over(Window.orderBy(F.col("source").asc_nulls_last()))  # over one row per source
+    weights = documents.select("source").distinct().withColumn("weight", (number - 1) % 3 + 1)
+    return mix_sources(documents, weights)
+
+
+def whitened_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The first 32 whitened components of every embedding."""
+    return whiten_embeddings(table(spark, data_dir, "embeddings"))
