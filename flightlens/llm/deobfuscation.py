@@ -27,7 +27,7 @@ SEPARATORS = " .-_*~'"
 #: Costs in natural-log units; a changed character must make the word that much likelier.
 SUBSTITUTED, SKIPPED, REPEATED = 1.0, 0.3, 0.5
 #: What a word costs that isn't in the lexicon, besides its letters, and the most characters read as one word of a stretch.
-UNKNOWN, LONGEST = 5.0, 24
+UNKNOWN, LONGEST = 5.0, 40
 
 #: Punctuation that ends a sentence rather than a word.
 _CLOSING = " .,;:!?"
@@ -38,6 +38,9 @@ _SUSPICIOUS = re.compile(rf"[^\W\d_].*[{_LEET}.\-_*~']|[{_LEET}.\-_*~'].*[^\W\d_
 _SPACED, _STRETCH = re.compile(r" \S \S \S "), re.compile(r"(?<=\s)(?:\S ){3,}\S(?=\s)")
 #: Classes of the character model: 0 is a word's edge, 1 to 26 are a to z, 27 is any other letter.
 CLASSES = 28
+#: Decoding paths by their last letter: the cost, and the word so far as its last letter and what stands before it.
+Paths = dict[str, tuple[float, tuple]]
+_START: Paths = {"": (0.0, ())}
 _CLASS = np.zeros(256, np.int64)
 _CLASS[97:123] = _CLASS[65:91] = np.arange(1, 27)
 _CLASS[128:] = 27
@@ -91,7 +94,7 @@ class Restorer:
         """The words that a stretch without spaces most likely consists of."""
         best = [(0.0, 0, "")] + [(math.inf, 0, "")] * len(seen)  # by where a word ends: cost, where it starts, its reading
         for start in range(len(seen)):
-            paths = {"": (0.0, "")}
+            paths = _START
             for end in range(start + 1, min(start + LONGEST, len(seen)) + 1):
                 paths = self._after(paths, seen[end - 1])
                 cost, word = self._likeliest(paths)
@@ -107,20 +110,25 @@ class Restorer:
         return words[::-1]
 
     def _decode(self, seen: str) -> str:
-        paths = {"": (0.0, "")}
+        paths = _START
         for character in seen:
             paths = self._after(paths, character)
         return self._likeliest(paths)[1]
 
-    def _likeliest(self, paths: dict[str, tuple[float, str]]) -> tuple[float, str]:
-        return min((cost + self._cost[_class(last)][0], word) for last, (cost, word) in paths.items())
+    def _likeliest(self, paths: Paths) -> tuple[float, str]:
+        cost, _, word = min((cost + self._cost[_class(last)][0], last, word) for last, (cost, word) in paths.items())
+        letters = []
+        while word:
+            word, letter = word
+            letters.append(letter)
+        return cost, "".join(reversed(letters))
 
-    def _after(self, paths: dict[str, tuple[float, str]], character: str) -> dict[str, tuple[float, str]]:
-        """The best paths, by their last letter with cost and word so far, after one more character."""
-        following: dict[str, tuple[float, str]] = {}
+    def _after(self, paths: Paths, character: str) -> Paths:
+        """The best paths after one more character."""
+        following: Paths = {}
 
-        def offer(last: str, cost: float, word: str) -> None:
-            if cost < following.get(last, (math.inf, ""))[0]:
+        def offer(last: str, cost: float, word: tuple) -> None:
+            if cost < following.get(last, (math.inf, ()))[0]:
                 following[last] = cost, word
 
         letters = [(character, 0.0)] if character.isalpha() else [(x, SUBSTITUTED) for x in LOOKALIKES.get(character, "")]
@@ -131,7 +139,7 @@ class Restorer:
             if character == last:
                 offer(last, cost + REPEATED, word)
             for letter, change in letters:
-                offer(letter, cost + change + self._cost[_class(last)][_class(letter)], word + letter)
+                offer(letter, cost + change + self._cost[_class(last)][_class(letter)], (word, letter))
             if not letters:
                 offer(last, cost + 2 * SUBSTITUTED, word)
         return following

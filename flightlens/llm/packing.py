@@ -151,7 +151,7 @@ def token_pieces(
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tokenizer = bulk_tokenizer(ranks.value)
         for batch in batches:
-            for block in text_blocks(batch, "text", 1 << 22):
+            for block in text_blocks(batch, "text", 1 << 20):
                 found = tokenizer.encode(block.column("text"), special=True)
                 out: list[list] = [[], [], [], [], []]
                 pieces = []

@@ -23,7 +23,8 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 END_OF_TEXT = "<|endoftext|>"
 #: White space beyond ASCII can continue into a chunk; texts that have it are encoded whole.
 _WIDE_SPACE = re.compile("[\x1c-\x1f\x85\xa0  -     　]")
-_MOST_CHUNKS = 1 << 20
+#: Chunks that a worker remembers, about 50 MB.
+_MOST_CHUNKS = 1 << 18
 
 
 class TokenIds(NamedTuple):

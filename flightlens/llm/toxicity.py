@@ -29,6 +29,8 @@ MOST_LABELLED = 50_000
 STEMS = (4, 5, 6)
 #: How many average documents each word is taken to have been seen in besides its own.
 PRIOR = 20
+#: Words that a worker remembers or counts at a time, so that its memory doesn't grow with the texts.
+MOST_WORDS = 1 << 18
 #: Marks a beginning among the counted words.
 _STEM = "\0"
 _EDGES = "".join(map(chr, range(33, 65))) + "[\\]^_`{|}~…«»“”„’"
@@ -74,7 +76,7 @@ class _Reader:
         return weight
 
     def measure(self, text: str | None) -> tuple[float, float, float, float]:
-        if len(self._memo) > 1 << 20:
+        if len(self._memo) > MOST_WORDS:
             self._memo.clear()
         lower = (text or "").lower()
         weights = [w for w in map(self._weight, set(lower.split()).union(self._restorer.spaced_words(lower))) if w]
@@ -112,22 +114,29 @@ def learn(documents: DataFrame, labels: DataFrame, key: str = "doc_id", text: st
     known = labels.where(F.col(label).isin(0, 1)).select(F.col(key).alias("id"), F.col(label).cast("int").alias("toxic"))
     share = MOST_LABELLED / max(known.count(), MOST_LABELLED)
     known = known.where(F.pmod(F.xxhash64("id"), F.lit(1 << 20)) < int(share * (1 << 20))) if share < 1 else known
+    known = stored(known, "labelled")  # small whatever the corpus, so the texts aren't shuffled to meet it
     pairs = letter_pairs(documents, text)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         restorer = Restorer(pairs)
         seen = {0: Counter(), 1: Counter()}
+
+        def counted() -> pa.RecordBatch:
+            words = list(seen[0] | seen[1])
+            columns = [pa.array(words, pa.string()), *(pa.array([seen[toxic][word] for word in words], pa.int64()) for toxic in (1, 0))]
+            for counts in seen.values():
+                counts.clear()
+            return pa.RecordBatch.from_arrays(columns, ["word", "toxic", "clean"])
+
         for batch in batches:
             for toxic, content in zip(batch.column("toxic").to_pylist(), batch.column("text").to_pylist()):
                 words = _readings(content or "", restorer)
                 seen[toxic].update(words)
                 seen[toxic].update({_STEM + word[:n] for word in words for n in STEMS if len(word) >= n})
                 seen[toxic][""] += 1  # the number of documents
-        words = list(seen[0] | seen[1])
-        yield pa.RecordBatch.from_arrays(
-            [pa.array(words, pa.string()), *(pa.array([seen[toxic][word] for word in words], pa.int64()) for toxic in (1, 0))],
-            ["word", "toxic", "clean"],
-        )
+                if len(seen[0]) + len(seen[1]) > MOST_WORDS:
+                    yield counted()
+        yield counted()
 
     texts = documents.select(documents[key].alias("id"), documents[text].alias("text")).join(known, "id")
     to_fit = F.pmod(F.xxhash64("id", F.lit("fit")), F.lit(4)) == 0
