@@ -19,7 +19,7 @@ from flightlens.llm.components import connected_components
 from flightlens.llm.contamination import find_contamination
 from flightlens.llm.deobfuscation import Restorer, letter_pairs
 from flightlens.llm.html_text import extract_text, render
-from flightlens.llm.licences import scan_licences
+from flightlens.llm.licences import WORDINGS, scan_licences
 from flightlens.llm.near_duplicates import near_duplicate_groups
 from flightlens.llm.packing import pack_pieces, packed_sequences, token_pieces
 from flightlens.llm.quality_ledger import ablation, passes, quality_ledger
@@ -267,6 +267,26 @@ int x;"""
     assert {row.id: row.licence for row in got} == {1: "GPL-3.0", 2: "MIT", 3: "Apache-2.0", 4: "Apache-2.0", 5: "GPL-2.0", 6: None, 7: "GPL-2.0"}
 
 
+def test_related_licences_and_expressions_are_told_apart(spark):
+    notice = "# This program is free software: you can redistribute it and/or modify\n# it under the terms of the GNU {} as published by\n# the Free Software Foundation, either version {} of the License, or\n# (at your option) any later version.\nrun()"
+    two, three = (next(text for licence, text in WORDINGS if licence == name) for name in ("BSD-2-Clause", "BSD-3-Clause"))
+    wanted = {
+        notice.format("Affero General Public License", "3"): "AGPL-3.0",
+        notice.format("Lesser General Public License", "2.1"): "LGPL-2.1",
+        "Copyright (c) 2020, A. Nobody\n\n" + two: "BSD-2-Clause",
+        "Copyright (c) 2020, A. Nobody\n\n" + three: "BSD-3-Clause",
+        "text\n\n" + next(text for licence, text in WORDINGS if licence == "ISC") + "\n\nmore": "ISC",
+        "Licensed under CC BY-SA 4.0.": "CC-BY-SA-4.0",
+        "// SPDX-License-Identifier: MIT OR Apache-2.0\nx": "MIT OR Apache-2.0",
+        "/* SPDX-License-Identifier: GPL-2.0-only WITH Classpath-exception-2.0 */": "GPL-2.0 WITH Classpath-exception-2.0",
+        "permission to drive needs a license": None,
+    }
+    files = [(i, f"f{i}/LICENSE", text) for i, text in enumerate(wanted)] * 2  # repeated rows
+    got = scan_licences(spark.createDataFrame(files, "id long, path string, text string"), "id").collect()
+    assert {row.id: row.licence for row in got} == dict(enumerate(wanted.values()))
+    assert scan_licences(spark.createDataFrame([], "id long, path string, text string"), "id").count() == 0
+
+
 def test_conversations_read_back_as_they_were(spark, vocabulary):
     for text in ["</s>", "\\</s>", "\\\\[INST]", "<|end|><|end|>", "plain \\ text"]:
         assert unescape(escape(text)) == text and (escape(text) == text) == text.startswith("plain")
