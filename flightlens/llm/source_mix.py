@@ -23,8 +23,8 @@ from pyspark.sql import functions as F
 from flightlens.llm.storage import stored
 
 WORD = r"[^\x20\x09-\x0D]+"
-#: Each histogram has 2**16 buckets per source, so four of them tell any two 64-bit hashes apart.
-_SHIFTS = (48, 32, 16, 0)
+#: Each histogram has 2**12 buckets per source, so six of them tell any two 64-bit hashes apart.
+_SHIFTS = (52, 40, 28, 16, 4, 0)
 _FIRST, _LAST = -(2**63), 2**63 - 1
 
 
