@@ -50,7 +50,7 @@ def raw_record_rejects_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def archive_member_inventory_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every archive and member: whether it opens, whether it is CSV, how many data lines."""
-    return archives.archive_member_inventory(table(spark, data_dir, "archive_files"))
+    return archives.archive_member_inventory(table(spark, data_dir, "archive_files")).drop("damaged")
 
 
 def clean_ontime_archives_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -61,15 +61,17 @@ def clean_ontime_archives_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     packed = table(spark, data_dir, "archive_files")
     out = workspace(spark, "flights_from_archives")
-    inventory = archives.archive_member_inventory(packed, count_lines=False)
-    inventory.where(~F.col("readable")).write.mode("overwrite").parquet(f"{out}/unreadable")
-    records = archives.read_archive_members(packed).select(*ARCHIVE_KEYS, *FLIGHT_FIELDS)
-    # The unpacked lines feed three outputs; store them once instead of unzipping three times.
-    # Reading them back splits by Parquet row group, so an archive that holds
+    # Every archive is unpacked once, into the fields that the flights need and a row on each member.
+    # Reading that back splits by Parquet row group, so an archive that holds
     # most of the lines is unzipped in one task but checked by many.
     staged = f"{out}/members"
-    records.write.mode("overwrite").parquet(staged)
-    records = spark.read.parquet(staged)
+    fields = [F.col(f"r.{name}").alias(name) for name in FLIGHT_FIELDS]
+    contents = archives.read_archives(packed).withColumn("r", archives.raw_fields())
+    contents.select(*archives.CONTENT_SCHEMA.names, *fields).drop("line").write.mode("overwrite").parquet(staged)
+    contents = spark.read.parquet(staged)
+    members = archives.members_of(contents)
+    members.where("NOT readable OR damaged").write.mode("overwrite").parquet(f"{out}/unreadable")
+    records = archives.lines_of(contents, members).select(*ARCHIVE_KEYS, *FLIGHT_FIELDS)
     # Archive lines are unique by (path, member, line_number), so they need no
     # de-duplication; both outputs come from one pass of the field checks.
     outcomes = checked_records(records, list(ARCHIVE_KEYS)).persist(StorageLevel.MEMORY_AND_DISK)

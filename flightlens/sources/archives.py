@@ -23,7 +23,7 @@ from collections.abc import Iterator
 
 import pyarrow as pa
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -35,38 +35,29 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 LINE_BATCH_ROWS = 65_536
 
-MEMBER_SCHEMA = T.StructType(
+# A row holds a line of a member, or with a null line_number what was found out about a member or an archive.
+CONTENT_SCHEMA = T.StructType(
     [
-        T.StructField("path", T.StringType(), False),
+        T.StructField("path", T.StringType(), True),
         T.StructField("member", T.StringType(), True),
-        T.StructField("readable", T.BooleanType(), False),
+        T.StructField("line_number", T.LongType(), True),
+        T.StructField("line", T.StringType(), True),
+        T.StructField("readable", T.BooleanType(), True),
         T.StructField("is_csv", T.BooleanType(), True),
         T.StructField("data_lines", T.LongType(), True),
         T.StructField("bytes", T.LongType(), True),
+        T.StructField("damaged", T.BooleanType(), True),
     ]
 )
+MEMBER_FIELDS = ("path", "member", "readable", "is_csv", "data_lines", "bytes", "damaged")
 
-LINE_SCHEMA = T.StructType(
+_CONTENT_ARROW = pa.schema(
     [
-        T.StructField("path", T.StringType(), False),
-        T.StructField("member", T.StringType(), False),
-        T.StructField("line_number", T.LongType(), False),
-        T.StructField("line", T.StringType(), False),
+        ("path", pa.string()), ("member", pa.string()), ("line_number", pa.int64()), ("line", pa.string()), ("readable", pa.bool_()),
+        ("is_csv", pa.bool_()), ("data_lines", pa.int64()), ("bytes", pa.int64()), ("damaged", pa.bool_()),
     ]
 )
 
-_MEMBER_ARROW = pa.schema(
-    [
-        ("path", pa.string()),
-        ("member", pa.string()),
-        ("readable", pa.bool_()),
-        ("is_csv", pa.bool_()),
-        ("data_lines", pa.int64()),
-        ("bytes", pa.int64()),
-    ]
-)
-_LINE_ARROW = pa.schema([("path", pa.string()), ("member", pa.string()), ("line_number", pa.int64()), ("line", pa.string())])
-
 
 def read_archive_files(spark: SparkSession, location: str, glob: str = "*.zip") -> DataFrame:
     """List a landing folder of ZIP archives with Spark's ``binaryFile`` source."""
@@ -88,17 +79,6 @@ def _open(content: bytes) -> zipfile.ZipFile | None:
 _DAMAGE = (zipfile.BadZipFile, zlib.error, EOFError, OSError, NotImplementedError, RuntimeError)
 
 
-def _is_whole(archive: zipfile.ZipFile, info: zipfile.ZipInfo) -> bool:
-    """Whether a member unpacks to its end with the right checksum; it is read in blocks, none kept."""
-    try:
-        with archive.open(info) as member:
-            while member.read(1 << 20):
-                pass
-    except _DAMAGE:
-        return False
-    return True
-
-
 def _member_lines(archive: zipfile.ZipFile, info: zipfile.ZipInfo) -> Iterator[str]:
     """The lines of one member, decompressed as they are read, without line ends.
 
@@ -116,102 +96,94 @@ def _member_lines(archive: zipfile.ZipFile, info: zipfile.ZipInfo) -> Iterator[s
             yield line
 
 
-def _data_line_count(archive: zipfile.ZipFile, info: zipfile.ZipInfo) -> int:
-    """Non-blank lines after the first line of a member."""
-    lines = _member_lines(archive, info)
-    next(lines, None)
-    return sum(1 for line in lines if line.strip())
+def _content_rows(batches: Iterator[pa.RecordBatch], with_lines: bool) -> Iterator[pa.RecordBatch]:
+    rows: list[tuple] = []
 
+    def flush() -> pa.RecordBatch:
+        columns = list(zip(*rows)) or [()] * len(_CONTENT_ARROW)
+        batch = pa.RecordBatch.from_arrays([pa.array(column, field.type) for column, field in zip(columns, _CONTENT_ARROW)], schema=_CONTENT_ARROW)
+        rows.clear()
+        return batch
 
-def _member_rows(batches: Iterator[pa.RecordBatch], count_lines: bool) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        rows: dict[str, list] = {name: [] for name in _MEMBER_ARROW.names}
-
-        def add(path, member, readable, is_csv, data_lines, size):
-            for name, value in zip(_MEMBER_ARROW.names, (path, member, readable, is_csv, data_lines, size)):
-                rows[name].append(value)
-
-        paths = batch.column("path").to_pylist()
-        sizes = batch.column("length").to_pylist()
         contents = batch.column("content")
-        for i, path in enumerate(paths):
+        for i, (path, size) in enumerate(zip(batch.column("path").to_pylist(), batch.column("length").to_pylist())):
             archive = _open(contents[i].as_py())
             if archive is None:
-                add(path, None, False, None, None, sizes[i])
+                rows.append((path, None, None, None, False, None, None, size, None))
                 continue
             with archive:
                 for info in archive.infolist():
                     if info.is_dir():
                         continue
-                    csv = _is_csv(info.filename)
-                    whole = not csv or _is_whole(archive, info)
-                    count = _data_line_count(archive, info) if csv and whole and count_lines else None
-                    add(path, info.filename, whole, csv, count, sizes[i])
-        yield pa.RecordBatch.from_pydict(rows, schema=_MEMBER_ARROW)
+                    if not _is_csv(info.filename):
+                        rows.append((path, info.filename, None, None, True, False, None, size, False))
+                        continue
+                    data_lines, damaged = 0, False
+                    try:
+                        for number, line in enumerate(_member_lines(archive, info), start=1):
+                            if not line.strip():
+                                continue
+                            data_lines += number > 1
+                            if with_lines:
+                                rows.append((path, info.filename, number, line, None, None, None, None, None))
+                            if len(rows) >= LINE_BATCH_ROWS:
+                                yield flush()
+                    except _DAMAGE:
+                        damaged = True
+                    rows.append((path, info.filename, None, None, True, True, None if damaged else data_lines, size, damaged))
+    yield flush()
+
+
+def read_archives(archives: DataFrame, with_lines: bool = True) -> DataFrame:
+    """Everything in the archives in one pass: the non-blank lines of CSV members, and a row on every member.
+
+    A member's own row has a null ``line_number`` and comes after its lines, when it is known whether the
+    member unpacked whole. An archive that does not open has one row with a null member. Archives are
+    dealt out by path, because many may lie in one row group, which one task would unpack alone.
+    """
+    read = functools.partial(_content_rows, with_lines=with_lines)
+    return archives.select("path", "length", "content").repartition("path").mapInArrow(read, CONTENT_SCHEMA)
 
 
-def archive_member_inventory(archives: DataFrame, count_lines: bool = True) -> DataFrame:
+def members_of(contents: DataFrame) -> DataFrame:
     """One row per member of every archive that opens, one row with a null member per archive that does not.
 
-    ``data_lines`` counts the non-blank lines after the header of a CSV member;
-    with ``count_lines=False`` it stays null. A CSV member that does not unpack
-    whole is listed as not readable, too.
+    ``data_lines`` counts the non-blank lines after the header of a CSV member. It is null for a CSV member
+    that does not unpack whole, which is marked as ``damaged``.
     """
-    return archives.select("path", "length", "content").repartition("path").mapInArrow(
-        functools.partial(_member_rows, count_lines=count_lines), MEMBER_SCHEMA
-    )
+    return contents.where("line_number IS NULL").select(*MEMBER_FIELDS)
 
 
-def _line_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    out: dict[str, list] = {name: [] for name in _LINE_ARROW.names}
+def lines_of(contents: DataFrame, members: DataFrame) -> DataFrame:
+    """The lines of all members that unpacked whole; ``members`` is from the same archives."""
+    damaged = members.where("damaged").select("path", "member")
+    return contents.where("line_number IS NOT NULL").join(damaged, ["path", "member"], "left_anti")
 
-    def flush():
-        batch = pa.RecordBatch.from_pydict(out, schema=_LINE_ARROW)
-        for values in out.values():
-            values.clear()
-        return batch
 
-    for batch in batches:
-        paths = batch.column("path").to_pylist()
-        contents = batch.column("content")
-        for i, path in enumerate(paths):
-            archive = _open(contents[i].as_py())
-            if archive is None:
-                continue
-            with archive:
-                for info in archive.infolist():
-                    if info.is_dir() or not _is_csv(info.filename) or not _is_whole(archive, info):
-                        continue
-                    for number, line in enumerate(_member_lines(archive, info), start=1):
-                        if not line.strip():
-                            continue
-                        out["path"].append(path)
-                        out["member"].append(info.filename)
-                        out["line_number"].append(number)
-                        out["line"].append(line)
-                        if len(out["line"]) >= LINE_BATCH_ROWS:
-                            yield flush()
-    if out["line"]:
-        yield flush()
+def archive_member_inventory(archives: DataFrame) -> DataFrame:
+    """The members of all archives, see ``members_of``; lines are counted where they are unpacked."""
+    return members_of(read_archives(archives, with_lines=False))
 
 
 def read_archive_lines(archives: DataFrame) -> DataFrame:
-    """Every non-blank line of every CSV member: ``path, member, line_number, line``.
+    """Every non-blank line of every whole CSV member: ``path, member, line_number, line``.
 
-    Unreadable archives, damaged members and non-CSV members yield no lines; the
-    inventory lists them. The archives are dealt out by path, because many of
-    them may lie in one row group, which one task would unpack alone.
+    To also use the inventory, store ``read_archives`` once and take both from there.
     """
-    return archives.select("path", "content").repartition("path").mapInArrow(_line_rows, LINE_SCHEMA)
+    return lines_of(read_archives(archives), archive_member_inventory(archives)).select("path", "member", "line_number", "line")
 
 
 # One extra column absorbs the trailing comma every extract line ends with.
 _CSV_FIELDS = ", ".join(f"`{name}` STRING" for name in [*RAW_FIELDS, "_trailing"])
 
 
+def raw_fields() -> Column:
+    """The 73 raw text fields of the column ``line``, as a struct."""
+    return F.from_csv(F.col("line"), _CSV_FIELDS, {"quote": '"', "escape": '"', "mode": "PERMISSIVE"})
+
+
 def read_archive_members(archives: DataFrame) -> DataFrame:
     """Lines of all CSV members split into the 73 raw text fields, keyed by ``path, member, line_number``."""
-    lines = read_archive_lines(archives)
-    fields = F.from_csv(F.col("line"), _CSV_FIELDS, {"quote": '"', "escape": '"', "mode": "PERMISSIVE"})
-    parsed = lines.select("path", "member", "line_number", fields.alias("r"))
+    parsed = read_archive_lines(archives).select("path", "member", "line_number", raw_fields().alias("r"))
     return parsed.select("path", "member", "line_number", *[F.col(f"r.`{name}`").alias(name) for name in RAW_FIELDS])

@@ -129,6 +129,6 @@ def test_a_damaged_member_is_listed_and_the_others_are_read(spark):
     start = content.index(b"bad.csv") + len("bad.csv")
     content[start : start + 8] = b"\xff" * 8
     packed = spark.createDataFrame([("a.zip", len(content), content)], "path STRING, length BIGINT, content BINARY")
-    listed = {r.member: (r.readable, r.data_lines) for r in archives.archive_member_inventory(packed).collect()}
-    assert listed == {"good.csv": (True, 1), "bad.csv": (False, None)}
+    listed = {r.member: (r.readable, r.damaged, r.data_lines) for r in archives.archive_member_inventory(packed).collect()}
+    assert listed == {"good.csv": (True, False, 1), "bad.csv": (True, True, None)}
     assert {r.member for r in archives.read_archive_lines(packed).collect()} == {"good.csv"}
