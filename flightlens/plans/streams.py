@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from flightlens.operators import rankings, trips
 from flightlens.plans.common import table, watched_airports, watched_routes, workspace
-from flightlens.sources.results import WRITE_KEYS, WRITE_ORDER, current_results, keyed_versions, read_keyed_table
+from flightlens.sources.results import WRITE_KEYS, WRITE_ORDER, current_results, read_keyed_table
 from flightlens.streaming import jobs
 from flightlens.streaming.sources import publish_to_folder, read_folder_stream
 
@@ -25,9 +25,6 @@ LEAST_FILES = 8
 ROWS_PER_FILE = 1_000_000
 MICRO_BATCHES = 4
 TOP_K = 10
-# These runs replay a table in a few micro-batches, so they take a base
-# snapshot every two batches; a long-running stream keeps the library default.
-COMPACT_EVERY = 2
 
 
 class StreamRun:
@@ -61,7 +58,6 @@ def stream_top_airports_job(spark: SparkSession, data_dir: str) -> DataFrame:
         _lines(run, data_dir),
         run.path("answer"),
         TOP_K,
-        compact_every=COMPACT_EVERY,
     )
     run.run(writer)
     current = jobs.read_current(spark, run.path("answer"), ["airport"])
@@ -74,7 +70,6 @@ def stream_top_carriers_job(spark: SparkSession, data_dir: str) -> DataFrame:
         _lines(run, data_dir),
         run.path("answer"),
         TOP_K,
-        compact_every=COMPACT_EVERY,
     )
     run.run(writer)
     current = jobs.read_current(spark, run.path("answer"), ["carrier"])
@@ -83,7 +78,7 @@ def stream_top_carriers_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_rank_weekdays_job(spark: SparkSession, data_dir: str) -> DataFrame:
     run = StreamRun(spark, "rank_weekdays")
-    run.run(jobs.stream_rank_weekdays(_lines(run, data_dir), run.path("answer"), compact_every=COMPACT_EVERY))
+    run.run(jobs.stream_rank_weekdays(_lines(run, data_dir), run.path("answer")))
     current = jobs.read_current(spark, run.path("answer"), ["day_of_week"])
     ranked = rankings.rank_all(current, [F.asc("mean_delay"), F.asc("day_of_week")])
     return ranked.select("rank", "day_of_week", "mean_delay", "flights")
@@ -94,7 +89,6 @@ def stream_discard_counts_job(spark: SparkSession, data_dir: str) -> DataFrame:
     writer = jobs.stream_discard_counts(
         _lines(run, data_dir),
         run.path("answer"),
-        compact_every=COMPACT_EVERY,
     )
     run.run(writer)
     return jobs.read_current(spark, run.path("answer"), ["question"]).select("question", "rejected", "skipped", "kept")
@@ -107,7 +101,6 @@ def stream_airport_carrier_delay_job(spark: SparkSession, data_dir: str) -> Data
         _lines(run, data_dir),
         airports,
         run.path("answer"),
-        compact_every=COMPACT_EVERY,
     )
     run.run(writer)
     current = jobs.read_current(spark, run.path("answer"), ["origin", "carrier"])
@@ -121,7 +114,6 @@ def stream_airport_dest_delay_job(spark: SparkSession, data_dir: str) -> DataFra
         _lines(run, data_dir),
         airports,
         run.path("answer"),
-        compact_every=COMPACT_EVERY,
     )
     run.run(writer)
     current = jobs.read_current(spark, run.path("answer"), ["origin", "dest"])
@@ -135,7 +127,6 @@ def stream_route_carrier_delay_job(spark: SparkSession, data_dir: str) -> DataFr
         _lines(run, data_dir),
         routes,
         run.path("answer"),
-        compact_every=COMPACT_EVERY,
     )
     run.run(writer)
     current = jobs.read_current(spark, run.path("answer"), ["origin", "dest", "carrier"])
@@ -149,7 +140,6 @@ def stream_route_arrival_delay_job(spark: SparkSession, data_dir: str) -> DataFr
         _lines(run, data_dir),
         routes,
         run.path("answer"),
-        compact_every=COMPACT_EVERY,
     )
     run.run(writer)
     current = jobs.read_current(spark, run.path("answer"), ["origin", "dest"])
@@ -165,7 +155,6 @@ def stream_watched_listings_job(spark: SparkSession, data_dir: str) -> DataFrame
         watched_airports(watchlists, "stream_airports"),
         watched_routes(watchlists, "stream_routes"),
         run.path("answer"),
-        compact_every=COMPACT_EVERY,
     )
     run.run(writer)
     current = jobs.read_current(spark, run.path("answer"), jobs.LISTING_KEY)
@@ -179,7 +168,7 @@ def stream_corrected_flights_job(spark: SparkSession, data_dir: str) -> DataFram
     run = StreamRun(spark, "corrected_flights")
     lines = _lines(run, data_dir)
     corrections = run.publish(table(spark, data_dir, "flight_corrections"), "published_at", "corrections")
-    run.run(jobs.stream_corrected_flights(lines, corrections, run.path("answer"), compact_every=COMPACT_EVERY))
+    run.run(jobs.stream_corrected_flights(lines, corrections, run.path("answer")))
     run.run(jobs.stream_quarantine(lines, run.path("quarantine/lines")), "rejected_lines")
     run.run(jobs.stream_quarantine(corrections, run.path("quarantine/corrections")), "rejected_corrections")
     current = jobs.read_current(spark, run.path("answer"), jobs.LEG_KEY)
@@ -190,7 +179,7 @@ def stream_batch_traffic_job(spark: SparkSession, data_dir: str) -> DataFrame:
     run = StreamRun(spark, "batch_traffic")
     run.run(jobs.stream_batch_traffic(_lines(run, data_dir), run.path("answer")))
     # A replayed micro-batch adds its counts a second time; they are equal rows.
-    return keyed_versions(spark, run.path("answer")).select("batch_id", "airport", "movements").distinct()
+    return spark.read.parquet(run.path("answer")).select("batch_id", "airport", "movements").distinct()
 
 
 def stream_ingest_flights_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -208,7 +197,6 @@ def _stream_legs(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFra
         _lines(run, data_dir),
         requests,
         run.path("legs"),
-        compact_every=COMPACT_EVERY,
     )
     run.run(writer)
     return jobs.stored_legs(spark, run.path("legs")), requests
@@ -232,6 +220,6 @@ def lookup_best_leg_job(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_upsert_results_job(spark: SparkSession, data_dir: str) -> DataFrame:
     run = StreamRun(spark, "upsert_results")
     writes = run.publish(table(spark, data_dir, "result_writes"), "written_at")
-    run.run(jobs.stream_upsert_results(writes, run.path("results"), compact_every=COMPACT_EVERY))
+    run.run(jobs.stream_upsert_results(writes, run.path("results")))
     winners = read_keyed_table(spark, run.path("results"), WRITE_KEYS, WRITE_ORDER)
     return current_results(winners)

@@ -1,22 +1,10 @@
 """Keyed result tables on plain Parquet.
 
-A keyed table is a folder of versions: every write adds the rows it changes
-as partition ``version=<n>`` and the current table is, per key, the row of the
-newest version. Writes only ever add files. A replayed micro-batch computes
-the same rows for the same version, and since the reduction per key keeps
-one row among equal ones, writing them a second time changes nothing; no
-file is deleted or overwritten, and no job writes the files it is reading. Tables whose winner is decided
-by the data rather than by the write order (the latest ``written_at`` of a
-result write, the latest ``published_at`` of a leg) keep that order column and
-are reduced by it instead of by version.
-
-So that reads do not grow with the number of versions, ``compact_versions``
-writes the current rows as a base snapshot in ``_base/upto=<n>`` (a hidden
-folder, which Spark's file listing of the table skips). Readers take the
-newest committed base and only the versions after it. Nothing is deleted;
-older versions stay for audit and are simply no longer read. The hidden
-``_schema`` folder holds one empty file with the table's columns, so a table
-whose micro-batches have all been empty so far still reads as an empty table.
+A keyed table is a folder of Parquet files to which every write adds the rows it changes, marked with a
+``version``. The current table is one aggregate: per key, the row of the newest version. A replayed
+micro-batch adds equal rows under its old version, which changes nothing. Tables whose winner is decided by the data
+rather than by the write order (the latest ``written_at`` of a result write, the latest ``published_at`` of
+a leg) are reduced by those columns instead.
 """
 
 from __future__ import annotations
@@ -36,27 +24,9 @@ RESULT_KEYS = {
 NO_FLIGHTS = -1.0
 
 
-def append_version(
-    df: DataFrame,
-    root: str,
-    version: int,
-    partition_by: tuple[str, ...] = (),
-) -> None:
-    """Add ``df`` as version ``version`` of the keyed table at ``root``; a replay adds the same rows again.
-
-    An empty version leaves no data file behind, so the first write also
-    stores the table's columns as an empty file in the hidden ``_schema``
-    folder; readers take the columns from there and a table whose versions
-    are all empty so far still reads as an empty table.
-    """
-    versioned = df.withColumn("version", F.lit(int(version)).cast("bigint"))
-    (
-        versioned.write.mode("append")
-        .partitionBy("version", *partition_by)
-        .parquet(root)
-    )
-    if _stored_schema(df.sparkSession, root) is None:
-        versioned.limit(0).write.mode("append").parquet(f"{root}/{SCHEMA_FOLDER}")
+def append_version(df: DataFrame, root: str, version: int, partition_by: tuple[str, ...] = ()) -> None:
+    """Add ``df`` as version ``version`` of the keyed table at ``root``, in folders by ``partition_by``."""
+    df.withColumn("version", F.lit(int(version)).cast("bigint")).write.mode("append").partitionBy(*partition_by).parquet(root)
 
 
 def latest_rows(versions: DataFrame, keys: list[str], order: list[str] | None = None) -> DataFrame:
@@ -67,10 +37,6 @@ def latest_rows(versions: DataFrame, keys: list[str], order: list[str] | None =
     return best.select(*keys, *[F.col(f"_w.{c}").alias(c) for c in [*order, *values]])
 
 
-BASE_FOLDER = "_base"
-SCHEMA_FOLDER = "_schema"
-
-
 def file_system_path(spark: SparkSession, path: str):
     """The Hadoop file system of ``path`` and the path as that file system takes it."""
     jvm = spark.sparkContext._jvm
@@ -78,110 +44,18 @@ def file_system_path(spark: SparkSession, path: str):
     return hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hadoop_path
 
 
-def _number_after(name: str, prefix: str) -> int | None:
-    """The number in a folder name like ``version=12``, or None for any other name."""
-    rest = name[len(prefix):] if name.startswith(prefix) else ""
-    return int(rest) if rest.isdigit() else None
-
-
-def _stored_schema(spark: SparkSession, root: str):
-    """The columns of a keyed table as its first write recorded them, or None before that."""
-    fs, written = file_system_path(spark, f"{root}/{SCHEMA_FOLDER}/_SUCCESS")
-    if not fs.exists(written):
-        return None
-    return spark.read.parquet(f"{root}/{SCHEMA_FOLDER}").schema
-
-
-def _newest_base(spark: SparkSession, root: str, before: int | None = None) -> tuple[str, int] | None:
-    """Path and version of the newest committed base snapshot (below ``before`` if given)."""
-    fs, folder = file_system_path(spark, f"{root}/{BASE_FOLDER}")
-    if not fs.exists(folder):
-        return None
-    best = None
-    for status in fs.listStatus(folder):
-        name = status.getPath().getName()
-        upto = _number_after(name, "upto=")
-        committed = f"{root}/{BASE_FOLDER}/{name}/_SUCCESS"
-        if upto is None or not fs.exists(file_system_path(spark, committed)[1]):
-            continue
-        if (before is None or upto < before) and (best is None or upto > best[1]):
-            best = (f"{root}/{BASE_FOLDER}/{name}", upto)
-    return best
-
-
-def _version_folders(spark: SparkSession, root: str, after: int, before: int | None) -> list[str]:
-    """Paths of the ``version=<n>`` folders of a keyed table with ``after < n < before``."""
-    fs, folder = file_system_path(spark, root)
-    if not fs.exists(folder):
-        return []
-    found = []
-    for status in fs.listStatus(folder):
-        name = status.getPath().getName()
-        version = _number_after(name, "version=")
-        if status.isDirectory() and version is not None and version > after and (before is None or version < before):
-            found.append(f"{root}/{name}")
-    return found
-
-
-def keyed_versions(spark: SparkSession, root: str, before: int | None = None) -> DataFrame:
-    """The rows that decide a keyed table: the newest base and the versions written after it.
-
-    Only the version folders after the base are handed to the Parquet reader,
-    so Spark lists the files of at most ``compact_every`` versions however
-    long the stream has run; the older ones are skipped by name.
-    """
-    schema = _stored_schema(spark, root)
-
-    def reader():
-        return spark.read if schema is None else spark.read.schema(schema)
-
-    base = _newest_base(spark, root, before)
-    paths = _version_folders(spark, root, base[1] if base else -1, before)
-    if paths:
-        deltas = reader().option("basePath", root).parquet(*paths)
-    elif schema is not None:
-        deltas = spark.createDataFrame([], schema)
-    else:
-        deltas = spark.read.parquet(root)
-    if base is None:
-        return deltas
-    return reader().parquet(base[0]).unionByName(deltas)
-
-
 def read_keyed_table(
-    spark: SparkSession, root: str, keys: list[str], order: list[str] | None = None
+    spark: SparkSession, root: str, keys: list[str], order: list[str] | None = None, schema: StructType | None = None
 ) -> DataFrame:
-    """The current rows of a keyed table written with ``append_version``."""
-    return latest_rows(keyed_versions(spark, root), keys, order).drop("version")
+    """The current rows of a keyed table written with ``append_version``.
 
+    With the columns given by ``schema``, a table in folders to which no row has been written yet reads as empty.
+    """
+    reader = spark.read if schema is None else spark.read.schema(StructType([*schema.fields, VERSION_FIELD]))
+    return latest_rows(reader.parquet(root), keys, order).drop("version")
 
-def compact_versions(
-    spark: SparkSession,
-    root: str,
-    upto: int,
-    keys: list[str],
-    order: list[str] | None = None,
-    partition_by: tuple[str, ...] = (),
-) -> None:
-    """Store the current rows of versions up to ``upto`` as the base snapshot ``_base/upto=<upto>``.
 
-    The snapshot is built from the newest base below ``upto`` and the versions
-    after it, so compaction never reads the folder it writes. A committed
-    snapshot is left as it is; after an interrupted attempt the rows are added
-    again, and equal rows collapse when the table is read.
-    """
-    target = f"{root}/{BASE_FOLDER}/upto={int(upto)}"
-    fs, done = file_system_path(spark, f"{target}/_SUCCESS")
-    if fs.exists(done):
-        return
-    rows = keyed_versions(spark, root, before=upto + 1)
-    current = latest_rows(rows, keys, order)
-    if partition_by:
-        current = current.hint("rebalance", *partition_by)
-    current.write.mode("append").partitionBy(*partition_by).parquet(target)
-
-
-# The partition column of a stored version.
+# Says which write a stored row came from.
 VERSION_FIELD = StructField("version", LongType())
 
 
@@ -194,7 +68,7 @@ def load_results(
     range of it, so lookups by that column skip most of the data.
     """
     ordered = df.repartitionByRange(layout).sortWithinPartitions(*dict.fromkeys([layout, *keys]))
-    ordered.withColumn("version", F.lit(0).cast("bigint")).write.mode(mode).partitionBy("version").parquet(root)
+    ordered.withColumn("version", F.lit(0).cast("bigint")).write.mode(mode).parquet(root)
 
 
 def lookup_results(
@@ -265,13 +139,12 @@ def write_result_tables(results: DataFrame, root: str, mode: str = "errorifexist
     )
 
 
-def preview_results(df: DataFrame, rows: int | None = 10, title: str | None = None) -> None:
+def preview_results(df: DataFrame, rows: int = 10, title: str | None = None) -> None:
     """Print the first ``rows`` rows of a result on the driver's console, untruncated.
 
     Only ``rows`` rows are fetched (a limit pushed into the plan), so this is
-    safe on a table of any size. ``None`` prints them all, for listings that a
-    watchlist bounds.
+    safe on a table of any size.
     """
     if title:
         print(title)
-    df.show(df.count() if rows is None else rows, truncate=False)
+    df.show(rows, truncate=False)

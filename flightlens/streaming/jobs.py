@@ -5,17 +5,14 @@ parser, counts each ``msg_id`` once (a streaming ``dropDuplicates`` whose state
 is checkpointed, so a restart or a replayed message adds nothing) and keeps
 its answer in a keyed table below ``root``:
 
-* running rankings (top airports, top carriers, weekdays) run in ``complete``
-  mode; their state has one row per airport, carrier or weekday, and each
-  micro-batch stores the whole ranking as a new version and shows the top rows;
-* keyed means (per airport, route, carrier) run in ``update`` mode and store
-  only the keys a micro-batch changed;
-* trip legs are a stateless filter merged into a table partitioned by date.
+* running rankings and means run in ``complete`` mode; their state has one row
+  per airport, carrier, weekday or route, and each micro-batch stores and shows
+  all of them, also those that it left unchanged;
+* trip legs are a stateless filter merged into a table partitioned by date, of
+  which a micro-batch touches only its own dates.
 
 Every sink adds a version named after the micro-batch id; a replayed batch
-adds the same rows to the same version, which readers collapse, and every
-``compact_every`` batches it stores the current rows as a base snapshot, so
-readers never reduce more than that many versions. The dedupe state grows
+adds the same rows to the same version, which readers collapse. The dedupe state grows
 with the number of distinct messages; on a cluster use the RocksDB state store
 (``spark.sql.streaming.stateStore.providerClass``) and fix
 ``spark.sql.shuffle.partitions`` before the first run, because the checkpoint
@@ -29,16 +26,14 @@ from collections.abc import Callable
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from flightlens.operators import metrics, quality, rankings, trips
-from flightlens.schema import FLIGHT_FIELDS, LEG_FIELDS
+from flightlens.schema import FLIGHT_FIELDS, FLIGHT_SCHEMA, LEG_FIELDS
 from flightlens.sources.flight_lines import parse_messages
 from flightlens.sources.results import (
-    WRITE_KEYS,
-    WRITE_ORDER,
     append_version,
-    compact_versions,
     latest_rows,
     preview_results,
     read_keyed_table,
@@ -72,8 +67,8 @@ def accepted_flights(lines: DataFrame, only: Callable[[DataFrame], DataFrame] |
 
 # Running a stream ---------------------------------------------------------------
 
-# How many micro-batches a keyed table takes between two base snapshots.
-COMPACT_EVERY = 100
+# The most rows of a listing that are printed; the stored table has all.
+LISTED = 1_000
 
 
 def run_stream(
@@ -86,7 +81,7 @@ def run_stream(
 
     ``trigger=None`` processes what is available now and stops; otherwise it
     is a processing-time interval such as ``'2 seconds'`` and the stream runs
-    until ``timeout`` seconds have passed, then stops gracefully. Restarting
+    until ``timeout`` seconds have passed, then is stopped, even within a batch. Restarting
     with the same checkpoint resumes where the last run stopped.
     """
     writer = writer.option("checkpointLocation", checkpoint)
@@ -104,21 +99,16 @@ def run_stream(
 
 def _versioned_sink(
     root: str,
-    keys: list[str],
     *,
-    order: list[str] | None = None,
     partition_by: tuple[str, ...] = (),
     prepare: Callable[[DataFrame], DataFrame] | None = None,
-    compact_every: int | None = COMPACT_EVERY,
     show: Callable[[DataFrame], DataFrame] | None = None,
     rows: int = 10,
     title: str = "",
 ):
     """A ``foreachBatch`` sink that stores each micro-batch as one version of a keyed table.
 
-    ``prepare`` reduces the batch to the rows to store. Every
-    ``compact_every`` batches the current rows are stored as a base snapshot,
-    so readers never go through more than that many versions. ``show`` picks
+    ``prepare`` reduces the batch to the rows to store. ``show`` picks
     the rows printed after the batch; the batch is then kept in memory (or on
     disk) while it is stored and shown, so the micro-batch's parse,
     de-duplication and state update run once, not once per use.
@@ -130,8 +120,6 @@ def _versioned_sink(
         try:
             stored = prepare(batch) if prepare is not None else batch
             append_version(stored, root, batch_id, partition_by=partition_by)
-            if compact_every and (batch_id + 1) % compact_every == 0:
-                compact_versions(batch.sparkSession, root, batch_id, keys, order, partition_by)
             if show is not None:
                 preview_results(show(batch), rows, f"{title} after batch {batch_id}")
         finally:
@@ -149,7 +137,6 @@ def stream_top_airports(
     root: str,
     k: int = 10,
     show: bool = True,
-    compact_every: int | None = COMPACT_EVERY,
 ) -> DataStreamWriter:
     """Running movements per airport; every micro-batch stores them and shows the top ``k``."""
     counts = metrics.airport_traffic(accepted_flights(lines))
@@ -157,8 +144,6 @@ def stream_top_airports(
     return counts.writeStream.outputMode("complete").foreachBatch(
         _versioned_sink(
             root,
-            ["airport"],
-            compact_every=compact_every,
             show=top,
             rows=k,
             title="top airports",
@@ -171,7 +156,6 @@ def stream_top_carriers(
     root: str,
     k: int = 10,
     show: bool = True,
-    compact_every: int | None = COMPACT_EVERY,
 ) -> DataStreamWriter:
     """Running mean arrival delay per carrier; every micro-batch shows the best ``k``."""
     means = metrics.carrier_arrival_delay(accepted_flights(lines))
@@ -179,8 +163,6 @@ def stream_top_carriers(
     return means.writeStream.outputMode("complete").foreachBatch(
         _versioned_sink(
             root,
-            ["carrier"],
-            compact_every=compact_every,
             show=top,
             rows=k,
             title="top carriers",
@@ -192,7 +174,6 @@ def stream_rank_weekdays(
     lines: DataFrame,
     root: str,
     show: bool = True,
-    compact_every: int | None = COMPACT_EVERY,
 ) -> DataStreamWriter:
     """Running mean arrival delay per weekday, ranked after every micro-batch."""
     means = metrics.weekday_arrival_delay(accepted_flights(lines))
@@ -200,8 +181,6 @@ def stream_rank_weekdays(
     return means.writeStream.outputMode("complete").foreachBatch(
         _versioned_sink(
             root,
-            ["day_of_week"],
-            compact_every=compact_every,
             show=ranked,
             rows=7,
             title="weekdays",
@@ -213,7 +192,6 @@ def stream_discard_counts(
     lines: DataFrame,
     root: str,
     show: bool = True,
-    compact_every: int | None = COMPACT_EVERY,
 ) -> DataStreamWriter:
     """Running rejected and skipped counts per question, reported after every micro-batch."""
     outcomes = unique_messages(lines)
@@ -221,8 +199,6 @@ def stream_discard_counts(
     return counts.writeStream.outputMode("complete").foreachBatch(
         _versioned_sink(
             root,
-            ["question"],
-            compact_every=compact_every,
             show=(lambda b: b) if show else None,
             rows=8,
             title="discard counts",
@@ -230,7 +206,7 @@ def stream_discard_counts(
     )
 
 
-# Keyed means (update mode) ----------------------------------------------------------
+# Keyed means (complete mode) ----------------------------------------------------------
 
 
 def stream_airport_carrier_delay(
@@ -238,20 +214,17 @@ def stream_airport_carrier_delay(
     airports: DataFrame,
     root: str,
     show: bool = True,
-    compact_every: int | None = COMPACT_EVERY,
 ) -> DataStreamWriter:
-    """Mean departure delay per watched airport and carrier, changed keys upserted each micro-batch."""
+    """Mean departure delay per watched airport and carrier, all of them listed after every micro-batch."""
     watched = accepted_flights(lines, lambda flights: metrics.filter_airports(flights, airports))
     means = metrics.airport_carrier_delay(watched)
     shown = (lambda b: b.orderBy("origin", "carrier")) if show else None
-    return means.writeStream.outputMode("update").foreachBatch(
+    return means.writeStream.outputMode("complete").foreachBatch(
         _versioned_sink(
             root,
-            ["origin", "carrier"],
-            compact_every=compact_every,
             show=shown,
-            rows=None,
-            title="airport carriers changed",
+            rows=LISTED,
+            title="airport carriers",
         )
     )
 
@@ -261,19 +234,16 @@ def stream_airport_dest_delay(
     airports: DataFrame,
     root: str,
     show: bool = True,
-    compact_every: int | None = COMPACT_EVERY,
 ) -> DataStreamWriter:
     """Mean departure delay for every route; the rows of watched airports are shown."""
     means = metrics.airport_dest_delay(accepted_flights(lines))
     shown = (lambda b: metrics.filter_airports(b, airports).orderBy("origin", "dest")) if show else None
-    return means.writeStream.outputMode("update").foreachBatch(
+    return means.writeStream.outputMode("complete").foreachBatch(
         _versioned_sink(
             root,
-            ["origin", "dest"],
-            compact_every=compact_every,
             show=shown,
-            rows=None,
-            title="airport destinations changed",
+            rows=LISTED,
+            title="airport destinations",
         )
     )
 
@@ -283,19 +253,16 @@ def stream_route_carrier_delay(
     routes: DataFrame,
     root: str,
     show: bool = True,
-    compact_every: int | None = COMPACT_EVERY,
 ) -> DataStreamWriter:
     """Mean arrival delay per watched route and carrier."""
     means = metrics.route_carrier_delay(accepted_flights(lines, lambda flights: metrics.filter_routes(flights, routes)))
     shown = (lambda b: b.orderBy("origin", "dest", "carrier")) if show else None
-    return means.writeStream.outputMode("update").foreachBatch(
+    return means.writeStream.outputMode("complete").foreachBatch(
         _versioned_sink(
             root,
-            ["origin", "dest", "carrier"],
-            compact_every=compact_every,
             show=shown,
-            rows=None,
-            title="route carriers changed",
+            rows=LISTED,
+            title="route carriers",
         )
     )
 
@@ -305,19 +272,16 @@ def stream_route_arrival_delay(
     routes: DataFrame,
     root: str,
     show: bool = True,
-    compact_every: int | None = COMPACT_EVERY,
 ) -> DataStreamWriter:
     """Mean arrival delay per watched route."""
     means = metrics.route_arrival_delay(accepted_flights(lines, lambda flights: metrics.filter_routes(flights, routes)))
     shown = (lambda b: b.orderBy("origin", "dest")) if show else None
-    return means.writeStream.outputMode("update").foreachBatch(
+    return means.writeStream.outputMode("complete").foreachBatch(
         _versioned_sink(
             root,
-            ["origin", "dest"],
-            compact_every=compact_every,
             show=shown,
-            rows=None,
-            title="routes changed",
+            rows=LISTED,
+            title="routes",
         )
     )
 
@@ -330,7 +294,6 @@ def stream_watched_listings(
     airports: DataFrame,
     routes: DataFrame,
     root: str,
-    compact_every: int | None = COMPACT_EVERY,
 ) -> DataStreamWriter:
     """All running means of the watched airports and routes, listed in key order after every micro-batch.
 
@@ -355,7 +318,7 @@ def stream_watched_listings(
         order = Window.partitionBy("result_table").orderBy("origin", "dest", "carrier")
         return batch.withColumn("position", F.row_number().over(order))
 
-    sink = _versioned_sink(root, LISTING_KEY, prepare=numbered, compact_every=compact_every)
+    sink = _versioned_sink(root, prepare=numbered)
     return means.writeStream.outputMode("complete").foreachBatch(sink)
 
 
@@ -429,7 +392,6 @@ def stream_candidate_legs(
     requests: DataFrame,
     root: str,
     year: int = 2008,
-    compact_every: int | None = COMPACT_EVERY,
 ) -> DataStreamWriter:
     """Store the legs of ``year`` that can serve a requested trip, keyed so repeats collapse.
 
@@ -458,9 +420,6 @@ def stream_candidate_legs(
 
     sink = _versioned_sink(
         root,
-        LEG_KEY,
-        compact_every=compact_every,
-        order=LEG_WINNER,
         partition_by=("flight_date",),
         prepare=winners,
     )
@@ -471,7 +430,6 @@ def stream_corrected_flights(
     lines: DataFrame,
     corrections: DataFrame,
     root: str,
-    compact_every: int | None = COMPACT_EVERY,
 ) -> DataStreamWriter:
     """One current row per flight from first messages and corrections, whatever their order of arrival.
 
@@ -485,13 +443,15 @@ def stream_corrected_flights(
     latest = F.max(F.struct("published_at", "correction", "msg_id", "day_of_week", "dep_delay", "arr_delay"))
     flights = accepted.groupBy(*LEG_KEY).agg(latest.alias("latest"), F.count(F.lit(1)).alias("messages"))
     values = [F.col(f"latest.{name}") for name in ("day_of_week", "dep_delay", "arr_delay", "published_at")]
-    sink = _versioned_sink(root, LEG_KEY, compact_every=compact_every)
+    sink = _versioned_sink(root)
     return flights.select(*LEG_KEY, *values, "messages").writeStream.outputMode("update").foreachBatch(sink)
 
 
 def stored_legs(spark: SparkSession, root: str) -> DataFrame:
     """The current legs: per leg key, the latest published message over all stored batches."""
-    return read_keyed_table(spark, root, LEG_KEY, LEG_WINNER).select(*trips.LEG_COLUMNS)
+    fields = [field for field in FLIGHT_SCHEMA if field.name in (*LEG_KEY, "arr_delay")]
+    schema = T.StructType([*fields, T.StructField("published_at", T.TimestampType()), T.StructField("msg_id", T.LongType())])
+    return read_keyed_table(spark, root, LEG_KEY, LEG_WINNER, schema).select(*trips.LEG_COLUMNS)
 
 
 # Result store ---------------------------------------------------------------------
@@ -500,7 +460,6 @@ def stored_legs(spark: SparkSession, root: str) -> DataFrame:
 def stream_upsert_results(
     writes: DataFrame,
     root: str,
-    compact_every: int | None = COMPACT_EVERY,
 ) -> DataStreamWriter:
     """Merge a stream of result writes into the keyed result tables.
 
@@ -512,9 +471,6 @@ def stream_upsert_results(
 
     sink = _versioned_sink(
         root,
-        WRITE_KEYS,
-        compact_every=compact_every,
-        order=WRITE_ORDER,
         prepare=winning_writes,
     )
     return writes.writeStream.outputMode("append").foreachBatch(sink)

@@ -41,7 +41,7 @@ def test_the_latest_message_decides(spark):
     run = StreamRun(spark, "corrected_test")
     lines = run.publish(spark.createDataFrame(sent, SCHEMA), "published_at")
     corrections = run.publish(spark.createDataFrame(resent, SCHEMA), "msg_id", "corrections")
-    writer = jobs.stream_corrected_flights(lines, corrections, run.path("answer"), compact_every=2)
+    writer = jobs.stream_corrected_flights(lines, corrections, run.path("answer"))
     run.run(writer)
     run.run(writer)  # resumes after all messages and changes nothing
     rows = jobs.read_current(spark, run.path("answer"), jobs.LEG_KEY).collect()

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import os
 import uuid
 
 import pytest
@@ -17,9 +16,7 @@ from flightlens.sources.results import (
     WRITE_KEYS,
     WRITE_ORDER,
     append_version,
-    compact_versions,
     current_results,
-    keyed_versions,
     latest_rows,
     read_keyed_table,
     winning_writes,
@@ -112,42 +109,50 @@ def test_stream_best_trips_match_batch_inclusive_within_year(spark, odd_dir):
     assert all(b[i] <= a[i] for i in a)
 
 
-def test_base_snapshots_keep_reads_equal_to_all_versions(spark, odd_dir):
+def test_current_rows_are_the_winners_over_all_versions(spark, odd_dir):
     folder = workspace(spark, "tests", uuid.uuid4().hex)
-    writes = table(spark, odd_dir, "result_writes")
-    parts = writes.randomSplit([0.2] * 5, seed=11)
-    everything = None
-    for batch_id, part in enumerate(parts):
+    for batch_id, part in enumerate(table(spark, odd_dir, "result_writes").randomSplit([0.2] * 5, seed=11)):
         append_version(winning_writes(part), folder, batch_id)
-        if batch_id in (1, 3):
-            compact_versions(spark, folder, batch_id, WRITE_KEYS, WRITE_ORDER)
-    # Compacting again for the same version writes the same snapshot.
-    compact_versions(spark, folder, 3, WRITE_KEYS, WRITE_ORDER)
-    assert os.path.isdir(f"{folder}/_base/upto=1") and os.path.isdir(f"{folder}/_base/upto=3")
-    everything = latest_rows(spark.read.parquet(folder).drop("version"), WRITE_KEYS, WRITE_ORDER)
-    same(read_keyed_table(spark, folder, WRITE_KEYS, WRITE_ORDER), everything)
     same(current_results(read_keyed_table(spark, folder, WRITE_KEYS, WRITE_ORDER)), results.compact_result_writes_job(spark, odd_dir))
-    # Readers go through the newest base and the one version after it, and
-    # the files of the older versions are not even listed.
-    assert keyed_versions(spark, folder).select("version").distinct().count() <= 5
-    listed = keyed_versions(spark, folder).inputFiles()
-    assert listed and not [f for f in listed if any(f"/version={v}/" in f for v in range(4))]
-    assert keyed_versions(spark, folder).where("version <= 3").count() == read_keyed_table(
-        spark, f"{folder}/_base/upto=3", WRITE_KEYS, WRITE_ORDER
-    ).count()
 
 
 @pytest.mark.parametrize("partition_by", [(), ("origin",)])
 def test_keyed_table_of_empty_versions_reads_empty(spark, odd_dir, partition_by):
     folder = workspace(spark, "tests", uuid.uuid4().hex)
     writes = winning_writes(table(spark, odd_dir, "result_writes"))
-    # Two empty micro-batches, compacted, before any rows arrive.
+    # Two empty micro-batches before any rows arrive.
     for batch_id in (0, 1):
         append_version(writes.limit(0), folder, batch_id, partition_by=partition_by)
-    compact_versions(spark, folder, 1, WRITE_KEYS, WRITE_ORDER, partition_by)
-    assert read_keyed_table(spark, folder, WRITE_KEYS, WRITE_ORDER).count() == 0
+    assert read_keyed_table(spark, folder, WRITE_KEYS, WRITE_ORDER, writes.schema).count() == 0
     append_version(writes, folder, 2, partition_by=partition_by)
-    same(read_keyed_table(spark, folder, WRITE_KEYS, WRITE_ORDER), latest_rows(writes, WRITE_KEYS, WRITE_ORDER))
+    same(read_keyed_table(spark, folder, WRITE_KEYS, WRITE_ORDER, writes.schema), latest_rows(writes, WRITE_KEYS, WRITE_ORDER))
+
+
+def test_a_batch_of_legs_touches_only_its_dates(spark):
+    folder = workspace(spark, "tests", uuid.uuid4().hex)
+    legs = spark.sql("SELECT 'A' AS origin, date'2008-03-04' AS flight_date, 1 AS n")
+    append_version(legs, folder, 0, partition_by=("flight_date",))
+    before = set(spark.read.parquet(folder).inputFiles())
+    append_version(legs.withColumn("flight_date", F.lit("2008-03-05").cast("date")), folder, 1, partition_by=("flight_date",))
+    added = set(spark.read.parquet(folder).inputFiles()) - before
+    assert before and added and all("flight_date=2008-03-05" in file for file in added)
+
+
+def test_watched_means_are_listed_whole_after_every_batch(spark):
+    """Two airports, each with flights in one micro-batch only; the messages are made up for the test."""
+    lines = spark.range(8).selectExpr(
+        "id AS msg_id",
+        "timestamp_seconds(1230000000 + id) AS published_at",
+        "format_string('(2,2008-03-04,AA,1,ORD,%s,0710,%d.0,3.0)', IF(id < 4, 'CMI', 'JFK'), id) AS value",
+    )
+    airports = spark.createDataFrame([("CMI",), ("JFK",)], "origin STRING")
+    for stream in (jobs.stream_airport_carrier_delay, jobs.stream_airport_dest_delay):
+        run = streams.StreamRun(spark, "watched_test")
+        run.run(stream(run.publish(lines, "published_at"), airports, run.path("answer")))
+        stored = spark.read.parquet(run.path("answer"))
+        newest = stored.agg(F.max("version")).first()[0]
+        assert newest > 0
+        assert {(r.origin, r.mean_delay) for r in stored.where(F.col("version") == newest).collect()} == {("CMI", 1.5), ("JFK", 5.5)}
 
 
 def test_timed_trigger_stops_and_resumes(spark, odd_dir):
@@ -167,25 +172,6 @@ def test_timed_trigger_stops_and_resumes(spark, odd_dir):
     same(jobs.read_current(spark, f"{folder}/answer", ["airport"]), batch.airport_traffic_job(spark, odd_dir))
 
 
-def test_keyed_table_skips_folders_that_are_not_versions(spark, odd_dir):
-    folder = workspace(spark, "tests", uuid.uuid4().hex)
-    writes = winning_writes(table(spark, odd_dir, "result_writes"))
-    append_version(writes, folder, 0)
-    # A stray folder left by some other tool, and a snapshot that never committed.
-    os.makedirs(f"{folder}/version=latest")
-    os.makedirs(f"{folder}/_base/upto=5")
-    same(read_keyed_table(spark, folder, WRITE_KEYS, WRITE_ORDER), latest_rows(writes, WRITE_KEYS, WRITE_ORDER))
-
-
-def test_half_written_columns_of_a_keyed_table_recover(spark):
-    """A first write that ended before its columns were stored doesn't block the table."""
-    folder = workspace(spark, "tests")
-    os.makedirs(f"{folder}/_schema")
-    for version in range(2):
-        append_version(spark.range(3).withColumn("delay", F.lit(float(version))), folder, version)
-    assert {tuple(r) for r in read_keyed_table(spark, folder, ["id"]).collect()} == {(0, 1.0), (1, 1.0), (2, 1.0)}
-
-
 def test_listings_hold_rows_that_the_last_batch_left_unchanged(spark):
     """More than a thousand watched routes, each in one micro-batch only; the messages are made up for the test."""
     count = 1200
@@ -198,7 +184,7 @@ def test_listings_hold_rows_that_the_last_batch_left_unchanged(spark):
     airports = spark.createDataFrame([("CMI",)], "origin STRING")
     routes = spark.createDataFrame([("CMI", "D0000")], "origin STRING, dest STRING")
     stream = run.publish(lines, "published_at")
-    run.run(jobs.stream_watched_listings(stream, airports, routes, run.path("answer"), compact_every=2))
+    run.run(jobs.stream_watched_listings(stream, airports, routes, run.path("answer")))
     rows = jobs.read_current(spark, run.path("answer"), jobs.LISTING_KEY)
     got = {r.result_table: r["count"] for r in rows.groupBy("result_table").count().collect()}
     assert got == {"airport_carrier": 1, "airport_dest": count, "route_carrier": 1, "route_delay": 1}
