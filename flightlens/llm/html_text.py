@@ -10,9 +10,11 @@ from __future__ import annotations
 
 import html
 import re
+import sys
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass, field
+from operator import itemgetter
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -36,10 +38,12 @@ IMPLIED_ENDS: dict[str, tuple[frozenset[str], frozenset[str]]] = {
     "th": (frozenset({"td", "th"}), frozenset({"tr", "table"})),
     **{tag: (frozenset({"thead", "tbody", "tfoot", "caption"}), frozenset({"table"})) for tag in ("thead", "tbody", "tfoot")},
 }
-#: Elements nested deeper than this are laid out as part of the deepest that counts.
-MOST_DEPTH = 200
+#: Elements nested deeper than this are laid out as part of the deepest that counts; browsers stop at 512.
+MOST_DEPTH = 2_000
 
-_TOKEN = re.compile(r"<!--.*?(?:-->|\Z)|<[!?][^>]*>|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>", re.S)
+_NAME = re.compile(r"/?[a-zA-Z][^\s/>]*")
+#: What follows a tag's name up to its end; a quote opens a value only after an equals sign.
+_REST = re.compile(r"""(?:[^>=]++|=\s*+(?:"[^"]*+"|'[^']*+')|=)*+>""")
 _ATTRIBUTE = re.compile(r"""([^\s/>=]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+)))?""")
 _MAY_HIDE = re.compile(r"hidden|style", re.I)
 _SPACES = re.compile(r"[ \t\n\r\f]+")
@@ -50,15 +54,31 @@ class Element:
     tag: str
     children: list[Element | str] = field(default_factory=list)
     hidden: bool = False
+    #: Of a table cell: how many rows and columns it covers.
+    spans: tuple[int, int] = (1, 1)
+
+
+def _values(attributes: str) -> dict[str, str]:
+    values: dict[str, str] = {}
+    for name, *value in _ATTRIBUTE.findall(attributes):
+        values.setdefault(name.lower(), "".join(value))
+    return values
+
+
+def _spans(attributes: str) -> tuple[int, int]:
+    """The rows and columns that a table cell covers, within the limits of the HTML standard; 0 rows are all that follow."""
+    if "span" not in attributes.lower():
+        return 1, 1
+    values = _values(attributes)
+    number = lambda name: int(found[0]) if (found := re.match(r"\s*[0-9]{1,9}", values.get(name, ""))) else 1
+    return min(number("rowspan") or 65_534, 65_534), min(number("colspan") or 1, 1_000)
 
 
 def _hides(attributes: str) -> bool:
     """Whether a tag's attributes keep its element from being shown: ``hidden``, or a style that says so."""
     if not _MAY_HIDE.search(attributes):
         return False
-    values: dict[str, str] = {}
-    for name, *value in _ATTRIBUTE.findall(attributes):
-        values.setdefault(name.lower(), "".join(value))
+    values = _values(attributes)
     style = {}
     for declaration in html.unescape(values.get("style", "")).lower().split(";"):
         name, _, value = declaration.partition(":")
@@ -66,6 +86,26 @@ def _hides(attributes: str) -> bool:
     return "hidden" in values or style.get("display") == "none" or style.get("visibility") == "hidden"
 
 
+def _next_tag(markup: str, at: int) -> tuple[int, str, str, int]:
+    """Where the next tag or comment starts, its name (with a slash in front if it ends an element), its attributes, and its end.
+
+    Comments have no name. A tag that never ends takes all that follows with it, as in browsers.
+    """
+    while (start := markup.find("<", at)) >= 0:
+        if markup.startswith("<!--", start):
+            end = markup.find("-->", start + 4)
+            return start, "", "", end + 3 if end >= 0 else len(markup)
+        if name := _NAME.match(markup, start + 1):
+            rest = _REST.match(markup, name.end())
+            if not rest:
+                return start, "", "", len(markup)
+            return start, name[0].lower(), markup[name.end() : rest.end() - 1], rest.end()
+        if markup[start + 1 : start + 2] in ("!", "?", "/"):
+            return start, "", "", markup.find(">", start) + 1 or len(markup)
+        at = start + 1  # a plain less-than sign
+    return len(markup), "", "", len(markup)
+
+
 def parse(markup: str) -> Element:
     """The tree of visible elements; end tags that are missing are implied, unmatched ones ignored.
 
@@ -91,21 +131,20 @@ def parse(markup: str) -> Element:
             stack[-1].children.append(child)
 
     while at < end:
-        match = _TOKEN.search(markup, at)
-        if text := markup[at : match.start() if match else end]:
-            add(html.unescape(text))
-        if not match:
-            break
-        at, tag = match.end(), (match[2] or "").lower()
+        start, tag, attributes, after = _next_tag(markup, at)
+        if start > at:
+            add(html.unescape(markup[at:start]))
+        at = after
         if not tag:
             continue
-        if match[1]:
+        if tag.startswith("/"):
+            tag = tag[1:]
             if tag == "br":
                 add(Element("br"))
             else:
                 close(frozenset({tag}), frozenset({"table"}) if tag not in ("table", "body", "html") else frozenset())
             continue
-        hides = _hides(match[3])
+        hides = _hides(attributes)
         if tag in ("html", "body", "head"):
             root.hidden |= hides and tag != "head"
             continue
@@ -120,10 +159,12 @@ def parse(markup: str) -> Element:
         if tag in BLOCKS:
             close(frozenset({"p"}), frozenset({"td", "th", "li", "div", "table"}))
         element = Element(tag, hidden=invisible or stack[-1].hidden)
+        if tag in ("td", "th"):
+            element.spans = _spans(attributes)
         if not element.hidden:
             add(element)
         # Hidden elements are never laid out, so they may nest as deep as they like.
-        if tag not in VOID and not match[3].endswith("/") and (element.hidden or len(stack) < MOST_DEPTH):
+        if tag not in VOID and not attributes.endswith("/") and (element.hidden or len(stack) < MOST_DEPTH):
             stack.append(element)
             opened[tag] += 1
     return root
@@ -175,12 +216,22 @@ def _lines(element: Element) -> list[str]:
 
 
 def _text(element: Element) -> str:
-    return "".join(child if isinstance(child, str) else "\n" if child.tag == "br" else _text(child) for child in element.children)
+    """The text of an element as it is, white space included."""
+    found, rest = [], [element]
+    while rest:
+        child = rest.pop()
+        if isinstance(child, str):
+            found.append(child)
+        elif child.tag == "br":
+            found.append("\n")
+        else:
+            rest.extend(reversed(child.children))
+    return "".join(found)
 
 
 def _table(table: Element) -> list[str]:
-    """One line per row, its cells padded to the width of their column; text outside cells comes first."""
-    rows: list[list[str]] = []
+    """One line per row, each cell in the column where a browser puts it; text outside cells comes first."""
+    rows: list[list[Element]] = []
     outside = Element("div")
 
     def collect(parent: Element) -> None:
@@ -190,18 +241,43 @@ def _table(table: Element) -> list[str]:
             elif isinstance(child, Element) and child.tag == "tr":
                 rows.append([])
                 for cell in child.children:
-                    if isinstance(cell, Element) and cell.tag in ("td", "th"):
-                        rows[-1].append(" ".join(line for line in _lines(cell) if line))
-                    else:
-                        outside.children.append(cell)
+                    (rows[-1] if isinstance(cell, Element) and cell.tag in ("td", "th") else outside.children).append(cell)
             elif isinstance(child, Element) and child.tag in ("td", "th"):
-                rows.append([" ".join(line for line in _lines(child) if line)])
+                rows.append([child])
             else:
                 outside.children.append(child)
 
     collect(table)
-    widths = [max(len(row[i]) for row in rows if i < len(row)) for i in range(max(map(len, rows), default=0))]
-    laid = ["  ".join(cell.ljust(width) for cell, width in zip(row, widths)).rstrip() for row in rows]
+    taken: dict[int, int] = {}  # by column, the first row that no cell from above reaches into
+    placed: list[list[tuple[int, int, str]]] = []
+    for number, row in enumerate(rows):
+        column = 0
+        placed.append([])
+        for cell in row:
+            while taken.get(column, 0) > number:
+                column += 1
+            down, across = cell.spans
+            if down > 1:
+                taken.update(dict.fromkeys(range(column, column + across), number + down))
+            content = _lines(cell)
+            placed[-1].append((column, across, " ".join([line for line in content if line])))
+            column += across
+    widths: dict[int, int] = {}
+    for column, across, text in sorted([cell for row in placed for cell in row], key=itemgetter(1)):
+        before = sum([widths.get(i, 0) + 2 for i in range(column, column + across - 1)])
+        last = column + across - 1
+        widths[last] = max(widths.get(last, 0), len(text) - before)
+    starts, at = {}, 0
+    for column in range(max(widths, default=-1) + 1):
+        starts[column] = at
+        at += widths.get(column, 0) + 2
+    laid = []
+    for row in placed:
+        line = ""
+        for column, _, text in row:
+            if text:
+                line = line.ljust(starts[column]) + text
+        laid.append(line)
     return _lines(outside) + [line for line in laid if line]
 
 
@@ -209,6 +285,7 @@ def render(markup: str | None) -> str | None:
     """The page's visible text; null for null, empty for a page that shows nothing."""
     if markup is None:
         return None
+    sys.setrecursionlimit(max(sys.getrecursionlimit(), 5 * MOST_DEPTH))  # each level takes up to four calls
     out: list[str] = []
     for line in _lines(parse(markup)):
         if line or (out and out[-1]):

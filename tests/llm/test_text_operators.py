@@ -8,6 +8,7 @@ from __future__ import annotations
 import os
 import random
 import re
+import time
 
 import pytest
 from pyspark.sql import functions as F
@@ -267,6 +268,33 @@ int x;"""
     assert {row.id: row.licence for row in got} == {1: "GPL-3.0", 2: "MIT", 3: "Apache-2.0", 4: "Apache-2.0", 5: "GPL-2.0", 6: None, 7: "GPL-2.0"}
 
 
+def test_stray_quotes_and_open_tags_lose_no_text():
+    assert render("<p class=it's>one</p><p>don't stop</p><p>last</p>") == "one\n\ndon't stop\n\nlast"
+    assert render('a<img alt="12" screen">b') == "ab"
+    assert render('<p title="a > b">x</p>1 < 2 <!-- <p> -->y') == "x\n\n1 < 2 y"
+    assert render("<p title='never closed>x</p>y") == "x\n\ny"
+    start = time.perf_counter()
+    assert render("text" + "<a " * 330_000) == "text"
+    assert render("<b>x" * 200_000).startswith("xxx")
+    assert time.perf_counter() - start < 10
+
+
+def test_tables_keep_their_form_deep_inside_and_with_spanning_cells():
+    table = "<table><tr><td>a<td>b<tr><td>long<td>d</table>"
+    assert render("<div>" * 250 + table) == render(table) == "a     b\nlong  d"
+    spans = "<table><tr><td rowspan=2>r<td colspan='2'>wide cell<td>e<tr><td>1<td>2<td>3<tr><td>x<td>y<td>z<td>q</table>"
+    assert render(spans) == "r  wide cell  e\n   1  2       3\nx  y  z       q"
+    assert render("<table><tr><td rowspan=0>a<td>b<tr><td>c</table>") == "a  b\n   c"
+
+
+def test_pages_repeat_and_may_be_missing(spark):
+    rows = [(1, "<p>x</p>", "old"), (1, "<p>x</p>", "old"), (2, None, "old"), (3, "<b>" + "y " * 500_000, "old")]
+    pages = spark.createDataFrame(rows, "page_id long, html string, text string")
+    got = sorted(extract_text(pages).collect(), key=lambda row: row.page_id)
+    assert [(row.page_id, row.text) for row in got[:3]] == [(1, "x"), (1, "x"), (2, None)] and len(got[3].text) == 999_999
+    assert extract_text(pages.limit(0)).count() == 0
+
+
 def test_related_licences_and_expressions_are_told_apart(spark):
     notice = "# This program is free software: you can redistribute it and/or modify\n# it under the terms of the GNU {} as published by\n# the Free Software Foundation, either version {} of the License, or\n# (at your option) any later version.\nrun()"
     two, three = (next(text for licence, text in WORDINGS if licence == name) for name in ("BSD-2-Clause", "BSD-3-Clause"))
