@@ -18,7 +18,7 @@ from flightlens.operators import rankings, trips
 from flightlens.plans.common import table, watched_airports, watched_routes, workspace
 from flightlens.sources.results import WRITE_KEYS, WRITE_ORDER, current_results, read_keyed_table
 from flightlens.streaming import jobs
-from flightlens.streaming.sources import publish_to_folder, read_folder_stream
+from flightlens.streaming.sources import publish_in_order, publish_to_folder, read_folder_stream
 
 # A published table has at least so many files, and more once a file would hold more rows than this.
 LEAST_FILES = 8
@@ -37,11 +37,11 @@ class StreamRun:
     def path(self, name: str) -> str:
         return f"{self.folder}/{name}"
 
-    def publish(self, df: DataFrame, order_by: str, name: str = "landing") -> DataFrame:
+    def publish(self, df: DataFrame, order_by: str, name: str = "landing", deliver=publish_to_folder) -> DataFrame:
         """Publish ``df`` to a watched folder and return the stream reading it."""
         # Spark counts the rows of a Parquet table from the files' footers.
         files = max(LEAST_FILES, math.ceil(df.count() / ROWS_PER_FILE))
-        publish_to_folder(df, self.path(name), order_by, files)
+        deliver(df, self.path(name), order_by, files)
         return read_folder_stream(self.spark, self.path(name), df.schema, math.ceil(files / MICRO_BATCHES))
 
     def run(self, writer, name: str = "answer") -> None:
@@ -175,6 +175,16 @@ def stream_corrected_flights_job(spark: SparkSession, data_dir: str) -> DataFram
     return current.select(*jobs.LEG_KEY, "day_of_week", "dep_delay", "arr_delay", "published_at", "messages")
 
 
+def correction_lag_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How long after each flight message its corrections came, and by how much they changed the delay."""
+    run = StreamRun(spark, "correction_lag")
+    lines, corrections = (
+        run.publish(table(spark, data_dir, name), "published_at", name, publish_in_order) for name in ("flight_lines", "flight_corrections")
+    )
+    run.run(jobs.stream_correction_lag(lines, corrections, run.path("answer")))
+    return spark.read.schema("msg_id long, correction_id long, lag_seconds double, delay_change double").parquet(run.path("answer"))
+
+
 def stream_batch_traffic_job(spark: SparkSession, data_dir: str) -> DataFrame:
     run = StreamRun(spark, "batch_traffic")
     run.run(jobs.stream_batch_traffic(_lines(run, data_dir), run.path("answer")))

@@ -22,6 +22,8 @@ pins the number of state partitions.
 from __future__ import annotations
 
 from collections.abc import Callable
+from functools import reduce
+from operator import and_
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -365,6 +367,8 @@ def stream_quarantine(lines: DataFrame, quarantine_path: str) -> DataStreamWrite
 
 LEG_KEY = ["origin", "dest", "flight_date", "dep_time", "carrier", "flight_num"]
 LEG_WINNER = ["published_at", "msg_id"]
+# How much earlier than one already seen a message may be published and still be paired.
+IN_ORDER_WITHIN = "10 minutes"
 
 
 def request_airports(requests: DataFrame) -> DataFrame:
@@ -447,6 +451,31 @@ def stream_corrected_flights(
     return flights.select(*LEG_KEY, *values, "messages").writeStream.outputMode("update").foreachBatch(sink)
 
 
+def stream_correction_lag(lines: DataFrame, corrections: DataFrame, path: str, within: str = "24 hours") -> DataStreamWriter:
+    """Each flight message with every correction of the same flight published up to ``within`` later.
+
+    ``lag_seconds`` is the time between them and ``delay_change`` the correction's arrival delay less the
+    message's. Both streams must deliver messages in order of ``published_at``, but for ``IN_ORDER_WITHIN``;
+    their state then holds no message for longer than it can still be corrected. Null fields compare equal.
+    """
+
+    def accepted(messages: DataFrame, prefix: str) -> DataFrame:
+        flights = parsed_messages(messages).where(F.col("reason").isNull()).withWatermark("published_at", IN_ORDER_WITHIN)
+        unique = flights.dropDuplicates(["msg_id", "published_at"])
+        return unique.select(*(F.col(name).alias(prefix + name) for name in ("msg_id", "published_at", "arr_delay", *LEG_KEY)))
+
+    sent, resent = accepted(lines, "sent_"), accepted(corrections, "new_")
+    same_flight = [F.col(f"sent_{name}").eqNullSafe(F.col(f"new_{name}")) for name in LEG_KEY]
+    in_time = F.expr(f"new_published_at >= sent_published_at AND new_published_at <= sent_published_at + INTERVAL {within}")
+    pairs = sent.join(resent, reduce(and_, same_flight, in_time)).select(
+        F.col("sent_msg_id").alias("msg_id"),
+        F.col("new_msg_id").alias("correction_id"),
+        ((F.unix_micros("new_published_at") - F.unix_micros("sent_published_at")) / 1_000_000).alias("lag_seconds"),
+        (F.col("new_arr_delay") - F.col("sent_arr_delay")).alias("delay_change"),
+    )
+    return pairs.writeStream.outputMode("append").format("parquet").option("path", path)
+
+
 def stored_legs(spark: SparkSession, root: str) -> DataFrame:
     """The current legs: per leg key, the latest published message over all stored batches."""
     fields = [field for field in FLIGHT_SCHEMA if field.name in (*LEG_KEY, "arr_delay")]

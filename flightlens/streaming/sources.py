@@ -31,6 +31,18 @@ def publish_to_folder(df: DataFrame, folder: str, order_by: str, files: int) ->
     df.repartitionByRange(files, order_by).write.mode("errorifexists").parquet(folder)
 
 
+def publish_in_order(df: DataFrame, folder: str, order_by: str, files: int) -> None:
+    """Like ``publish_to_folder``, but the files arrive one after the other, the earliest slice first.
+
+    Streams that forget what lies behind their watermark need this order. The slices are sorted out once,
+    in ``<folder>_slices``, and then published from there.
+    """
+    publish_to_folder(df, f"{folder}_slices", order_by, files)
+    spark = df.sparkSession
+    for file in sorted(spark.read.schema(df.schema).parquet(f"{folder}_slices").inputFiles()):
+        spark.read.schema(df.schema).parquet(file).coalesce(1).write.mode("append").parquet(folder)
+
+
 def read_folder_stream(
     spark: SparkSession,
     folder: str,
