@@ -21,6 +21,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from flightlens.llm.membership import split_by_ids
 from flightlens.llm.storage import stored
 from flightlens.llm.suffix_automaton import SuffixAutomaton
 from flightlens.llm.word_hashes import Words, hash_words, sequence_hashes, text_blocks
@@ -211,7 +212,8 @@ def remove_repeated_passages(documents: DataFrame, key: str = "doc_id", text: st
     repeated = runs.groupBy("run").agg(F.min("id").alias("low"), F.max("id").alias("high")).where("low < high").select("run")
     wanted = stored(runs.join(repeated, "run").groupBy("id").agg(F.collect_set("run").alias("runs")), "runs")
 
-    windows = stored(_windows_at(named.join(wanted, "id"), window), "windows")
+    repeating, _ = split_by_ids(named, "id", wanted.select("id"))
+    windows = stored(_windows_at(repeating.join(wanted, "id"), window), "windows")
     first = (
         windows.groupBy("hash")
         .agg(F.min(F.struct("id", "start")).alias("first"), F.max("id").alias("high"), F.count("*").alias("n"))
@@ -237,8 +239,12 @@ def remove_repeated_passages(documents: DataFrame, key: str = "doc_id", text: st
         )
     )
     parts = stored(serves.join(refers, "id", "full"), "parts")
-    passages = _passages(named.join(parts, "id"), window)
+    sharing, _ = split_by_ids(named, "id", parts.select("id"))
+    passages = _passages(sharing.join(parts, "id"), window)
     spans = _repeated_spans(passages, window).groupBy("id").agg(F.collect_list(F.struct("start", "end")).alias("spans"))
 
-    cleaned = _without_spans(texts.join(stored(spans, "spans"), "id", "left"))
+    spans = stored(spans, "spans")
+    touched, whole = split_by_ids(texts, "id", spans.select("id"))
+    whole = whole.withColumn("spans", F.lit(None).cast(spans.schema["spans"].dataType))
+    cleaned = _without_spans(touched.join(spans, "id", "left").unionByName(whole))
     return cleaned.select(F.col("id").alias(key), F.col("text").alias(text), "n_words", "n_removed")
