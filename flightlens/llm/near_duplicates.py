@@ -7,16 +7,21 @@ Neighbours are therefore compared as deep as their region is crowded, without a
 the number of candidates grows with the number of texts, never with the square of a group.
 
 Linked texts form groups, and then the search is repeated with other trees for neighbours in different
-groups, until a round links nothing more. Texts that have met all texts of their regions, none of them alike
+groups, until a round links hardly any more. Texts that have met all texts of their regions, none of them alike
 and in another group, take no part in later rounds. A crowded region can hold a text that resembles only the group's centre and
 none of its neighbours in any tree. So a text is also compared with the most linked partner of each
 neighbour. With every text that joins, its own neighbours come within reach of the centre, and a group of any
 size comes together in a few rounds.
+
+These rounds only save work, for texts of one group need no comparison any more. At the end every two texts that
+agree in a band of the signature, look alike and are still in different groups are compared, however many
+they are. Two texts that are 80 % alike miss each other in all bands with a chance of three in a million.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
+from functools import reduce
 from itertools import count
 
 import numpy as np
@@ -34,6 +39,10 @@ from flightlens.llm.word_hashes import text_blocks
 TREES, VALUES, DEPTH, LEAST_DEPTH = 24, 192, 12, 4
 #: How far apart two texts may stand in a sorted tree, and the partners tried per text and round, those that met most often.
 REACH, CLOSEST = 4, 3
+#: The rounds end when one finds less than this part (one in so many) of the links of the round before.
+FEW = 50
+#: Texts of a band that one task compares with all others of the band.
+PART = 4096
 #: How far the similarity of two sketches (one bit per minhash value) may lie below that asked for, about five standard deviations.
 MARGIN = 0.22
 
@@ -47,37 +56,40 @@ def _signatures(documents: DataFrame, key: str, text: str, words: int) -> DataFr
                 sets = shingle_sets(block.column("text"), words)
                 full = [s for s in sets if len(s)]
                 hashes = minhashes(full, VALUES) if full else np.zeros((0, VALUES), np.uint16)
-                rows, sketches = iter(hashes), iter(np.packbits(hashes & np.uint16(1), axis=1))
+                rows, sketches = iter(hashes), iter(np.packbits(hashes & np.uint16(1), axis=1).view(np.int64))
                 yield pa.RecordBatch.from_arrays(
                     [
                         block.column("id"),
                         pa.array(map(len, sets), pa.int64()),
                         pa.array([set_digest(s) if len(s) else None for s in sets], pa.binary()),
                         pa.array([next(rows).tobytes() if len(s) else None for s in sets], pa.binary()),
-                        pa.array([next(sketches).tobytes() if len(s) else None for s in sets], pa.binary()),
+                        pa.array([next(sketches) if len(s) else None for s in sets], pa.list_(pa.int64())),
                     ],
                     ["id", "n_shingles", "digest", "signature", "sketch"],
                 )
 
     texts = documents.select(documents[key].cast("long").alias("id"), documents[text].alias("text"))
-    return texts.mapInArrow(sign, "id long, n_shingles long, digest binary, signature binary, sketch binary")
+    return texts.mapInArrow(sign, "id long, n_shingles long, digest binary, signature binary, sketch array<long>")
+
+
+def _most_apart(percent: int) -> int:
+    """How many bits the sketches of two similar texts may differ in; those of unlike values differ half the time."""
+    return int((1 - percent / 100 + MARGIN) / 2 * VALUES)
 
 
-def _neighbours(least: float) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+def _neighbours(most_apart: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     """Finds texts in different groups that stand close in a sorted tree, share a long enough prefix and look similar enough.
 
     A text whose region reaches beyond its neighbours comes out paired with itself.
     """
     names = ["tree", "id", "group", "hub"]
-    most_apart = int((1 - least) / 2 * VALUES)  # bits of unlike values differ half the time
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        keys, sketches, rows = np.zeros((0, DEPTH), np.uint16), np.zeros((0, VALUES // 64), np.uint64), np.zeros((4, 0), np.int64)
+        keys, sketches, rows = np.zeros((0, DEPTH), np.uint16), np.zeros((0, VALUES // 64), np.int64), np.zeros((4, 0), np.int64)
         for batch in batches:
             old = len(keys)
-            read = lambda name, kind, width: np.frombuffer(b"".join(batch.column(name).to_pylist()), kind).reshape(-1, width)
-            keys = np.concatenate((keys, read("branch", np.uint16, DEPTH)))
-            sketches = np.concatenate((sketches, read("sketch", np.uint64, VALUES // 64)))
+            keys = np.concatenate((keys, np.frombuffer(b"".join(batch.column("branch").to_pylist()), np.uint16).reshape(-1, DEPTH)))
+            sketches = np.concatenate((sketches, batch.column("sketch").flatten().to_numpy().reshape(-1, VALUES // 64)))
             rows = np.concatenate((rows, [batch.column(name).to_numpy() for name in names]), axis=1)
             pairs = []
             for step in range(1, min(REACH, len(keys) - 1) + 1):
@@ -99,6 +111,40 @@ def _neighbours(least: float) -> Callable[[Iterator[pa.RecordBatch]], Iterator[p
     return find
 
 
+def _shared_bands(classes: DataFrame) -> DataFrame:
+    """``band`` and ``id`` of the texts that agree with another one in all values of a band."""
+    width = 2 * LEAST_DEPTH
+    tree = F.explode(F.sequence(F.lit(0), F.lit(TREES - 1)))
+    bands = classes.select("id", "signature", tree.alias("tree"))
+    start = (F.col("tree") * (2 * VALUES // TREES) + 1).cast("int")
+    bands = bands.select(F.xxhash64("tree", F.substring("signature", start, F.lit(width))).alias("band"), "id")
+    return bands.withColumn("n", F.count("*").over(Window.partitionBy("band"))).where("n > 1").select("band", "id")
+
+
+def _still_apart(bands: DataFrame, texts: DataFrame, percent: int) -> DataFrame:
+    """All pairs ``a < b`` of texts that share a band, look similar enough and are in different groups.
+
+    In every band the texts outside its largest group meet all others. A band with many texts is split
+    into parts, and each of those texts meets every part in a row of its own.
+    """
+    sizes = texts.groupBy("group").agg(F.count("*").alias("size"))
+    members = stored(bands.join(texts.select("id", "group", "sketch").join(sizes, "group"), "id"), "members")
+    mixed = members.groupBy("band").agg(
+        F.min("group").alias("least"), F.max("group").alias("most"),
+        F.max(F.struct("size", "group"))["group"].alias("largest"), F.ceil(F.count("*") / PART).alias("parts"),
+    )
+    members = members.join(mixed.where("least <> most").select("band", "largest", "parts"), "band")
+    side = lambda name: [F.col(column).alias(f"{column}_{name}") for column in ("id", "group", "sketch")]
+    outside = members.where("group <> largest").select("band", F.explode(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1)).alias("part"), *side("a"))
+    others = members.select("band", F.pmod(F.xxhash64("id"), "parts").alias("part"), *side("b"))
+    apart = sum(F.bit_count(F.col("sketch_a")[i].bitwiseXOR(F.col("sketch_b")[i])) for i in range(VALUES // 64))
+    pairs = outside.join(others, ["band", "part"]).where((F.col("group_a") != F.col("group_b")) & (apart <= _most_apart(percent)))
+    return pairs.select(
+        F.least("id_a", "id_b").alias("a"), F.greatest("id_a", "id_b").alias("b"),
+        F.least("group_a", "group_b").alias("group_a"), F.greatest("group_a", "group_b").alias("group_b"),
+    ).distinct()
+
+
 def _candidates(texts: DataFrame, turn: int, percent: int) -> DataFrame:
     """Pairs ``a < b`` of texts in different groups, with the number of times they met in this round's forest.
 
@@ -113,7 +159,7 @@ def _candidates(texts: DataFrame, turn: int, percent: int) -> DataFrame:
     branches = branches.select("tree", F.substring("around", 2 * start + 1, F.lit(2 * DEPTH)).alias("branch"), "id", "group", "hub", "sketch")
     order = ["tree", "branch", "id"]
     schema = "a long, group_a long, hub_a long, b long, group_b long, hub_b long"
-    pairs = branches.repartitionByRange(*order).sortWithinPartitions(*order).mapInArrow(_neighbours(percent / 100 - MARGIN), schema)
+    pairs = branches.repartitionByRange(*order).sortWithinPartitions(*order).mapInArrow(_neighbours(_most_apart(percent)), schema)
     return pairs.groupBy(*pairs.columns).agg(F.count("*").alias("met"))
 
 
@@ -123,9 +169,11 @@ def _to_compare(candidates: DataFrame) -> DataFrame:
     own = candidates.select("*", F.explode(F.array("a", "b")).alias("own"))
     closest = Window.partitionBy("own").orderBy(F.desc("met"), "a", "b")
     near = own.withColumn("n", F.row_number().over(closest)).where(F.col("n") <= CLOSEST).select("a", "b", "group_a", "group_b")
-    others = [("hub_a", "b"), ("a", "hub_b"), ("hub_a", "hub_b")]
-    sides = F.array(*(F.struct(F.col(a).alias("a"), F.col(b).alias("b"), "group_a", "group_b") for a, b in others))
-    pairs = near.unionAll(candidates.where("hub_a <> a OR hub_b <> b").select(F.inline(sides)))
+    by_hub = [
+        candidates.where(known).select(F.col(a).alias("a"), F.col(b).alias("b"), "group_a", "group_b")
+        for a, b, known in (("hub_a", "b", "hub_a <> a"), ("a", "hub_b", "hub_b <> b"), ("hub_a", "hub_b", "hub_a <> a AND hub_b <> b"))
+    ]
+    pairs = reduce(DataFrame.unionAll, by_hub, near)
     return pairs.select(
         F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"),
         F.least("group_a", "group_b").alias("group_a"), F.greatest("group_a", "group_b").alias("group_b"),
@@ -135,16 +183,18 @@ def _to_compare(candidates: DataFrame) -> DataFrame:
 def _confirmed(pairs: DataFrame, texts: DataFrame, words: int, percent: int) -> DataFrame:
     """The pairs whose whole shingle sets are similar enough."""
 
+    def sets(block: pa.RecordBatch, name: str) -> Iterator[np.ndarray]:
+        texts = block.column(name).dictionary_encode()  # one text is in many pairs
+        return map(shingle_sets(texts.dictionary, words).__getitem__, texts.indices.to_pylist())
+
     def confirm(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for block in text_blocks(batch, "text_a"):
-                left = shingle_sets(block.column("text_a"), words)
-                right = shingle_sets(block.column("text_b"), words)
-                near = pa.array([similarity_reached(a, b, percent) for a, b in zip(left, right)], pa.bool_())
+                near = pa.array([similarity_reached(a, b, percent) for a, b in zip(sets(block, "text_a"), sets(block, "text_b"))], pa.bool_())
                 yield block.select(pairs_columns).filter(near)
 
     pairs_columns = pairs.columns
-    texts, _ = split_by_ids(texts, "id", pairs.select(F.explode(F.array("a", "b"))))
+    texts, _ = split_by_ids(texts, "id", pairs.select("a").distinct().unionAll(pairs.select("b").distinct()))
     with_a = pairs.join(texts.select(F.col("id").alias("a"), F.col("text").alias("text_a")), "a")
     with_both = with_a.join(texts.select(F.col("id").alias("b"), F.col("text").alias("text_b")), "b")
     return with_both.select(*pairs_columns, "text_a", "text_b").mapInArrow(confirm, pairs.schema)
@@ -182,23 +232,42 @@ def near_duplicate_groups(
     contents = documents.select(documents[key].cast("long").alias("id"), documents[text].alias("text"))
     places = classes.select("id", F.col("id").alias("group"), F.col("id").alias("hub")).limit(0)  # of the linked texts
     links = tried = None
-    active = classes
+
+    def placed(some: DataFrame) -> DataFrame:
+        """The classes with their present ``group`` and ``hub``."""
+        return some.join(places, "id", "left").withColumns({"group": F.coalesce("group", "id"), "hub": F.coalesce("hub", "id")})
+
+    def compared(pairs: DataFrame) -> DataFrame:
+        """The links among the pairs not tried before."""
+        nonlocal tried
+        pairs = stored(pairs if tried is None else pairs.join(tried, ["a", "b"], "left_anti"), "pairs")
+        tried = pairs.select("a", "b") if tried is None else tried.unionAll(pairs.select("a", "b"))
+        return stored(_confirmed(pairs, contents, words, percent), "links")
+
+    def joined(members: DataFrame, more: DataFrame) -> DataFrame:
+        """``id``, ``group`` and ``hub`` of the members once the groups at both ends of the new links are one."""
+        merged = connected_components(more.select(F.col("group_a").alias("a"), F.col("group_b").alias("b"))).withColumnRenamed("node", "old")
+        members = members.withColumn("old", F.coalesce("group", "id"))
+        return members.join(merged, "old", "left").select("id", F.coalesce("component", "old").alias("group"), "hub")
+
+    bands = stored(_shared_bands(classes), "bands")
+    active = classes.join(bands.select("id").distinct(), "id", "left_semi")
+    found = 0
     for turn in count():
-        texts = active.join(places, "id", "left").withColumns({"group": F.coalesce("group", "id"), "hub": F.coalesce("hub", "id")})
+        texts = placed(active)
         candidates = stored(_candidates(texts, turn, percent), "candidates")
         active = classes.join(candidates.select(F.explode(F.array("a", "b")).alias("id")).distinct(), "id")
-        pairs = _to_compare(candidates)
-        pairs = stored(pairs if tried is None else pairs.join(tried, ["a", "b"], "left_anti"), "pairs")
-        more = stored(_confirmed(pairs, contents, words, percent), "links")
-        if more.isEmpty():
+        more = compared(_to_compare(candidates))
+        before, found = found, more.count()
+        if not found:
             break
-        tried = pairs.select("a", "b") if tried is None else tried.unionAll(pairs.select("a", "b"))
         links = more if links is None else links.unionAll(more)
-        merged = connected_components(more.select(F.col("group_a").alias("a"), F.col("group_b").alias("b")))
         hubs = _hubs(links).withColumnRenamed("node", "id").join(places.select("id", "group"), "id", "left")
-        merged = merged.withColumnRenamed("node", "old")
-        places = hubs.withColumn("old", F.coalesce("group", "id")).join(merged, "old", "left").select("id", F.coalesce("component", "old").alias("group"), "hub")
-        places = stored(places, "places")
+        places = stored(joined(hubs, more), "places")
+        if found * FEW < before:
+            break
+    more = compared(_still_apart(bands, placed(classes), percent))
+    places = stored(joined(placed(classes), more), "places")
 
     of_class = classes.select(F.col("digest").alias("set"), "id").join(places, "id", "left").select("set", F.coalesce("group", "id").alias("component_id"))
     component = F.when(F.col("id").isNotNull(), F.coalesce("component_id", "id"))

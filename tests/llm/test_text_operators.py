@@ -13,7 +13,7 @@ import time
 import pytest
 from pyspark.sql import functions as F
 
-from flightlens.llm import toxicity
+from flightlens.llm import near_duplicates, toxicity
 from flightlens.llm.chat_digests import conversation_digests
 from flightlens.llm.chat_format import escape, unescape
 from flightlens.llm.components import connected_components
@@ -117,6 +117,21 @@ def test_variants_that_resemble_only_the_original_join_it(spark):
     assert groups.where("component_id = 0").count() == 20_001
 
 
+def test_links_that_the_quick_rounds_pass_over_are_found(spark, monkeypatch):
+    """Two centres differ in 14 of 100 words, each amid variants of its own; only one member of each resembles one of the other side."""
+    monkeypatch.setattr(near_duplicates, "CLOSEST", 0)  # no text gets a partner in the quick rounds
+    one = [f"w{i}" for i in range(100)]
+    other = [f"x{i}" if i < 14 else word for i, word in enumerate(one)]
+    rng = random.Random(3)
+    texts = [one, other, other[:2] + one[2:], other[:12] + one[12:14] + other[14:], prose(20, 100)]
+    for n in range(200):
+        changed = set(rng.sample(range(14, 100), 4))
+        texts.append([f"v{n}x{i}" if i in changed else word for i, word in enumerate((one, other)[n % 2])])
+    rows = spark.createDataFrame([(n, " ".join(text)) for n, text in enumerate(texts)], "doc_id long, text string")
+    groups = near_duplicate_groups(rows.repartition(4), words=1)
+    assert {row.doc_id: row.component_id for row in groups.collect()} == {n: 4 if n == 4 else 0 for n in range(len(texts))}
+
+
 def test_components_of_a_chain_and_a_star(spark):
     links = [(i, i + 1) for i in range(50)] + [(100, i) for i in range(101, 150)] + [(7, 7)]
     got = dict(connected_components(spark.createDataFrame(links, "a long, b long")).collect())
