@@ -14,8 +14,10 @@ neighbour. With every text that joins, its own neighbours come within reach of t
 size comes together in a few rounds.
 
 These rounds only save work, for texts of one group need no comparison any more. At the end every two texts that
-agree in a band of the signature, look alike and are still in different groups are compared, however many
-they are. Two texts that are 80 % alike miss each other in all bands with a chance of three in a million.
+agree in a band of the signature and are still in different groups are compared, however many they are. Few of
+them need their whole sets for that: a bitmap of each set tells how many shingles two texts differ in at least, and
+rules out most texts that are just too different. Two texts that are 80 % alike miss each other in all bands with a
+chance of three in a million.
 """
 
 from __future__ import annotations
@@ -26,7 +28,7 @@ from itertools import count
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from flightlens.llm.components import connected_components
@@ -45,10 +47,18 @@ FEW = 50
 PART = 4096
 #: How far the similarity of two sketches (one bit per minhash value) may lie below that asked for, about five standard deviations.
 MARGIN = 0.22
+#: Words of 64 bits in the bitmap of a set; with one bit to a few shingles or more, it tells most unlike texts apart.
+BITMAP = 16
+
+
+def _bitmap(shingles: np.ndarray) -> np.ndarray:
+    """Which bits an odd number of shingles fall on; two sets differ in at least as many shingles as their bitmaps in bits."""
+    odd = np.bincount((shingles % np.uint64(64 * BITMAP)).astype(np.int64), minlength=64 * BITMAP) & 1
+    return np.packbits(odd.astype(np.uint8)).view(np.int64)
 
 
 def _signatures(documents: DataFrame, key: str, text: str, words: int) -> DataFrame:
-    """``id``, ``n_shingles``, the set's ``digest``, its ``signature`` and the ``sketch`` of that (null for an empty set)."""
+    """``id``, ``n_shingles``, the set's ``digest``, its ``signature``, the ``sketch`` of that and the set's ``bitmap`` (null for an empty set)."""
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -64,12 +74,13 @@ def _signatures(documents: DataFrame, key: str, text: str, words: int) -> DataFr
                         pa.array([set_digest(s) if len(s) else None for s in sets], pa.binary()),
                         pa.array([next(rows).tobytes() if len(s) else None for s in sets], pa.binary()),
                         pa.array([next(sketches) if len(s) else None for s in sets], pa.list_(pa.int64())),
+                        pa.array([_bitmap(s) if len(s) else None for s in sets], pa.list_(pa.int64())),
                     ],
-                    ["id", "n_shingles", "digest", "signature", "sketch"],
+                    ["id", "n_shingles", "digest", "signature", "sketch", "bitmap"],
                 )
 
     texts = documents.select(documents[key].cast("long").alias("id"), documents[text].alias("text"))
-    return texts.mapInArrow(sign, "id long, n_shingles long, digest binary, signature binary, sketch array<long>")
+    return texts.mapInArrow(sign, "id long, n_shingles long, digest binary, signature binary, sketch array<long>, bitmap array<long>")
 
 
 def _most_apart(percent: int) -> int:
@@ -121,24 +132,32 @@ def _shared_bands(classes: DataFrame) -> DataFrame:
     return bands.withColumn("n", F.count("*").over(Window.partitionBy("band"))).where("n > 1").select("band", "id")
 
 
+def _bits_apart(name: str, words: int) -> Column:
+    """In how many bits the columns ``name_a`` and ``name_b`` differ."""
+    return sum(F.bit_count(F.get(f"{name}_a", F.lit(i)).bitwiseXOR(F.get(f"{name}_b", F.lit(i)))) for i in range(words))
+
+
 def _still_apart(bands: DataFrame, texts: DataFrame, percent: int) -> DataFrame:
-    """All pairs ``a < b`` of texts that share a band, look similar enough and are in different groups.
+    """All pairs ``a < b`` of texts that share a band, are in different groups and may be similar enough by their bitmaps.
 
     In every band the texts outside its largest group meet all others. A band with many texts is split
     into parts, and each of those texts meets every part in a row of its own.
     """
     sizes = texts.groupBy("group").agg(F.count("*").alias("size"))
-    members = stored(bands.join(texts.select("id", "group", "sketch").join(sizes, "group"), "id"), "members")
+    members = stored(bands.join(texts.select("id", "group").join(sizes, "group"), "id"), "members")
     mixed = members.groupBy("band").agg(
         F.min("group").alias("least"), F.max("group").alias("most"),
         F.max(F.struct("size", "group"))["group"].alias("largest"), F.ceil(F.count("*") / PART).alias("parts"),
     )
     members = members.join(mixed.where("least <> most").select("band", "largest", "parts"), "band")
-    side = lambda name: [F.col(column).alias(f"{column}_{name}") for column in ("id", "group", "sketch")]
+    members = stored(members.join(texts.select("id", "n_shingles", "sketch", "bitmap"), "id"), "members")
+    side = lambda name: [F.col(column).alias(f"{column}_{name}") for column in ("id", "group", "n_shingles", "sketch", "bitmap")]
     outside = members.where("group <> largest").select("band", F.explode(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1)).alias("part"), *side("a"))
     others = members.select("band", F.pmod(F.xxhash64("id"), "parts").alias("part"), *side("b"))
-    apart = sum(F.bit_count(F.col("sketch_a")[i].bitwiseXOR(F.col("sketch_b")[i])) for i in range(VALUES // 64))
-    pairs = outside.join(others, ["band", "part"]).where((F.col("group_a") != F.col("group_b")) & (apart <= _most_apart(percent)))
+    # Sets of m and n shingles are similar enough if they differ in at most (m + n) * (100 - percent) / (100 + percent).
+    most = (F.col("n_shingles_a") + F.col("n_shingles_b")) * (100 - percent)
+    alike = (_bits_apart("sketch", VALUES // 64) <= _most_apart(percent)) & (_bits_apart("bitmap", BITMAP) * (100 + percent) <= most)
+    pairs = outside.join(others, ["band", "part"]).where((F.col("group_a") != F.col("group_b")) & alike)
     return pairs.select(
         F.least("id_a", "id_b").alias("a"), F.greatest("id_a", "id_b").alias("b"),
         F.least("group_a", "group_b").alias("group_a"), F.greatest("group_a", "group_b").alias("group_b"),
@@ -226,7 +245,7 @@ def near_duplicate_groups(
     classes = stored(
         signed.where("digest IS NOT NULL AND id IS NOT NULL")
         .groupBy("digest")
-        .agg(F.min("id").alias("id"), F.first("signature").alias("signature"), F.first("sketch").alias("sketch")),
+        .agg(F.min("id").alias("id"), *[F.first(name).alias(name) for name in ("n_shingles", "signature", "sketch", "bitmap")]),
         "classes",
     )
     contents = documents.select(documents[key].cast("long").alias("id"), documents[text].alias("text"))

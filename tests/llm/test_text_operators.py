@@ -132,6 +132,27 @@ def test_links_that_the_quick_rounds_pass_over_are_found(spark, monkeypatch):
     assert {row.doc_id: row.component_id for row in groups.collect()} == {n: 4 if n == 4 else 0 for n in range(len(texts))}
 
 
+def test_texts_just_too_different_are_ruled_out_by_their_bitmaps(spark, monkeypatch):
+    """150 texts lack 14 of 100 words of an original that 150 others resemble; no two of different groups are 80 % alike."""
+    compared = []
+    confirmed = near_duplicates._confirmed
+
+    def counted(pairs, *rest):
+        compared.append(pairs.where("(a > 0 AND a % 2 = 0) OR b % 2 = 0").count())  # with one that lacks 14 words
+        return confirmed(pairs, *rest)
+
+    monkeypatch.setattr(near_duplicates, "_confirmed", counted)
+    rng = random.Random(5)
+    texts = [[f"w{i}" for i in range(100)]]
+    for n in range(300):
+        changed = set(rng.sample(range(100), (4, 14)[n % 2]))
+        texts.append([f"v{n}x{i}" if i in changed else word for i, word in enumerate(texts[0])])
+    rows = spark.createDataFrame([(n, " ".join(text)) for n, text in enumerate(texts)], "doc_id long, text string")
+    groups = near_duplicate_groups(rows.repartition(4), words=1)
+    assert {row.doc_id: row.component_id for row in groups.collect()} == {n: n if n and n % 2 == 0 else 0 for n in range(301)}
+    assert compared[-1] < 10  # of some 30,000 pairs
+
+
 def test_components_of_a_chain_and_a_star(spark):
     links = [(i, i + 1) for i in range(50)] + [(100, i) for i in range(101, 150)] + [(7, 7)]
     got = dict(connected_components(spark.createDataFrame(links, "a long, b long")).collect())
