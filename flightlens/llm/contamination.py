@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from flightlens.llm.word_hashes import Words, hash_words, sequence_hashes, text_blocks
+from flightlens.llm.worker_memory import gives_back_memory
 
 K1, B, BLOCK = 1.2, 0.75, 64
 #: Benchmark items per index; larger benchmarks are searched index by index.
@@ -155,6 +156,7 @@ class BenchmarkIndex:
 def _documents_with(texts: DataFrame, words: np.ndarray) -> np.ndarray:
     """For each of the sorted word hashes the number of documents that hold it."""
 
+    @gives_back_memory
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(len(words), np.int64)
         for batch in batches:
@@ -205,6 +207,7 @@ def find_contamination(
 
 
 def _searcher(index, threshold: float, overlap: float):
+    @gives_back_memory
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for block in text_blocks(batch, "text"):

@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from flightlens.llm.word_hashes import text_blocks
+from flightlens.llm.worker_memory import gives_back_memory
 
 #: Letters that a character is used for.
 LOOKALIKES = {
@@ -49,6 +50,7 @@ _CLASS[128:] = 27
 def letter_pairs(documents: DataFrame, text: str = "text") -> np.ndarray:
     """How often each character class follows each other in all texts; a table of fixed size."""
 
+    @gives_back_memory
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(CLASSES * CLASSES, np.int64)
         for batch in batches:

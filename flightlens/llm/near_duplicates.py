@@ -36,6 +36,7 @@ from flightlens.llm.membership import split_by_ids
 from flightlens.llm.shingles import minhashes, set_digest, shingle_sets, similarity_reached
 from flightlens.llm.storage import stored
 from flightlens.llm.word_hashes import text_blocks
+from flightlens.llm.worker_memory import gives_back_memory
 
 #: Trees per round, minhash values per text, values that a tree sorts by, and how many of them neighbours share at least.
 TREES, VALUES, DEPTH, LEAST_DEPTH = 24, 192, 12, 4
@@ -49,6 +50,8 @@ PART = 4096
 MARGIN = 0.22
 #: Words of 64 bits in the bitmap of a set; with one bit to a few shingles or more, it tells most unlike texts apart.
 BITMAP = 16
+#: Texts, or pairs of texts, that a Python worker gets at a time.
+BATCH = 1000
 
 
 def _bitmap(shingles: np.ndarray) -> np.ndarray:
@@ -60,6 +63,7 @@ def _bitmap(shingles: np.ndarray) -> np.ndarray:
 def _signatures(documents: DataFrame, key: str, text: str, words: int) -> DataFrame:
     """``id``, ``n_shingles``, the set's ``digest``, its ``signature``, the ``sketch`` of that and the set's ``bitmap`` (null for an empty set)."""
 
+    @gives_back_memory
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for block in text_blocks(batch, "text"):
@@ -95,6 +99,7 @@ def _neighbours(most_apart: int) -> Callable[[Iterator[pa.RecordBatch]], Iterato
     """
     names = ["tree", "id", "group", "hub"]
 
+    @gives_back_memory
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         keys, sketches, rows = np.zeros((0, DEPTH), np.uint16), np.zeros((0, VALUES // 64), np.int64), np.zeros((4, 0), np.int64)
         for batch in batches:
@@ -206,6 +211,7 @@ def _confirmed(pairs: DataFrame, texts: DataFrame, words: int, percent: int) ->
         texts = block.column(name).dictionary_encode()  # one text is in many pairs
         return map(shingle_sets(texts.dictionary, words).__getitem__, texts.indices.to_pylist())
 
+    @gives_back_memory
     def confirm(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for block in text_blocks(batch, "text_a"):
@@ -241,7 +247,7 @@ def near_duplicate_groups(
     document that bears it. Null and empty texts are linked with nothing. Rows with a null key are
     kept and have a null ``component_id``; rows that repeat a key count as one document.
     """
-    signed = stored(_signatures(documents, key, text, words), "signatures")
+    signed = stored(_signatures(documents, key, text, words), "signatures", BATCH)
     classes = stored(
         signed.where("digest IS NOT NULL AND id IS NOT NULL")
         .groupBy("digest")
@@ -261,7 +267,7 @@ def near_duplicate_groups(
         nonlocal tried
         pairs = stored(pairs if tried is None else pairs.join(tried, ["a", "b"], "left_anti"), "pairs")
         tried = pairs.select("a", "b") if tried is None else tried.unionAll(pairs.select("a", "b"))
-        return stored(_confirmed(pairs, contents, words, percent), "links")
+        return stored(_confirmed(pairs, contents, words, percent), "links", BATCH)
 
     def joined(members: DataFrame, more: DataFrame) -> DataFrame:
         """``id``, ``group`` and ``hub`` of the members once the groups at both ends of the new links are one."""

@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from flightlens.llm.storage import stored
 from flightlens.llm.token_ids import bulk_tokenizer, read_ranks
 from flightlens.llm.word_hashes import text_blocks
+from flightlens.llm.worker_memory import gives_back_memory
 
 SEPARATOR = 0
 #: Pieces that one task packs at a time.
@@ -148,6 +149,7 @@ def token_pieces(
     """
     ranks = documents.sparkSession.sparkContext.broadcast(read_ranks(vocabulary))
 
+    @gives_back_memory
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tokenizer = bulk_tokenizer(ranks.value)
         for batch in batches:

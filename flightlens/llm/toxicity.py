@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 from flightlens.llm.deobfuscation import LONGEST, Restorer, letter_pairs
 from flightlens.llm.storage import stored
 from flightlens.llm.word_hashes import text_blocks
+from flightlens.llm.worker_memory import gives_back_memory
 
 #: Labelled documents learned from, at most; a larger set is sampled by the hash of its ids.
 MOST_LABELLED = 50_000
@@ -117,6 +118,7 @@ def learn(documents: DataFrame, labels: DataFrame, key: str = "doc_id", text: st
     known = stored(known, "labelled")  # small whatever the corpus, so the texts aren't shuffled to meet it
     pairs = letter_pairs(documents, text)
 
+    @gives_back_memory
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         restorer = Restorer(pairs)
         seen = {0: Counter(), 1: Counter()}
@@ -170,6 +172,7 @@ def learn(documents: DataFrame, labels: DataFrame, key: str = "doc_id", text: st
     lexicon = {word: all_held - math.log(n) for word, n in held.items()}
     model = Model(rate, suspicious, high(stems, "stem"), pairs, lexicon, ())
 
+    @gives_back_memory
     def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         reader = _Reader(model)
         for batch in batches:
@@ -185,6 +188,7 @@ def score_documents(documents: DataFrame, model: Model, key: str = "doc_id", tex
     """``key`` and ``score`` (0 to 1) of every document; null and empty texts score as texts without suspicious words."""
     shared = documents.sparkSession.sparkContext.broadcast(model)
 
+    @gives_back_memory
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         reader = _Reader(shared.value)
         for batch in batches:
