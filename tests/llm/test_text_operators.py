@@ -10,6 +10,7 @@ import random
 import re
 import time
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -24,7 +25,7 @@ from flightlens.llm.licences import WORDINGS, scan_licences
 from flightlens.llm.near_duplicates import near_duplicate_groups
 from flightlens.llm.packing import pack_pieces, packed_sequences, token_pieces
 from flightlens.llm.quality_ledger import ablation, passes, quality_ledger
-from flightlens.llm.repeated_passages import remove_repeated_passages
+from flightlens.llm.repeated_passages import _stretches, remove_repeated_passages
 from flightlens.llm.suffix_automaton import SuffixAutomaton
 from flightlens.llm.url_rules import judge_urls
 
@@ -77,6 +78,16 @@ def test_repeated_passages_match_a_comparison_of_all_windows(documents, nothing)
     assert remove_repeated_passages(nothing).count() == 0
 
 
+def test_windows_that_follow_each_other_make_one_passage():
+    window = pa.struct([("of", pa.int64()), ("shift", pa.int32()), ("start", pa.int32())])
+    texts = [[(9, 0, 1)], [(7, 2, 6), (7, 2, 5), (8, 2, 8), (7, 3, 7), (7, 2, 6), (2**62, 0, 1)], None, [], [(7, 2, 7), (7, 2, 9)]]
+    found = pa.array([t and [dict(zip(("of", "shift", "start"), w)) for w in t] for t in texts], pa.list_(window))[1:]
+    assert list(_stretches(found, ["of", "shift"])) == [
+        [0, 7, 2, 5, 6], [0, 7, 3, 7, 7], [0, 8, 2, 8, 8], [0, 2**62, 0, 1, 1], [3, 7, 2, 7, 7], [3, 7, 2, 9, 9]
+    ]
+    assert list(_stretches(found[1:3], ["of", "shift"])) == []
+
+
 def test_suffix_automaton_keeps_passages_apart():
     automaton = SuffixAutomaton()
     automaton.add("a b c d".split())
