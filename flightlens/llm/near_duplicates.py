@@ -87,6 +87,15 @@ def _signatures(documents: DataFrame, key: str, text: str, words: int) -> DataFr
     return texts.mapInArrow(sign, "id long, n_shingles long, digest binary, signature binary, sketch array<long>, bitmap array<long>")
 
 
+def _classes(signed: DataFrame) -> DataFrame:
+    """One row per set of shingles, with the smallest id. Only texts that may have a copy are shuffled with their signatures."""
+    repeated = signed.groupBy("digest").count().where("count > 1").select("digest")
+    copied, single = split_by_ids(signed, "digest", repeated)
+    values = [name for name in signed.columns if name not in ("digest", "id")]
+    first = copied.groupBy("digest").agg(F.min("id").alias("id"), *[F.first(name).alias(name) for name in values])
+    return first.unionByName(single)
+
+
 def _most_apart(percent: int) -> int:
     """How many bits the sketches of two similar texts may differ in; those of unlike values differ half the time."""
     return int((1 - percent / 100 + MARGIN) / 2 * VALUES)
@@ -248,12 +257,7 @@ def near_duplicate_groups(
     kept and have a null ``component_id``; rows that repeat a key count as one document.
     """
     signed = stored(_signatures(documents, key, text, words), "signatures", BATCH)
-    classes = stored(
-        signed.where("digest IS NOT NULL AND id IS NOT NULL")
-        .groupBy("digest")
-        .agg(F.min("id").alias("id"), *[F.first(name).alias(name) for name in ("n_shingles", "signature", "sketch", "bitmap")]),
-        "classes",
-    )
+    classes = stored(_classes(signed.where("digest IS NOT NULL AND id IS NOT NULL")), "classes")
     contents = documents.select(documents[key].cast("long").alias("id"), documents[text].alias("text"))
     places = classes.select("id", F.col("id").alias("group"), F.col("id").alias("hub")).limit(0)  # of the linked texts
     links = tried = None
@@ -276,12 +280,13 @@ def near_duplicate_groups(
         return members.join(merged, "old", "left").select("id", F.coalesce("component", "old").alias("group"), "hub")
 
     bands = stored(_shared_bands(classes), "bands")
-    active = classes.join(bands.select("id").distinct(), "id", "left_semi")
+    likely, _ = split_by_ids(classes, "id", bands.select("id"))
+    active = sharing = stored(likely.join(bands.select("id").distinct(), "id", "left_semi"), "sharing")  # the others have no partner
     found = 0
     for turn in count():
         texts = placed(active)
         candidates = stored(_candidates(texts, turn, percent), "candidates")
-        active = classes.join(candidates.select(F.explode(F.array("a", "b")).alias("id")).distinct(), "id")
+        active = sharing.join(candidates.select(F.explode(F.array("a", "b")).alias("id")).distinct(), "id")
         more = compared(_to_compare(candidates))
         before, found = found, more.count()
         if not found:
@@ -291,7 +296,7 @@ def near_duplicate_groups(
         places = stored(joined(hubs, more), "places")
         if found * FEW < before:
             break
-    more = compared(_still_apart(bands, placed(classes), percent))
+    more = compared(_still_apart(bands, placed(sharing), percent))
     places = stored(joined(placed(classes), more), "places")
 
     of_class = classes.select(F.col("digest").alias("set"), "id").join(places, "id", "left").select("set", F.coalesce("group", "id").alias("component_id"))

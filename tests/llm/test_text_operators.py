@@ -164,6 +164,24 @@ def test_texts_just_too_different_are_ruled_out_by_their_bitmaps(spark, monkeypa
     assert compared[-1] < 10  # of some 30,000 pairs
 
 
+def test_only_texts_that_share_a_band_are_searched(spark, monkeypatch):
+    """Of 50 texts two resemble each other, two are copies, one key comes twice and one is null."""
+    read = []
+    candidates = near_duplicates._candidates
+
+    def noted(texts, *rest):
+        read.extend(texts.inputFiles())
+        return candidates(texts, *rest)
+
+    monkeypatch.setattr(near_duplicates, "_candidates", noted)
+    texts = [" ".join(prose(100 + n, 60)) for n in range(50)]
+    texts[7], texts[9] = texts[3] + " more", texts[5]
+    rows = spark.createDataFrame([*enumerate(texts), (8, texts[8]), (None, texts[5])], "doc_id long, text string")
+    got = [(row.doc_id, row.component_id) for row in near_duplicate_groups(rows).orderBy("doc_id").collect()]
+    assert got == [(None, None)] + sorted([(n, {7: 3, 9: 5}.get(n, n)) for n in range(50)] + [(8, 8)])
+    assert read and not any("/classes-" in file for file in read)  # that table has all texts
+
+
 def test_components_of_a_chain_and_a_star(spark):
     links = [(i, i + 1) for i in range(50)] + [(100, i) for i in range(101, 150)] + [(7, 7)]
     got = dict(connected_components(spark.createDataFrame(links, "a long, b long")).collect())
